@@ -8,10 +8,16 @@ cluster's shared ``spark.checkpoint.dir`` and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import queries, reports
-from cartwheel.sources.tables import ShopTables
+from cartwheel.operators import approx, audits, hierarchy, insights, numbering, profiles, queries, reports
+from cartwheel.plans import layout
+from cartwheel.session import fresh_dir
+from cartwheel.sources import storage
+from cartwheel.sources.tables import ShopTables, table_path
 
 
 def _t(spark: SparkSession, data_dir: str) -> ShopTables:
@@ -92,3 +98,260 @@ def orders_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_category_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return reports.brand_category_month_revenue(t.order_headers, t.order_items, t.products)
+
+
+# Validation and profiles ------------------------------------------------------
+
+
+def precheck_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.precheck_inputs(spark, data_dir)
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.table_row_counts(_t(spark, data_dir))
+
+
+def avg_items_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return profiles.avg_items_per_order(t.order_headers, t.order_items)
+
+
+def items_per_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.items_per_order_stats(_t(spark, data_dir).order_items)
+
+
+def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return profiles.orphan_order_items(t.order_headers, t.order_items)
+
+
+def mismatched_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return profiles.mismatched_totals(t.order_headers, t.order_items)
+
+
+def monthly_order_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.monthly_order_distribution(_t(spark, data_dir).order_headers)
+
+
+def order_range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.order_range_profile(_t(spark, data_dir).order_headers)
+
+
+def count_orders_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted on a month-partitioned copy, reading only the partitions the window touches."""
+    t = _t(spark, data_dir)
+    copy = os.path.join(fresh_dir(spark, "count-orders"), "order_headers.parquet")
+    storage.partition_by_month(t.order_headers, copy)
+    frm, to = "2025-03-01", "2025-03-31"
+    return profiles.count_orders_in_period(storage.read_month_window(spark, copy, frm, to), frm, to)
+
+
+def post_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closing load profile; table statistics and orders per month are written as side outputs."""
+    t = _t(spark, data_dir)
+    side = fresh_dir(spark, "post-load-profile")
+    storage.write_table(profiles.stored_orders_per_month(t.order_headers), os.path.join(side, "orders_per_month.parquet"))
+    for name, cols in (("order_headers", ["order_id", "order_date", "total_amount"]),
+                       ("order_items", ["order_item_id", "order_id", "product_id", "order_date"])):
+        storage.write_table(storage.table_statistics(t.table(name), cols), os.path.join(side, f"{name}_stats.parquet"))
+    return profiles.post_load_profile(t.order_headers, t.order_items)
+
+
+def final_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closing checks; orders per month and the lowest product's items are written as side outputs."""
+    t = _t(spark, data_dir)
+    side = fresh_dir(spark, "final-validation")
+    storage.write_table(profiles.monthly_order_distribution(t.order_headers),
+                        os.path.join(side, "orders_per_month.parquet"))
+    storage.write_table(queries.items_by_product(t.order_items, t.products, all_columns=True),
+                        os.path.join(side, "lowest_product_items.parquet"))
+    return profiles.final_validation_report(t.order_headers, t.order_items)
+
+
+def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per monthly partition of the order headers after partitioning them by month."""
+    return layout.partition_row_counts(spark, _t(spark, data_dir), fresh_dir(spark, "partition-counts"),
+                                       "order_headers")
+
+
+# Constraint audits ------------------------------------------------------------
+
+
+def check_row_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.check_row_constraints(_t(spark, data_dir))
+
+
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.check_unique_keys(_t(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.check_foreign_keys(_t(spark, data_dir))
+
+
+# Insights ---------------------------------------------------------------------
+
+
+def revenue_reconciliation_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return insights.revenue_reconciliation_by_month(t.order_headers, t.order_items)
+
+
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return insights.seller_scorecard(t.sellers, t.products, t.order_items, t.order_headers)
+
+
+def shopper_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return insights.shopper_order_summary(t.order_headers, t.shoppers)
+
+
+def promotion_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return insights.promotion_window_sales(t.promotions, t.promotion_products, t.order_headers, t.order_items)
+
+
+def status_mix_by_seller_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return insights.status_mix_by_seller_month(t.order_headers, t.order_items, t.products)
+
+
+def shopper_monthly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.shopper_monthly_cohorts(_t(spark, data_dir).order_headers)
+
+
+def hourly_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.hourly_order_profile(_t(spark, data_dir).order_headers)
+
+
+def duplicate_email_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.duplicate_email_report(_t(spark, data_dir).shoppers)
+
+
+def late_item_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.late_item_report(_t(spark, data_dir).order_items)
+
+
+def price_drift_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return insights.price_drift_items(t.order_items, t.products)
+
+
+def orders_without_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return insights.orders_without_items(t.order_headers, t.order_items)
+
+
+def status_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.status_spelling_report(_t(spark, data_dir).order_headers)
+
+
+# Category tree ----------------------------------------------------------------
+
+
+def category_ancestor_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hierarchy.category_ancestor_paths(_t(spark, data_dir).categories)
+
+
+def category_rollup_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return hierarchy.category_rollup_revenue(t.categories, t.products, t.order_items, t.order_headers)
+
+
+# Approximate aggregates -------------------------------------------------------
+
+
+def approx_distinct_shoppers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_shoppers_per_month(_t(spark, data_dir).order_headers)
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_products(_t(spark, data_dir).order_items)
+
+
+def approx_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_order_amount_quantiles(_t(spark, data_dir).order_headers)
+
+
+def approx_seller_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return approx.approx_seller_distinct_orders(t.order_headers, t.order_items, t.products)
+
+
+# Key numbering ----------------------------------------------------------------
+
+
+def dense_key_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return numbering.dense_key_map(t.shoppers, t.products)
+
+
+# Layouts and sinks ------------------------------------------------------------
+
+
+def partition_facts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both facts copied into monthly partitions; returns the order headers copy read back."""
+    folder = fresh_dir(spark, "monthly-partitions")
+    layout.partition_facts_by_month(_t(spark, data_dir), folder)
+    return spark.read.parquet(table_path(folder, "order_headers")).select(
+        "order_id", "shopper_id", "order_date", "status", "total_amount", "created_at", "order_month"
+    )
+
+
+def cluster_facts_for_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both facts rewritten clustered for look-ups; returns the order items copy read back."""
+    folder = fresh_dir(spark, "clustered")
+    layout.cluster_facts_for_lookup(_t(spark, data_dir), folder)
+    return spark.read.parquet(table_path(folder, "order_items"))
+
+
+def backfill_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with back-filled totals, written as a new table version and read back."""
+    path = table_path(fresh_dir(spark, "backfill"), "order_headers")
+    layout.write_backfilled_orders(_t(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
+def write_table_with_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace an empty target with the order items, then append them again, counting each call."""
+    items = _t(spark, data_dir).order_items
+    target = table_path(fresh_dir(spark, "bulk-load"), "order_items")
+    rows = []
+    for call, mode in ((1, "replace"), (2, "append")):
+        written = storage.write_table(items, target, mode=mode, table="order_items")
+        rows.append((call, mode, written, storage.count_rows(spark, target)))
+    return spark.createDataFrame(rows, "call int, mode string, rows_written bigint, rows_in_table bigint")
+
+
+FIRST_SNAPSHOT = dt.datetime(2025, 6, 1, 8, 0, 0)
+SECOND_SNAPSHOT = dt.datetime(2025, 6, 2, 8, 0, 0)
+
+
+def _take_snapshot(tables: ShopTables, path: str, snapshot_at: dt.datetime, from_date: str, to_date: str) -> int:
+    report = reports.monthly_revenue_report(tables.order_headers, tables.order_items, tables.products, from_date, to_date)
+    return storage.append_snapshot(report, path, snapshot_at)
+
+
+def _two_snapshots(spark: SparkSession, data_dir: str) -> str:
+    t = _t(spark, data_dir)
+    path = table_path(fresh_dir(spark, "snapshots"), "monthly_revenue_snapshot")
+    _take_snapshot(t, path, FIRST_SNAPSHOT, "2025-01-01", "2025-05-31")
+    _take_snapshot(t, path, SECOND_SNAPSHOT, "2025-02-01", "2025-05-31")
+    return path
+
+
+def snapshot_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One snapshot of the unfiltered monthly report appended to an empty snapshot table."""
+    path = table_path(fresh_dir(spark, "snapshot"), "monthly_revenue_snapshot")
+    _take_snapshot(_t(spark, data_dir), path, FIRST_SNAPSHOT, "2025-01-01", "2025-05-31")
+    return storage.snapshot_history(spark, path)
+
+
+def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return storage.snapshot_history(spark, _two_snapshots(spark, data_dir))
+
+
+def snapshot_revenue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return storage.snapshot_changes(spark, _two_snapshots(spark, data_dir), FIRST_SNAPSHOT, SECOND_SNAPSHOT)
