@@ -12,9 +12,11 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.operators import approx, audits, hierarchy, insights, numbering, profiles, queries, reports
-from cartwheel.plans import layout
+from cartwheel.operators import generate as gen
+from cartwheel.plans import generation, layout
 from cartwheel.session import fresh_dir
 from cartwheel.sources import storage
 from cartwheel.sources.tables import ShopTables, table_path
@@ -355,3 +357,98 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_revenue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.snapshot_changes(spark, _two_snapshots(spark, data_dir), FIRST_SNAPSHOT, SECOND_SNAPSHOT)
+
+
+# Generation -------------------------------------------------------------------
+# Generated tables take their size and as-of time from the given tables, so
+# the work grows with them; each is written to an empty folder and read back.
+
+
+def _as_of(df: DataFrame, column: str) -> dt.datetime:
+    value = df.agg(F.max(column)).first()[0]
+    if value is None:
+        return dt.datetime(2025, 6, 1)
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return value
+
+
+def _distinct_count(df: DataFrame, key: str) -> int:
+    return df.select(key).distinct().count()
+
+
+def generate_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    given = _t(spark, data_dir).brands
+    df = gen.generate_brands(spark, _distinct_count(given, "brand_id"), gen.DEFAULT_SEED, _as_of(given, "created_at"))
+    return generation.write_and_read(spark, df, fresh_dir(spark, "gen-brands"), "brands")
+
+
+def generate_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    as_of = _as_of(_t(spark, data_dir).categories, "created_at")
+    return generation.write_categories(spark, fresh_dir(spark, "gen-categories"), as_of)
+
+
+def generate_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    given = _t(spark, data_dir).sellers
+    df = gen.generate_sellers(spark, _distinct_count(given, "seller_id"), gen.DEFAULT_SEED, _as_of(given, "join_date"))
+    return generation.write_and_read(spark, df, fresh_dir(spark, "gen-sellers"), "sellers")
+
+
+def generate_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
+    given = _t(spark, data_dir).shoppers
+    df = gen.generate_shoppers(spark, _distinct_count(given, "shopper_id"), gen.DEFAULT_SEED,
+                               _as_of(given, "created_at"))
+    return generation.write_and_read(spark, df, fresh_dir(spark, "gen-shoppers"), "shoppers")
+
+
+def generate_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    df = gen.generate_products(spark, t.categories, t.brands, t.sellers, _distinct_count(t.products, "product_id"),
+                               gen.DEFAULT_SEED, _as_of(t.products, "created_at"))
+    return generation.write_and_read(spark, df, fresh_dir(spark, "gen-products"), "products")
+
+
+def generate_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    given = _t(spark, data_dir).promotions
+    df = gen.generate_promotions(spark, _distinct_count(given, "promotion_id"), gen.DEFAULT_SEED,
+                                 _as_of(given, "start_date"))
+    return generation.write_and_read(spark, df, fresh_dir(spark, "gen-promotions"), "promotions")
+
+
+def generate_promotion_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    n = t.promotion_products.select("promotion_id", "product_id").distinct().count()
+    df = gen.generate_promotion_products(spark, t.promotions, t.products, n, gen.DEFAULT_SEED,
+                                         _as_of(t.promotion_products, "created_at"))
+    return generation.write_and_read(spark, df, fresh_dir(spark, "gen-promotion-links"), "promotion_products")
+
+
+def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    df = gen.generate_orders(spark, t.shoppers, _distinct_count(t.order_headers, "order_id"))
+    return generation.write_and_read(spark, df, fresh_dir(spark, "gen-orders"), "order_headers")
+
+
+def generate_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    folder = fresh_dir(spark, "gen-items")
+    orders = generation.write_and_read(
+        spark, gen.generate_orders(spark, t.shoppers, _distinct_count(t.order_headers, "order_id")), folder,
+        "order_headers",
+    )
+    return generation.write_and_read(spark, gen.generate_order_items(orders, t.products), folder, "order_items")
+
+
+def generate_synthetic_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    size = generation.DatasetSize(
+        brands=_distinct_count(t.brands, "brand_id"),
+        sellers=_distinct_count(t.sellers, "seller_id"),
+        shoppers=_distinct_count(t.shoppers, "shopper_id"),
+        products=_distinct_count(t.products, "product_id"),
+        promotions=_distinct_count(t.promotions, "promotion_id"),
+        promotion_products=t.promotion_products.select("promotion_id", "product_id").distinct().count(),
+        orders=_distinct_count(t.order_headers, "order_id"),
+    )
+    return generation.generate_synthetic_dataset(spark, fresh_dir(spark, "synthetic"), size,
+                                                 as_of=_as_of(t.order_headers, "created_at"))
