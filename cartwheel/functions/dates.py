@@ -64,3 +64,24 @@ def in_window(ts: Column | str, from_date: DateLike, to_date: DateLike) -> Colum
         return F.lit(False)
     lo, hi = bounds
     return (col >= F.lit(lo).cast("timestamp_ntz")) & (col < F.lit(hi).cast("timestamp_ntz"))
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def wall_clock_instant(ts: Column | str) -> Column:
+    """A zone-less timestamp as the ``timestamp`` instant with the same UTC wall clock.
+
+    Streaming watermarks and event-time windows need ``timestamp``; reading the
+    wall clock as UTC keeps hour and day windows on wall-clock boundaries in
+    any session time zone.
+    """
+    col = F.col(ts) if isinstance(ts, str) else ts
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col)
+    return F.timestamp_micros(micros)
+
+
+def instant_wall_clock(ts: Column | str) -> Column:
+    """The inverse of :func:`wall_clock_instant`."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.lit(_EPOCH).cast("timestamp_ntz"))

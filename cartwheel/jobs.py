@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import approx, audits, hierarchy, insights, numbering, profiles, queries, reports
 from cartwheel.operators import generate as gen
-from cartwheel.plans import generation, layout
+from cartwheel.plans import generation, layout, loading, refresh
 from cartwheel.session import fresh_dir
 from cartwheel.sources import storage
 from cartwheel.sources.tables import ShopTables, table_path
@@ -452,3 +452,23 @@ def generate_synthetic_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return generation.generate_synthetic_dataset(spark, fresh_dir(spark, "synthetic"), size,
                                                  as_of=_as_of(t.order_headers, "created_at"))
+
+
+# Loading and refresh ----------------------------------------------------------
+
+
+def load_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = fresh_dir(spark, "load-catalog")
+    return loading.load_catalog_tables(spark, data_dir, os.path.join(run, "tables"), os.path.join(run, "quarantine"),
+                                       os.path.join(run, "staging"))
+
+
+def load_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts checked against the given shoppers and products, written month-partitioned."""
+    run = fresh_dir(spark, "load-facts")
+    return loading.load_order_facts(spark, data_dir, data_dir, os.path.join(run, "tables"),
+                                    os.path.join(run, "quarantine"), os.path.join(run, "staging"))
+
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.end_to_end_refresh(spark, data_dir, fresh_dir(spark, "refresh"), FIRST_SNAPSHOT)
