@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.dates import DateLike, month_start
+from cartwheel.functions.dates import DateLike, in_window, month_start
 from cartwheel.functions.money import money
-from cartwheel.operators.sales import ORDER_KEYS, items_view, orders_view
+from cartwheel.operators.sales import ORDER_KEYS, items_view, orders_view, per_order_totals, sales_lines
 
 ORDER_COLUMNS = ["order_id", "shopper_id", "order_date", "status", "total_amount"]
 
@@ -47,7 +47,8 @@ def orders_by_seller(
     """
     sid = F.lit(seller_id) if seller_id is not None else lowest_id(sellers, "seller_id")
     seller_products = products.filter(F.col("seller_id") == sid).select("product_id")
-    seller_items = items_view(items, from_date, to_date, windowed=True, columns=["order_id", "order_date", "product_id"]).join(
+    # Existence only: item copies cannot change the answer, so items are not de-duplicated.
+    seller_items = items.filter(in_window("order_date", from_date, to_date)).join(
         seller_products, "product_id", "left_semi"
     )
     orders = orders_view(headers, from_date, to_date, windowed=True, columns=ORDER_COLUMNS)
@@ -107,14 +108,10 @@ def seller_sales_in_period(
     to_date: DateLike = "2025-03-31",
 ) -> DataFrame:
     """Distinct orders, units and item revenue per seller in the window, any status."""
-    orders = orders_view(headers, from_date, to_date, windowed=True, columns=["order_date"])
-    lines = items_view(items, from_date, to_date, windowed=True,
-                       columns=["order_id", "order_date", "product_id", "quantity", "subtotal"])
-    joined = lines.join(orders, ORDER_KEYS).join(products.select("product_id", "seller_id"), "product_id")
+    lines = sales_lines(headers, items, products, from_date, to_date, revenue_only=False,
+                        product_columns=("seller_id",))
     # Two stages: (seller, order) first, then seller; the distinct count needs no Expand.
-    per_order = joined.groupBy("seller_id", "order_id").agg(
-        F.sum("quantity").alias("units"), F.sum("subtotal").alias("revenue")
-    )
+    per_order = per_order_totals(lines, ["seller_id"])
     return (
         per_order.groupBy("seller_id")
         .agg(

@@ -45,7 +45,10 @@ def orders_view(
         df = df.filter(F.col("shopper_id") == F.lit(shopper_id))
     if columns is not None:
         df = df.select(*dict.fromkeys(["order_id", *columns]))
-    return distinct_rows(df, ORDER_HEADERS)
+    # Copies share order_id and order_date; keying on both leaves the result
+    # hash-partitioned the way the item join needs it.
+    key = ORDER_KEYS if "order_date" in df.columns else list(ORDER_HEADERS.row_key)
+    return distinct_rows(df, key=key)
 
 
 def items_view(
@@ -106,15 +109,18 @@ def sales_lines(
         shopper_id=shopper_id,
         columns=["order_date", *order_columns],
     )
-    lines = items_view(
-        items, from_date, to_date, windowed=windowed, columns=["order_id", "order_date", "product_id", "quantity", "subtotal"]
-    )
+    lines = items.filter(in_window("order_date", from_date, to_date)) if windowed else items
+    lines = lines.select("order_item_id", *ORDER_KEYS, "product_id", "quantity", "subtotal")
     prods = products.filter(product_filter(seller_id, brand_id, category_id)).select(
         "product_id", *dict.fromkeys(product_columns)
     )
+    # Items meet their orders before item copies are removed: a shuffled join
+    # already clusters items on the order keys, so de-duplicating on (order
+    # keys, item id) afterwards needs no second shuffle of the item table.
     return (
         lines.join(orders, ORDER_KEYS, "inner")
         .join(prods, "product_id", "inner")
+        .dropDuplicates([*ORDER_KEYS, "order_item_id"])
         .select("order_id", "order_date", "product_id", "quantity", "subtotal", *order_columns, *dict.fromkeys(product_columns))
     )
 

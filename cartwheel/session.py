@@ -9,14 +9,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI casts (overflow is an error), zone-less
-# calendar arithmetic, adaptive execution with skew splitting, and Parquet
-# timestamps read as timestamp_ntz.
+# calendar arithmetic, adaptive execution with skew splitting (also where a
+# split needs an extra shuffle downstream, which is paid only when a key is
+# hot), and Parquet timestamps read as timestamp_ntz.
 SESSION_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
