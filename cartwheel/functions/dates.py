@@ -25,6 +25,21 @@ def _as_date(value: DateLike) -> dt.date | None:
     return dt.date.fromisoformat(str(value))
 
 
+def ntz_literal(value: dt.datetime | dt.date | str) -> Column:
+    """A ``timestamp_ntz`` literal with exactly this wall-clock value, in any session time zone.
+
+    A Python ``datetime`` literal becomes a zoned timestamp, and casting it to
+    ``timestamp_ntz`` would shift it by the session zone; a string does not.
+    """
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def month_start(ts: Column | str) -> Column:
     """First day of the month of a timestamp, as a date."""
     col = F.col(ts) if isinstance(ts, str) else ts
@@ -63,7 +78,7 @@ def in_window(ts: Column | str, from_date: DateLike, to_date: DateLike) -> Colum
     if bounds is None:
         return F.lit(False)
     lo, hi = bounds
-    return (col >= F.lit(lo).cast("timestamp_ntz")) & (col < F.lit(hi).cast("timestamp_ntz"))
+    return (col >= ntz_literal(lo)) & (col < ntz_literal(hi))
 
 
 _EPOCH = "1970-01-01 00:00:00"
@@ -77,11 +92,11 @@ def wall_clock_instant(ts: Column | str) -> Column:
     any session time zone.
     """
     col = F.col(ts) if isinstance(ts, str) else ts
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col)
+    micros = F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH), col)
     return F.timestamp_micros(micros)
 
 
 def instant_wall_clock(ts: Column | str) -> Column:
     """The inverse of :func:`wall_clock_instant`."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col), ntz_literal(_EPOCH))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.functions.dates import ntz_literal
 from cartwheel.operators import profiles, reports
 from cartwheel.plans import layout, loading
 from cartwheel.schema import CATALOGUE_ORDER
@@ -124,7 +125,7 @@ class Refresh:
         layout.partition_facts_by_month(tables, self.partitioned)
 
     def _snapshot(self) -> None:
-        at = F.lit(self.snapshot_at).cast("timestamp_ntz")
+        at = ntz_literal(self.snapshot_at)
         if storage.path_exists(self.spark, self.snapshots) and not (
             self.spark.read.parquet(self.snapshots).filter(F.col("snapshot_at") == at).isEmpty()
         ):

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.dates import DateLike, in_window, window_bounds
+from cartwheel.functions.dates import DateLike, in_window, ntz_literal, window_bounds
 from cartwheel.schema import DEPENDENT_FACTS, SPECS
 from cartwheel.sources.tables import table_path
 
@@ -101,7 +101,7 @@ def order_month(ts: Column | str = "order_date", first_month: str = DEFAULT_FIRS
     lo = dt.datetime.fromisoformat(first_month + "-01")
     hi_index = _month_index(last_month) + 1
     hi = dt.datetime(hi_index // 12, hi_index % 12 + 1, 1)
-    inside = (c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz"))
+    inside = (c >= ntz_literal(lo)) & (c < ntz_literal(hi))
     return F.when(inside, F.date_format(c, "yyyy-MM"))
 
 
@@ -232,9 +232,9 @@ def append_snapshot(report: DataFrame, path: str, snapshot_at: dt.datetime) -> i
     nothing visible to collide with.
     """
     spark = report.sparkSession
-    stamped = report.select(F.lit(snapshot_at).cast("timestamp_ntz").alias("snapshot_at"), *SNAPSHOT_COLUMNS[1:])
+    stamped = report.select(ntz_literal(snapshot_at).alias("snapshot_at"), *SNAPSHOT_COLUMNS[1:])
     if path_exists(spark, path):
-        existing = spark.read.parquet(path).filter(F.col("snapshot_at") == F.lit(snapshot_at).cast("timestamp_ntz"))
+        existing = spark.read.parquet(path).filter(F.col("snapshot_at") == ntz_literal(snapshot_at))
         clash = existing.join(stamped.select("snapshot_at", "month_start"), ["snapshot_at", "month_start"], "left_semi")
         if not clash.isEmpty():
             raise SnapshotExists(f"snapshot rows for {snapshot_at} already exist in {path}")
@@ -250,11 +250,11 @@ def snapshot_changes(spark: SparkSession, path: str, older: dt.datetime, newer:
     """How each month's revenue and order count moved between two stored snapshots."""
     snaps = spark.read.parquet(path)
     for at in (older, newer):
-        if snaps.filter(F.col("snapshot_at") == F.lit(at).cast("timestamp_ntz")).isEmpty():
+        if snaps.filter(F.col("snapshot_at") == ntz_literal(at)).isEmpty():
             raise KeyError(f"no snapshot taken at {at}")
 
     def side(at: dt.datetime, tag: str) -> DataFrame:
-        return snaps.filter(F.col("snapshot_at") == F.lit(at).cast("timestamp_ntz")).select(
+        return snaps.filter(F.col("snapshot_at") == ntz_literal(at)).select(
             "month_start", F.col("revenue").alias(f"{tag}_revenue"), F.col("order_count").alias(f"{tag}_orders")
         )
 
