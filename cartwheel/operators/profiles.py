@@ -173,20 +173,27 @@ def count_orders_in_period(headers: DataFrame, from_date: DateLike = "2025-03-01
     )
 
 
+def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Columns of several one-row results in one row, without a join.
+
+    Each further result becomes an uncorrelated scalar subquery over a struct
+    of its columns, evaluated once.
+    """
+    cols = [F.col(c) for c in first.columns]
+    for i, other in enumerate(others):
+        cols.append(other.select(F.struct(*other.columns)).scalar().alias(f"_part{i}"))
+    wide = first.select(*cols)
+    return wide.select(*first.columns, *[f"_part{i}.*" for i in range(len(others))])
+
+
 def post_load_profile(headers: DataFrame, items: DataFrame) -> DataFrame:
     """Stored order and item counts, items per order and extremes, in one row."""
-    counts = _two_counts(items, headers)
-    extremes = order_range_profile(headers)
-    stored = counts.withColumn("_k", F.lit(1)).join(extremes.withColumn("_k", F.lit(1)), "_k")
-    return stored.select(
+    counts = _two_counts(items, headers).select(
         F.col("orders").cast("bigint").alias("order_count"),
         F.col("items").cast("bigint").alias("order_item_count"),
         exact_ratio(F.col("items"), F.col("orders")).alias("avg_items_per_order"),
-        "min_order_date",
-        "max_order_date",
-        "min_total",
-        "max_total",
     )
+    return side_by_side(counts, order_range_profile(headers))
 
 
 def stored_orders_per_month(headers: DataFrame) -> DataFrame:
@@ -199,16 +206,13 @@ def stored_orders_per_month(headers: DataFrame) -> DataFrame:
 def final_validation_report(headers: DataFrame, items: DataFrame, month_from: DateLike = "2025-03-01",
                             month_to: DateLike = "2025-03-31") -> DataFrame:
     """The closing checks in one row: counts, item spread, orphans, mismatches and one month's orders."""
-    parts = [
-        _two_counts(items, headers).select(
-            F.col("orders").cast("bigint").alias("order_count"), F.col("items").cast("bigint").alias("order_item_count")
-        ),
+    counts = _two_counts(items, headers).select(
+        F.col("orders").cast("bigint").alias("order_count"), F.col("items").cast("bigint").alias("order_item_count")
+    )
+    return side_by_side(
+        counts,
         items_per_order_stats(items),
         orphan_order_items(headers, items),
         mismatched_totals(headers, items),
         count_orders_in_period(headers, month_from, month_to).withColumnRenamed("order_count", "march_order_count"),
-    ]
-    out = parts[0].withColumn("_k", F.lit(1))
-    for p in parts[1:]:
-        out = out.join(p.withColumn("_k", F.lit(1)), "_k")
-    return out.drop("_k")
+    )
