@@ -99,7 +99,11 @@ def orphan_rows(child: DataFrame, parent: DataFrame, spec: TableSpec, fk) -> Dat
     for c in fk.columns:
         present = present & F.col(c).isNotNull()
     parent_keys = parent.select(*[F.col(p).alias(c) for c, p in zip(fk.columns, fk.parent_columns)])
-    return distinct_rows(child.filter(present), spec).join(parent_keys, list(fk.columns), "left_anti")
+    # Anti-join first, then drop copies keyed on (reference, row key): a shuffled
+    # anti-join already clusters the child on the reference columns.
+    orphans = child.filter(present).join(parent_keys, list(fk.columns), "left_anti")
+    key = [*fk.columns, *[c for c in spec.row_key if c not in fk.columns]] if spec.row_key else None
+    return distinct_rows(orphans, key=key)
 
 
 def check_foreign_keys(tables, specs: tuple[TableSpec, ...] = ALL_TABLES) -> DataFrame:

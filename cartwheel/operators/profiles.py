@@ -121,8 +121,14 @@ def items_per_order_stats(items: DataFrame) -> DataFrame:
 
 
 def orphan_items(headers: DataFrame, items: DataFrame) -> DataFrame:
-    """Distinct items with no header of equal order_id and order_date."""
-    return items_view(items).join(headers.select(*ORDER_KEYS), ORDER_KEYS, "left_anti")
+    """Distinct items with no header of equal order_id and order_date.
+
+    The anti-join runs first; its shuffle already clusters items on the order
+    keys, so removing copies afterwards on (order keys, item id) adds none.
+    """
+    return items.join(headers.select(*ORDER_KEYS), ORDER_KEYS, "left_anti").dropDuplicates(
+        [*ORDER_KEYS, "order_item_id"]
+    )
 
 
 def orphan_order_items(headers: DataFrame, items: DataFrame) -> DataFrame:

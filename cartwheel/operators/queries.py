@@ -17,8 +17,13 @@ ORDER_COLUMNS = ["order_id", "shopper_id", "order_date", "status", "total_amount
 
 
 def lowest_id(df: DataFrame, column: str) -> Column:
-    """The smallest id of a table, as an uncorrelated scalar subquery run once."""
-    return df.agg(F.min(column)).scalar()
+    """The smallest id of a (catalogue) table, as a literal.
+
+    Resolving it first lets the fact scan push an equality filter on a
+    literal into Parquet, so clustered copies skip row groups by min/max.
+    """
+    value = df.agg(F.min(column)).first()[0]
+    return F.lit(value).cast("bigint")
 
 
 def revenue_per_month(headers: DataFrame) -> DataFrame:

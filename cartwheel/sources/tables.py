@@ -23,11 +23,20 @@ def table_path(folder: str, name: str) -> str:
 
 
 class ShopTables:
-    """Lazy handles on the tables of one folder, read under their declared types."""
+    """Lazy handles on the tables of one folder, read under their declared types.
 
-    def __init__(self, spark: SparkSession, folder: str, overrides: dict[str, DataFrame] | None = None):
+    By default a declared table is scanned with its declared schema given to
+    the reader, which skips schema inference (no footer reads on the driver)
+    and fails at scan time if a stored column has another type. With
+    ``infer_types`` the stored schema is read first and cast column by column,
+    filling declared defaults for absent columns (see :func:`read_typed_table`).
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, overrides: dict[str, DataFrame] | None = None,
+                 infer_types: bool = False):
         self.spark = spark
         self.folder = folder
+        self.infer_types = infer_types
         self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def table(self, name: str) -> DataFrame:
@@ -36,13 +45,15 @@ class ShopTables:
             path = table_path(self.folder, name)
             if spec is None:
                 self._cache[name] = self.spark.read.parquet(path)
-            else:
+            elif self.infer_types:
                 self._cache[name] = read_typed_table(self.spark, path, spec)
+            else:
+                self._cache[name] = self.spark.read.schema(spec.schema).parquet(path)
         return self._cache[name]
 
     def with_table(self, name: str, df: DataFrame) -> "ShopTables":
         """A copy whose ``name`` is served by ``df`` instead of the folder."""
-        out = ShopTables(self.spark, self.folder, self._cache)
+        out = ShopTables(self.spark, self.folder, self._cache, self.infer_types)
         out._cache[name] = df
         return out
 
