@@ -68,13 +68,17 @@ def run_to_end(writer, stop_after_batches: int | None = None, timeout_s: float =
         if q.exception() is not None:
             raise q.exception()
         return q
-    q = writer.trigger(processingTime="0 seconds").start()
+    # A short trigger interval leaves the query idle between batches, where it is stopped.
+    q = writer.trigger(processingTime="500 milliseconds").start()
     deadline = time.time() + timeout_s
     while time.time() < deadline:
         done = sum(1 for p in q.recentProgress if p.get("numInputRows", 0) > 0)
         if done >= stop_after_batches or q.exception() is not None:
             break
-        time.sleep(0.2)
+        time.sleep(0.1)
+    # Stop between batches rather than interrupting one; both are safe, this one is quieter.
+    while time.time() < deadline and q.isActive and q.status.get("isTriggerActive"):
+        time.sleep(0.05)
     q.stop()
     return q
 
