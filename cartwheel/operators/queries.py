@@ -6,7 +6,7 @@ sums are exact ``decimal(18,2)``; counts and unit sums are ``bigint``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import DateLike, in_window, month_start
@@ -76,22 +76,31 @@ def items_by_product(items: DataFrame, products: DataFrame | None = None, produc
     return items_view(items.filter(F.col("product_id") == pid), columns=cols).select(*cols)
 
 
-def highest_value_order(headers: DataFrame, n: int = 1) -> DataFrame:
+def highest_value_order(headers: DataFrame, n: int = 1, probe_rows: int = 10_000) -> DataFrame:
     """The n orders with the largest stored total, ties by lower order id, null totals last.
 
-    Copies of an order share its (total, id), so a dense rank over that pair
-    gives copies one rank. Filtering on the rank lets Spark keep only the top
-    rows of each input partition (a partial window-group limit) before the
-    single-partition ranking, instead of de-duplicating the whole table.
+    A small probe (the first ``probe_rows`` rows, at least 1,000 per requested
+    order) gives the n-th best distinct (total, id) among them, which can only
+    rank at or below the true n-th order. Rows ranking below it are filtered
+    out at the scan, and only the survivors are de-duplicated (partial
+    aggregation collapses copies before the shuffle) and ranked. Without n
+    distinct non-null totals in the probe, nothing is filtered.
     """
-    order = Window.orderBy(F.col("total_amount").desc_nulls_last(), F.col("order_id").asc())
-    top = (
-        headers.select(*ORDER_COLUMNS)
-        .withColumn("_rank", F.dense_rank().over(order))
-        .filter(F.col("_rank") <= F.lit(max(n, 0)))
-        .dropDuplicates(["order_id"])
+    if n <= 0:
+        return headers.select(*ORDER_COLUMNS).limit(0)
+    rank = [F.col("total_amount").desc_nulls_last(), F.col("order_id").asc()]
+    probe = (
+        headers.select("order_id", "total_amount").filter(F.col("total_amount").isNotNull())
+        .limit(max(probe_rows, 1_000 * n)).distinct().orderBy(*rank).limit(n).collect()
     )
-    return top.orderBy(F.col("total_amount").desc_nulls_last(), "order_id").select(*ORDER_COLUMNS)
+    candidates = headers.select(*ORDER_COLUMNS)
+    if len(probe) == n:
+        total, order_id = probe[-1]["total_amount"], probe[-1]["order_id"]
+        candidates = candidates.filter(
+            (F.col("total_amount") > F.lit(total))
+            | ((F.col("total_amount") == F.lit(total)) & (F.col("order_id") <= F.lit(order_id)))
+        )
+    return candidates.dropDuplicates(["order_id"]).orderBy(*rank).limit(n)
 
 
 def top_products_by_quantity(items: DataFrame, n: int = 20) -> DataFrame:

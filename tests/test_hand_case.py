@@ -201,3 +201,15 @@ def test_backfill_clears_every_mismatch(spark):
     assert profiles.mismatched_totals(t.order_headers, t.order_items).first()[0] == len(ORDERS)
     filled = layout.backfill_order_totals(t.order_headers, t.order_items)
     assert profiles.mismatched_totals(filled, t.order_items).first()[0] == 0
+
+
+def test_highest_value_order_with_a_hot_group_of_copies(spark):
+    base = dt.datetime(2025, 3, 1)
+    rows = [(i, 1, base, "PAID", D(i), base) for i in range(1, 5001)]
+    rows += [(5000, 1, base, "PAID", D(5000), base)] * 2000  # copies of the top order
+    rows += [(5001, 2, base, "PAID", None, base)]
+    t = shop(spark, headers=rows)
+    got = [(r.order_id, r.total_amount) for r in queries.highest_value_order(t.order_headers, 3).collect()]
+    assert got == [(5000, D(5000)), (4999, D(4999)), (4998, D(4998))]
+    everything = queries.highest_value_order(t.order_headers, 6000).collect()
+    assert len(everything) == 5001 and everything[-1].order_id == 5001
