@@ -30,15 +30,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.functions.dates import DateLike, day_of, in_window, instant_wall_clock, month_start, wall_clock_instant
 from cartwheel.functions.money import money
-from cartwheel.functions.status import is_revenue_status
 from cartwheel.operators.sales import ORDER_KEYS, orders_view
 from cartwheel.schema import ORDER_HEADERS, ORDER_ITEMS
 from cartwheel.sources import storage
 
 STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A stream over the Parquet files arriving in ``source_dir``, under the declared schema.
+
+    Keyed state goes to the RocksDB state store (on local disk, checkpointed
+    with the query) unless the session already names a provider.
+    """
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, "", _DEFAULT_PROVIDER):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwheel import jobs
 from cartwheel.functions.money import exact_ratio
-from cartwheel.operators import approx, hierarchy, numbering
+from cartwheel.operators import hierarchy, numbering
 from cartwheel.sources.tables import ShopTables
 
 from conftest import duck, scale_dir
