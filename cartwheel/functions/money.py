@@ -28,11 +28,11 @@ def exact_ratio(numerator: Column, denominator: Column, scale: int = 2, precisio
     # The numerator in units of 10^-scale, as an exact integer-valued decimal.
     units = (numerator.cast("decimal(38,2)") * F.lit(factor)).cast("decimal(38,0)")
     n = denominator.cast("decimal(38,0)")
-    # floor((2|u| + n) / 2n) without a rounded decimal quotient: subtracting the
-    # remainder first makes the division exact.
-    a = (F.abs(units) * 2 + n).cast("decimal(38,0)")
-    b = (n * 2).cast("decimal(38,0)")
+    # floor((2|u| + |n|) / 2|n|) without a rounded decimal quotient: subtracting
+    # the remainder first makes the division exact.
+    a = (F.abs(units) * 2 + F.abs(n)).cast("decimal(38,0)")
+    b = (F.abs(n) * 2).cast("decimal(38,0)")
     magnitude = ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")
-    signed = F.when(units < 0, -magnitude).otherwise(magnitude)
+    signed = F.when((units < 0) != (n < 0), -magnitude).otherwise(magnitude)
     value = (signed.cast("decimal(38,0)") / F.lit(factor)).cast(f"decimal({precision},{scale})")
     return F.when(n.isNull() | (n == 0), F.lit(None).cast(f"decimal({precision},{scale})")).otherwise(value)

@@ -472,3 +472,13 @@ def load_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.end_to_end_refresh(spark, data_dir, fresh_dir(spark, "refresh"), FIRST_SNAPSHOT)
+
+
+def seller_reversal_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return insights.seller_reversal_rate(t.order_headers, t.order_items, t.products)
+
+
+def late_items_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return insights.late_items_by_seller(t.order_items, t.products)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import month_start
-from cartwheel.functions.money import money
+from cartwheel.functions.money import exact_ratio, money
 from cartwheel.functions.status import DECLARED_STATUSES, REVERSED_STATUSES, is_revenue_status
 from cartwheel.operators.profiles import item_totals
 from cartwheel.operators.sales import ORDER_KEYS, items_view, orders_view, sales_lines
@@ -308,3 +308,40 @@ def revenue_reconciliation_by_month(headers: DataFrame, items: DataFrame) -> Dat
         money(F.col("h") - F.coalesce("i", _zero())).alias("difference"),
         F.col("mismatched_orders").cast("bigint"),
     ).orderBy("month")
+
+
+def seller_reversal_rate(headers: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per seller and month: units sold in any status, units in cancelled or returned orders, and their share.
+
+    The share is 100 * reversed units / all units, rounded once to two places
+    (null when the month's units sum to zero).
+    """
+    lines = sales_lines(headers, items, products, windowed=False, revenue_only=False,
+                        order_columns=("status",), product_columns=("seller_id",))
+    reversed_qty = F.when(F.col("status").isin(*REVERSED_STATUSES), F.col("quantity")).otherwise(F.lit(0))
+    per_month = lines.groupBy("seller_id", month_start("order_date").alias("month")).agg(
+        F.sum("quantity").cast("bigint").alias("units_sold"),
+        F.sum(reversed_qty).cast("bigint").alias("reversed_units"),
+    )
+    return per_month.select(
+        "seller_id", "month", "units_sold", "reversed_units",
+        exact_ratio(F.col("reversed_units") * 100, F.col("units_sold"), precision=7).alias("reversed_share_pct"),
+    ).orderBy("seller_id", "month")
+
+
+def late_items_by_seller(items: DataFrame, products: DataFrame, late_after_seconds: int = 86_400) -> DataFrame:
+    """Per seller and ISO week (Monday) of the order: distinct items, items recorded over a day late, longest delay."""
+    lines = items_view(items, columns=["product_id", "order_date", "created_at"]).filter(
+        F.col("created_at").isNotNull() & F.col("order_date").isNotNull()
+    ).join(products.select("product_id", "seller_id"), "product_id")
+    day = F.to_date("order_date")
+    delay = delay_seconds("created_at", "order_date")
+    return (
+        lines.groupBy("seller_id", F.date_sub(day, F.weekday(day)).alias("week_start"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("items"),
+            F.count_if(delay > late_after_seconds).cast("bigint").alias("late_items"),
+            F.max(delay).cast("bigint").alias("max_delay_seconds"),
+        )
+        .orderBy("seller_id", "week_start")
+    )

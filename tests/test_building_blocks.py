@@ -20,13 +20,14 @@ from conftest import duck, scale_dir
 
 def test_exact_ratio_rounds_once_half_away_from_zero(spark):
     cases = [(Decimal("17.25"), 2), (Decimal("100.00"), 20001), (Decimal("-17.25"), 2), (Decimal("0.05"), 10),
-             (Decimal("1.00"), 3), (Decimal("2.00"), 3), (Decimal("0.00"), 7), (Decimal("99999999.99"), 999983)]
+             (Decimal("1.00"), 3), (Decimal("2.00"), 3), (Decimal("0.00"), 7), (Decimal("99999999.99"), 999983),
+             (Decimal("17.25"), -2), (Decimal("-17.25"), -2)]
     df = spark.createDataFrame(cases, "n decimal(18,2), d long")
     got = [r[0] for r in df.select(exact_ratio(F.col("n"), F.col("d"))).collect()]
     want = []
     for n, d in cases:
-        q = (abs(n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-        want.append(q if n >= 0 else -q)
+        q = (abs(n) / abs(Decimal(d))).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        want.append(q if (n >= 0) == (d > 0) or n == 0 else -q)
     assert got == want
     assert df.select(exact_ratio(F.col("n"), F.lit(0))).first()[0] is None
 
