@@ -30,32 +30,34 @@ def strip_spaces(col: Column | str) -> Column:
 def seller_scorecard(sellers: DataFrame, products: DataFrame, items: DataFrame, headers: DataFrame) -> DataFrame:
     """One line per seller: products listed and sold, units, revenue, and cancelled or returned units.
 
-    Items are reduced to one row per product before meeting the catalogue, so
-    the per-seller joins see catalogue-sized inputs.
+    Items meet their order's status with a left join (items without a header
+    still count as sold), copies are removed on (order keys, item id) in the
+    join's own partitioning, and one aggregation per product yields all three
+    sums, so the item table is shuffled once. The per-seller steps then see
+    catalogue-sized inputs.
     """
     catalogue = products.select("product_id", "seller_id").filter(F.col("product_id").isNotNull()).distinct()
     listed = catalogue.groupBy("seller_id").agg(F.count("product_id").alias("products_listed"))
-    lines = items_view(items, columns=[*ORDER_KEYS, "product_id", "quantity", "subtotal"])
-    per_product = lines.groupBy("product_id").agg(F.sum("quantity").alias("u"), F.sum("subtotal").alias("r"))
+    statuses = orders_view(headers, columns=["order_date", "status"])
+    lines = (
+        items.select("order_item_id", *ORDER_KEYS, "product_id", "quantity", "subtotal")
+        .join(statuses, ORDER_KEYS, "left")
+        .dropDuplicates([*ORDER_KEYS, "order_item_id"])
+    )
+    reversed_qty = F.when(F.col("status").isin(*REVERSED_STATUSES), F.col("quantity")).otherwise(F.lit(0))
+    per_product = lines.groupBy("product_id").agg(
+        F.sum("quantity").alias("u"), F.sum("subtotal").alias("r"), F.sum(reversed_qty).alias("x")
+    )
     sold = (
         per_product.join(catalogue, "product_id")
         .groupBy("seller_id")
-        .agg(F.count("product_id").alias("products_sold"), F.sum("u").alias("units_sold"), F.sum("r").alias("revenue"))
-    )
-    reversed_orders = orders_view(headers, columns=["order_date", "status"]).filter(F.col("status").isin(*REVERSED_STATUSES))
-    reversed_units = (
-        lines.join(reversed_orders.select(*ORDER_KEYS), ORDER_KEYS, "left_semi")
-        .groupBy("product_id")
-        .agg(F.sum("quantity").alias("u"))
-        .join(catalogue, "product_id")
-        .groupBy("seller_id")
-        .agg(F.sum("u").alias("cancelled_or_returned_units"))
+        .agg(F.count("product_id").alias("products_sold"), F.sum("u").alias("units_sold"), F.sum("r").alias("revenue"),
+             F.sum("x").alias("cancelled_or_returned_units"))
     )
     base = distinct_rows(sellers.select("seller_id", "seller_name"), key=["seller_id"])
     return (
         base.join(listed, "seller_id", "left")
         .join(sold, "seller_id", "left")
-        .join(reversed_units, "seller_id", "left")
         .select(
             "seller_id",
             "seller_name",
@@ -107,13 +109,16 @@ def promotion_window_sales(promotions: DataFrame, promotion_products: DataFrame,
         .join(promotions.select("promotion_id", "start_date", "end_date").dropDuplicates(["promotion_id"]),
               "promotion_id")
     )
-    lines = items_view(items, columns=[*ORDER_KEYS, "product_id", "quantity", "subtotal"])
+    lines = items.select("order_item_id", *ORDER_KEYS, "product_id", "quantity", "subtotal")
     promoted = lines.join(pairs, "product_id").filter(
         F.to_date("order_date").between(F.col("start_date"), F.col("end_date"))
     )
     orders = orders_view(headers, revenue_only=True, columns=["order_date"])
-    counted = promoted.join(orders, ORDER_KEYS, "left_semi")
-    per_order = counted.groupBy("promotion_id", "product_id", "order_id").agg(
+    # Copies are removed after the semi-join, in the partitioning it already has.
+    counted = promoted.join(orders, ORDER_KEYS, "left_semi").dropDuplicates(
+        ["promotion_id", *ORDER_KEYS, "order_item_id"]
+    )
+    per_order = counted.groupBy("promotion_id", "product_id", *ORDER_KEYS).agg(
         F.sum("quantity").alias("u"), F.sum("subtotal").alias("r")
     )
     sales = per_order.groupBy("promotion_id", "product_id").agg(
@@ -138,7 +143,7 @@ def status_mix_by_seller_month(headers: DataFrame, items: DataFrame, products: D
     lines = sales_lines(headers, items, products, windowed=False, revenue_only=False,
                         order_columns=("status",), product_columns=("seller_id",))
     per_order = lines.withColumn("month", month_start("order_date")).groupBy(
-        "seller_id", "month", "status", "order_id"
+        "seller_id", "month", "status", *ORDER_KEYS
     ).agg(F.sum("quantity").alias("u"), F.sum("subtotal").alias("r"))
     return (
         per_order.groupBy("seller_id", "month", "status")
