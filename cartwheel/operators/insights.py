@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import month_start
 from cartwheel.functions.money import exact_ratio, money
 from cartwheel.functions.status import DECLARED_STATUSES, REVERSED_STATUSES, is_revenue_status
-from cartwheel.operators.profiles import item_totals
+from cartwheel.operators.profiles import orders_with_item_totals
 from cartwheel.operators.sales import ORDER_KEYS, items_view, orders_view, sales_lines
 from cartwheel.schema import SHOPPERS
 from cartwheel.sources.tables import distinct_rows
@@ -298,7 +298,7 @@ def status_spelling_report(headers: DataFrame) -> DataFrame:
 def revenue_reconciliation_by_month(headers: DataFrame, items: DataFrame) -> DataFrame:
     """Per month, revenue from stored totals against revenue from item subtotals for revenue-status orders."""
     kept = orders_view(headers, revenue_only=True, columns=["order_date", "total_amount"])
-    with_items = kept.join(item_totals(items), ORDER_KEYS, "left")
+    with_items = orders_with_item_totals(kept, items, "left")
     mismatch = F.col("item_total").isNotNull() & (F.col("total_amount") != F.col("item_total"))
     per_month = with_items.groupBy(month_start("order_date").alias("month")).agg(
         F.sum("total_amount").alias("h"),

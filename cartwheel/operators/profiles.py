@@ -142,10 +142,26 @@ def item_totals(items: DataFrame) -> DataFrame:
     )
 
 
+def orders_with_item_totals(orders: DataFrame, items: DataFrame, how: str = "left") -> DataFrame:
+    """Each (distinct) order with the exact subtotal sum of its distinct items.
+
+    The join on the order keys comes first; item copies are then removed and
+    summed in the join's own partitioning, so the item table is shuffled once.
+    ``item_total`` is null for an order without items (with ``how='left'``).
+    """
+    order_cols = [c for c in orders.columns if c not in ORDER_KEYS]
+    joined = orders.join(items.select("order_item_id", *ORDER_KEYS, "subtotal"), ORDER_KEYS, how)
+    return (
+        joined.dropDuplicates([*ORDER_KEYS, "order_item_id"])
+        .groupBy(*ORDER_KEYS)
+        .agg(*[F.first(c).alias(c) for c in order_cols], F.sum("subtotal").alias("item_total"))
+    )
+
+
 def mismatched_orders(headers: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct orders with items whose non-null stored total differs from the item sum."""
     orders = orders_view(headers, columns=["order_date", "total_amount"])
-    return orders.join(item_totals(items), ORDER_KEYS).filter(F.col("total_amount") != F.col("item_total"))
+    return orders_with_item_totals(orders, items, "inner").filter(F.col("total_amount") != F.col("item_total"))
 
 
 def mismatched_totals(headers: DataFrame, items: DataFrame) -> DataFrame:

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.money import money
-from cartwheel.operators.profiles import item_totals
+from cartwheel.operators.profiles import orders_with_item_totals
 from cartwheel.operators.sales import ORDER_KEYS
-from cartwheel.schema import ORDER_HEADERS
 from cartwheel.sources import storage
 from cartwheel.sources.tables import ShopTables, distinct_rows, table_path
 
@@ -79,9 +78,8 @@ def backfill_order_totals(headers: DataFrame, items: DataFrame) -> DataFrame:
     Orders without items keep their stored total, null included. A sum that
     does not fit ``decimal(12,2)`` raises (ANSI cast), never truncates.
     """
-    orders = distinct_rows(headers, ORDER_HEADERS)
-    totals = item_totals(items)
-    joined = orders.join(totals, ORDER_KEYS, "left")
+    orders = distinct_rows(headers, key=ORDER_KEYS)
+    joined = orders_with_item_totals(orders, items, "left")
     return joined.select(
         "order_id",
         "shopper_id",
