@@ -12,9 +12,13 @@ State bounds:
   stream, so their de-duplication state holds one key per distinct row
   (kept in the state store, on disk with RocksDB at scale);
 - the on-time daily units keep de-duplication state only within the 24-hour
-  lateness limit (``dropDuplicatesWithinWatermark``);
+  lateness limit (plus an hour of margin; ``dropDuplicatesWithinWatermark``);
 - the seller hourly revenue keeps window state until the watermark passes
-  the window end plus the 6-hour limit, then emits the window once;
+  the window end plus the 6-hour limit (plus margin), then emits the window once.
+
+The two bounded-state streams assume that items arrive roughly in the order
+they are recorded (``created_at``), as the exports do; an item arriving after
+the watermark has passed its order time is dropped as late.
 - the item ingest keeps no state: each batch is anti-joined with the target
   partitions of its months before appending.
 """
@@ -132,6 +136,9 @@ def run_monthly_revenue(spark: SparkSession, source_dir: str, headers: DataFrame
 # On-time daily units ------------------------------------------------------------------
 
 ON_TIME_LIMIT = "24 hours"
+# How far behind the newest order time seen a counted item may be when it arrives:
+# the lateness limit plus an hour for small disorder in arrival.
+ON_TIME_WATERMARK = "25 hours"
 
 
 def daily_units_on_time_stream(items: DataFrame) -> DataFrame:
@@ -148,7 +155,7 @@ def daily_units_on_time_stream(items: DataFrame) -> DataFrame:
     )
     return (
         on_time.withColumn("event_time", wall_clock_instant("order_date"))
-        .withWatermark("event_time", ON_TIME_LIMIT)
+        .withWatermark("event_time", ON_TIME_WATERMARK)
         .dropDuplicatesWithinWatermark(["order_item_id"])
         .groupBy(day_of("order_date").alias("order_day"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("items"), F.sum("quantity").cast("bigint").alias("units_sold"))
@@ -223,7 +230,11 @@ def run_item_ingest(spark: SparkSession, source_dir: str, target: str, checkpoin
 
 # Seller hourly revenue ------------------------------------------------------------------
 
-LATENESS_LIMIT = "6 hours"
+LATENESS_LIMIT = 6
+# A counted item of window W is recorded by W.end + 6 h, when the newest order
+# time seen is at most that; a watermark 6 h + the window + an hour of margin
+# behind the newest order time therefore never passes an item still counted.
+HOURLY_WATERMARK = "8 hours"
 
 
 def seller_hourly_revenue_stream(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -231,11 +242,11 @@ def seller_hourly_revenue_stream(items: DataFrame, products: DataFrame) -> DataF
     at most 6 hours after their window ends; each window is emitted once, when final."""
     windowed = (
         items.withColumn("event_time", wall_clock_instant("order_date"))
-        .withWatermark("event_time", LATENESS_LIMIT)
+        .withWatermark("event_time", HOURLY_WATERMARK)
         .dropDuplicatesWithinWatermark(["order_item_id"])
         .withColumn("w", F.window("event_time", "1 hour"))
         .filter(F.col("created_at").isNotNull()
-                & (F.col("created_at") <= F.timestamp_add("HOUR", F.lit(6), instant_wall_clock("w.end"))))
+                & (F.col("created_at") <= F.timestamp_add("HOUR", F.lit(LATENESS_LIMIT), instant_wall_clock("w.end"))))
         .join(products.select("product_id", "seller_id"), "product_id")
     )
     return (
