@@ -141,30 +141,38 @@ ON_TIME_LIMIT = "24 hours"
 ON_TIME_WATERMARK = "25 hours"
 
 
-def daily_units_on_time_stream(items: DataFrame) -> DataFrame:
+def daily_units_on_time_stream(items: DataFrame, any_arrival_order: bool = False) -> DataFrame:
     """Daily items and units counting only items recorded within a day of their order time.
 
     De-duplication state is bounded by the lateness limit: a copy arriving
     after the watermark has passed its order time is dropped as late, which
-    is also where its original was already counted.
+    is also where its original was already counted. With
+    ``any_arrival_order`` the state is kept for every item instead, so the
+    answer does not depend on the order in which items arrive.
     """
     on_time = (
         items.filter(F.col("created_at").isNotNull() & F.col("order_date").isNotNull())
         .filter((F.col("created_at") >= F.col("order_date"))
                 & (F.col("created_at") <= F.timestamp_add("HOUR", F.lit(24), F.col("order_date"))))
     )
-    return (
-        on_time.withColumn("event_time", wall_clock_instant("order_date"))
-        .withWatermark("event_time", ON_TIME_WATERMARK)
-        .dropDuplicatesWithinWatermark(["order_item_id"])
-        .groupBy(day_of("order_date").alias("order_day"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("items"), F.sum("quantity").cast("bigint").alias("units_sold"))
+    if any_arrival_order:
+        unique = on_time.dropDuplicates(["order_item_id"])
+    else:
+        unique = (
+            on_time.withColumn("event_time", wall_clock_instant("order_date"))
+            .withWatermark("event_time", ON_TIME_WATERMARK)
+            .dropDuplicatesWithinWatermark(["order_item_id"])
+        )
+    return unique.groupBy(day_of("order_date").alias("order_day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("items"), F.sum("quantity").cast("bigint").alias("units_sold")
     )
 
 
 def run_daily_units_on_time(spark: SparkSession, source_dir: str, result_path: str, checkpoint: str,
-                            files_per_batch: int | None = None, stop_after_batches: int | None = None) -> StreamingQuery:
-    stream = daily_units_on_time_stream(read_stream(spark, source_dir, ORDER_ITEMS.schema, files_per_batch))
+                            files_per_batch: int | None = None, stop_after_batches: int | None = None,
+                            any_arrival_order: bool = False) -> StreamingQuery:
+    stream = daily_units_on_time_stream(read_stream(spark, source_dir, ORDER_ITEMS.schema, files_per_batch),
+                                        any_arrival_order)
     writer = (stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish_complete(result_path)))
     return run_to_end(writer, stop_after_batches)
@@ -237,14 +245,20 @@ LATENESS_LIMIT = 6
 HOURLY_WATERMARK = "8 hours"
 
 
-def seller_hourly_revenue_stream(items: DataFrame, products: DataFrame) -> DataFrame:
+def seller_hourly_revenue_stream(items: DataFrame, products: DataFrame, any_arrival_order: bool = False) -> DataFrame:
     """Hourly tumbling-window units and item revenue per seller, counting items recorded
-    at most 6 hours after their window ends; each window is emitted once, when final."""
+    at most 6 hours after their window ends; each window is emitted once, when final.
+
+    With ``any_arrival_order`` no watermark is kept: windows stay open and the
+    result is republished after every batch, exact in any arrival order.
+    """
+    timed = items.withColumn("event_time", wall_clock_instant("order_date"))
+    if any_arrival_order:
+        unique = timed.dropDuplicates(["order_item_id"])
+    else:
+        unique = timed.withWatermark("event_time", HOURLY_WATERMARK).dropDuplicatesWithinWatermark(["order_item_id"])
     windowed = (
-        items.withColumn("event_time", wall_clock_instant("order_date"))
-        .withWatermark("event_time", HOURLY_WATERMARK)
-        .dropDuplicatesWithinWatermark(["order_item_id"])
-        .withColumn("w", F.window("event_time", "1 hour"))
+        unique.withColumn("w", F.window("event_time", "1 hour"))
         .filter(F.col("created_at").isNotNull()
                 & (F.col("created_at") <= F.timestamp_add("HOUR", F.lit(LATENESS_LIMIT), instant_wall_clock("w.end"))))
         .join(products.select("product_id", "seller_id"), "product_id")
@@ -258,8 +272,13 @@ def seller_hourly_revenue_stream(items: DataFrame, products: DataFrame) -> DataF
 
 def run_seller_hourly_revenue(spark: SparkSession, source_dir: str, products: DataFrame, result_path: str,
                               checkpoint: str, files_per_batch: int | None = None,
-                              stop_after_batches: int | None = None) -> StreamingQuery:
-    stream = seller_hourly_revenue_stream(read_stream(spark, source_dir, ORDER_ITEMS.schema, files_per_batch), products)
-    writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .format("parquet").option("path", result_path))
+                              stop_after_batches: int | None = None, any_arrival_order: bool = False) -> StreamingQuery:
+    stream = seller_hourly_revenue_stream(read_stream(spark, source_dir, ORDER_ITEMS.schema, files_per_batch), products,
+                                          any_arrival_order)
+    if any_arrival_order:
+        writer = (stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+                  .foreachBatch(publish_complete(result_path)))
+    else:
+        writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+                  .format("parquet").option("path", result_path))
     return run_to_end(writer, stop_after_batches)

@@ -213,3 +213,17 @@ def test_highest_value_order_with_a_hot_group_of_copies(spark):
     assert got == [(5000, D(5000)), (4999, D(4999)), (4998, D(4998))]
     everything = queries.highest_value_order(t.order_headers, 6000).collect()
     assert len(everything) == 5001 and everything[-1].order_id == 5001
+
+
+def test_audits_return_offending_rows_on_request(spark):
+    from cartwheel.schema import ORDER_HEADERS, ORDER_ITEMS
+    headers = [h if h[0] != 5 else (*h[:3], "UNKNOWN", *h[4:]) for h in header_rows()] + header_rows()[:1]
+    t = shop(spark, headers=headers, items=item_rows() + [(999, 42, 1, dt.datetime(2025, 3, 3), 1, D("10.00"),
+                                                            D("10.00"), dt.datetime(2025, 3, 3))])
+    broken = audits.row_rule_violations(t.order_headers, ORDER_HEADERS).collect()
+    assert [(r.order_id, r.broken_rules) for r in broken] == [(5, ["status_domain"])]
+    repeated = audits.repeated_keys(t.order_headers, ("order_id", "order_date")).collect()
+    assert [(r.order_id, r.occurrences) for r in repeated] == [(1, 2)]
+    fk = ORDER_ITEMS.references[0]
+    orphans = audits.orphan_rows(t.order_items, t.order_headers, ORDER_ITEMS, fk).collect()
+    assert [r.order_item_id for r in orphans] == [999]

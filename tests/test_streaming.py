@@ -91,3 +91,20 @@ def test_hourly_windows_close_once_the_watermark_passes(spark, tmp_path):
     streams.run_seller_hourly_revenue(spark, source, t.products, result, ckpt, 1)
     got = sorted(tuple(r) for r in spark.read.parquet(result).collect())
     assert got == [(dt.datetime(2025, 3, 1, 10, 0), 1, 2, D("20.00")), (dt.datetime(2025, 3, 1, 10, 0), 2, 1, D("7.25"))]
+
+
+def test_any_arrival_order_streams_match_batch_on_shuffled_input(spark, tmp_path):
+    t = shop(spark)
+    items = list(reversed(item_rows()))
+    late = [(77, 3, 1, dt.datetime(2025, 3, 31, 23, 59, 59), 1, D("10.00"), D("10.00"),
+             dt.datetime(2025, 4, 1, 0, 30, 0))]
+    source = str(tmp_path / "items")
+    _arrivals(spark, items[:8] + late + items[8:], ORDER_ITEMS.schema, source, 5)
+    daily, hourly = str(tmp_path / "daily"), str(tmp_path / "hourly")
+    streams.run_daily_units_on_time(spark, source, daily, str(tmp_path / "c1"), 1, any_arrival_order=True)
+    streams.run_seller_hourly_revenue(spark, source, t.products, hourly, str(tmp_path / "c2"), 1,
+                                      any_arrival_order=True)
+    days = {r.order_day: (r.items, r.units_sold) for r in spark.read.parquet(daily).collect()}
+    assert days[dt.date(2025, 3, 31)] == (3, 3) and sum(v[0] for v in days.values()) == len(items) + 1
+    hours = {(r.window_start, r.seller_id): r.units_sold for r in spark.read.parquet(hourly).collect()}
+    assert hours[(dt.datetime(2025, 3, 31, 23, 0), 1)] == 1 and hours[(dt.datetime(2025, 3, 31, 23, 0), 2)] == 2
