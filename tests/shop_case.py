@@ -1,5 +1,7 @@
 """A small hand-computed shop: six orders around the March 2025 boundaries.
 
+Every row here is made up for the tests.
+
 Products are (product_id, seller_id, brand_id, category_id, price); orders carry
 their items as (product_id, quantity). The expected figures in the tests were
 worked out by hand from these rows.
