@@ -15,7 +15,7 @@ from cartwheel.functions.money import exact_ratio
 from cartwheel.operators import hierarchy, numbering
 from cartwheel.sources.tables import ShopTables
 
-from conftest import duck, scale_dir
+from support import duck, scale_dir
 
 
 def test_exact_ratio_rounds_once_half_away_from_zero(spark):

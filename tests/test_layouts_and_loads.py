@@ -14,7 +14,7 @@ from cartwheel.plans import layout, loading, refresh
 from cartwheel.sources import storage
 from cartwheel.sources.tables import ShopTables, table_path
 
-from conftest import duck, scale_dir
+from support import duck, scale_dir
 
 
 def plan_text(df) -> str:

@@ -7,7 +7,7 @@ import pytest
 from cartwheel import jobs
 from cartwheel.operators import reference_sql, reference_sql_names
 
-from conftest import duck, duck_rows, scale_dir, spark_rows
+from support import duck, duck_rows, scale_dir, spark_rows
 
 NAMES = reference_sql_names()
 
