@@ -101,3 +101,13 @@ def test_errors_on_missing_inputs(spark):
     level1, level2 = gen.category_levels(spark, [("Toys", "Puzzles")])
     with pytest.raises(gen.GenerationError):
         gen.resolve_parents(level2, level1.filter("category_name = 'nothing'"))
+
+
+def test_header_and_item_revenue_agree_after_backfill(spark, generated):
+    from cartwheel.operators import queries, reports
+    folder, _, _ = generated
+    t = ShopTables(spark, folder)
+    by_header = {r.month: r.total_revenue for r in queries.revenue_per_month(t.order_headers).collect()}
+    by_items = {r.month_start: r.revenue
+                for r in reports.monthly_revenue_report(t.order_headers, t.order_items, t.products).collect()}
+    assert by_items and by_header == by_items

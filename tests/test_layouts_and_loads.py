@@ -159,3 +159,12 @@ def test_refresh_stops_at_a_failed_step(spark, tmp_path):
         t.table(name).write.parquet(table_path(source, name))
     statuses = [r.status for r in refresh.end_to_end_refresh(spark, source, str(tmp_path / "run")).collect()]
     assert statuses == ["failed"] + ["skipped"] * 5
+
+
+def test_item_copies_prune_like_headers(spark, partitioned):
+    t, folder = partitioned
+    window = ("2025-04-01", "2025-04-30")
+    copy = storage.read_month_window(spark, table_path(folder, "order_items"), *window)
+    assert {r[0] for r in copy.select("order_month").distinct().collect()} == {"2025-04"}
+    from cartwheel.functions.dates import in_window
+    assert copy.count() == t.order_items.filter(in_window("order_date", *window)).count()
