@@ -30,37 +30,45 @@ def _t(spark: SparkSession, data_dir: str) -> ShopTables:
 
 
 def revenue_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of stored order totals per month over revenue-status orders, all time."""
     return queries.revenue_per_month(_t(spark, data_dir).order_headers)
 
 
 def orders_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders in the window with at least one item of the seller's products, any status."""
     t = _t(spark, data_dir)
     return queries.orders_by_seller(t.order_headers, t.order_items, t.products, t.sellers)
 
 
 def items_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct item of one product (default: the lowest product id), any status or date."""
     t = _t(spark, data_dir)
     return queries.items_by_product(t.order_items, t.products)
 
 
 def highest_value_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The n orders with the largest stored total, ties by lower order id, null totals last."""
     return queries.highest_value_order(_t(spark, data_dir).order_headers)
 
 
 def top_products_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The n products with the most units over all distinct items, ties by lower product id."""
     return queries.top_products_by_quantity(_t(spark, data_dir).order_items)
 
 
 def seller_sales_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders, units and item revenue per seller in the window, any status."""
     t = _t(spark, data_dir)
     return queries.seller_sales_in_period(t.order_headers, t.order_items, t.products)
 
 
 def product_revenue_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item revenue per month and product on the item's own order_date, any status."""
     return queries.product_revenue_per_month(_t(spark, data_dir).order_items)
 
 
 def products_sold_per_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time distinct products, units and item revenue per seller, any status."""
     t = _t(spark, data_dir)
     return queries.products_sold_per_seller(t.order_items, t.products)
 
@@ -69,35 +77,42 @@ def products_sold_per_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders, units and item revenue per month; months without sales are absent."""
     t = _t(spark, data_dir)
     return reports.monthly_revenue_report(t.order_headers, t.order_items, t.products)
 
 
 def daily_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As the monthly report, per calendar day; both dates are required."""
     t = _t(spark, data_dir)
     return reports.daily_revenue_report(t.order_headers, t.order_items, t.products, "2025-01-01", "2025-05-31")
 
 
 def seller_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: revenue-status orders, shoppers, products sold, units, revenue, revenue per order."""
     t = _t(spark, data_dir)
     return reports.seller_performance_report(t.order_headers, t.order_items, t.products)
 
 
 def top_products_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best sellers within each brand by units then revenue, ties kept, ranks up to max(top_n, 1)."""
     t = _t(spark, data_dir)
     return reports.top_products_per_brand(t.order_headers, t.order_items, t.products)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best sellers within each product's own category (no roll-up), ties kept."""
     t = _t(spark, data_dir)
     return reports.top_products_per_category(t.order_headers, t.order_items, t.products)
 
 
 def orders_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count, amount and share of the count per stored status (untrimmed, case-sensitive)."""
     return reports.orders_status_summary(_t(spark, data_dir).order_headers)
 
 
 def brand_category_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue by month, brand and category with brand, month and overall subtotals."""
     t = _t(spark, data_dir)
     return reports.brand_category_month_revenue(t.order_headers, t.order_items, t.products)
 
@@ -106,19 +121,23 @@ def brand_category_month_revenue(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def precheck_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four staged checks: tables readable, columns present, a shopper exists, five priced products."""
     return profiles.precheck_inputs(spark, data_dir)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows per table, repeats included."""
     return profiles.table_row_counts(_t(spark, data_dir))
 
 
 def avg_items_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All distinct items over all distinct orders, rounded once to two places; null with no orders."""
     t = _t(spark, data_dir)
     return profiles.avg_items_per_order(t.order_headers, t.order_items)
 
 
 def items_per_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest, largest and mean item count over (order_id, order_date) groups of distinct items."""
     return profiles.items_per_order_stats(_t(spark, data_dir).order_items)
 
 
@@ -133,10 +152,12 @@ def mismatched_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_order_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders and gross stored value per month, any status."""
     return profiles.monthly_order_distribution(_t(spark, data_dir).order_headers)
 
 
 def order_range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extremes of order date and stored total; copies cannot change an extreme."""
     return profiles.order_range_profile(_t(spark, data_dir).order_headers)
 
 
@@ -181,14 +202,17 @@ def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_row_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking each NOT NULL, length and CHECK rule, counting identical repeated rows once."""
     return audits.check_row_constraints(_t(spark, data_dir))
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values held by more than one stored row, per primary or unique key; null parts are ignored."""
     return audits.check_unique_keys(_t(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct child rows with no parent, per reference; a reference with a null part passes."""
     return audits.check_foreign_keys(_t(spark, data_dir))
 
 
@@ -196,57 +220,69 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, revenue from stored totals against revenue from item subtotals for revenue-status orders."""
     t = _t(spark, data_dir)
     return insights.revenue_reconciliation_by_month(t.order_headers, t.order_items)
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per seller: products listed and sold, units, revenue, and cancelled or returned units."""
     t = _t(spark, data_dir)
     return insights.seller_scorecard(t.sellers, t.products, t.order_items, t.order_headers)
 
 
 def shopper_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shopper who ordered: orders, revenue-status orders, amount spent on them, first and last order."""
     t = _t(spark, data_dir)
     return insights.shopper_order_summary(t.order_headers, t.shoppers)
 
 
 def promotion_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue-status sales of each promoted product within its promotion's dates, inclusive."""
     t = _t(spark, data_dir)
     return insights.promotion_window_sales(t.promotions, t.promotion_products, t.order_headers, t.order_items)
 
 
 def status_mix_by_seller_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units and item revenue per seller, month and stored status (null its own group)."""
     t = _t(spark, data_dir)
     return insights.status_mix_by_seller_month(t.order_headers, t.order_items, t.products)
 
 
 def shopper_monthly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shoppers by month of first paid order, and how many order again in each later month."""
     return insights.shopper_monthly_cohorts(_t(spark, data_dir).order_headers)
 
 
 def hourly_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue-status orders by ISO weekday (1 = Monday) and hour of the stored order time."""
     return insights.hourly_order_profile(_t(spark, data_dir).order_headers)
 
 
 def duplicate_email_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses shared by two or more shoppers once surrounding spaces and case are ignored."""
     return insights.duplicate_email_report(_t(spark, data_dir).shoppers)
 
 
 def late_item_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: items, items recorded over a day late, items recorded before their order, longest delay."""
     return insights.late_item_report(_t(spark, data_dir).order_items)
 
 
 def price_drift_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, distinct items sold at a unit price other than the list price."""
     t = _t(spark, data_dir)
     return insights.price_drift_items(t.order_items, t.products)
 
 
 def orders_without_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, distinct orders with no item on (order_id, order_date), and the totals they carry."""
     t = _t(spark, data_dir)
     return insights.orders_without_items(t.order_headers, t.order_items)
 
 
 def status_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored statuses outside the declared six, with the declared value each matches once trimmed and upper-cased."""
     return insights.status_spelling_report(_t(spark, data_dir).order_headers)
 
 
@@ -254,10 +290,12 @@ def status_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_ancestor_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root, depth, readable path from the root down, and whether the chain was broken."""
     return hierarchy.category_ancestor_paths(_t(spark, data_dir).categories)
 
 
 def category_rollup_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue-status units and revenue per category, own and including all descendants."""
     t = _t(spark, data_dir)
     return hierarchy.category_rollup_revenue(t.categories, t.products, t.order_items, t.order_headers)
 
@@ -266,18 +304,22 @@ def category_rollup_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_shoppers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct shoppers with a revenue-status order per month; copies cannot change it."""
     return approx.approx_distinct_shoppers_per_month(_t(spark, data_dir).order_headers)
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products carrying at least ``share`` of all units, every stored row counted."""
     return approx.approx_top_products(_t(spark, data_dir).order_items)
 
 
 def approx_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of stored order totals per month, every stored row counted."""
     return approx.approx_order_amount_quantiles(_t(spark, data_dir).order_headers)
 
 
 def approx_seller_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller in the window: estimated distinct orders, exact units and item revenue, any status."""
     t = _t(spark, data_dir)
     return approx.approx_seller_distinct_orders(t.order_headers, t.order_items, t.products)
 
@@ -286,6 +328,7 @@ def approx_seller_distinct_orders(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def dense_key_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shopper and priced-product key maps: distinct keys numbered 1..N in id order."""
     t = _t(spark, data_dir)
     return numbering.dense_key_map(t.shoppers, t.products)
 
@@ -352,10 +395,12 @@ def snapshot_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two snapshots (2025-06-01 over Jan-May, 2025-06-02 over Feb-May), then every stored row, newest first."""
     return storage.snapshot_history(spark, _two_snapshots(spark, data_dir))
 
 
 def snapshot_revenue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's revenue and order count moved between two stored snapshots."""
     return storage.snapshot_changes(spark, _two_snapshots(spark, data_dir), FIRST_SNAPSHOT, SECOND_SNAPSHOT)
 
 
@@ -378,23 +423,27 @@ def _distinct_count(df: DataFrame, key: str) -> int:
 
 
 def generate_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """n brands with ids 1..n: company name, country, created between 2020-01-01 and as_of."""
     given = _t(spark, data_dir).brands
     df = gen.generate_brands(spark, _distinct_count(given, "brand_id"), gen.DEFAULT_SEED, _as_of(given, "created_at"))
     return generation.write_and_read(spark, df, fresh_dir(spark, "gen-brands"), "brands")
 
 
 def generate_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level-1 rows are written first; level-2 parents resolve against them as stored."""
     as_of = _as_of(_t(spark, data_dir).categories, "created_at")
     return generation.write_categories(spark, fresh_dir(spark, "gen-categories"), as_of)
 
 
 def generate_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """n sellers: company name, joined in the 5 years before as_of, type, rating 3.0-5.0, in Vietnam."""
     given = _t(spark, data_dir).sellers
     df = gen.generate_sellers(spark, _distinct_count(given, "seller_id"), gen.DEFAULT_SEED, _as_of(given, "join_date"))
     return generation.write_and_read(spark, df, fresh_dir(spark, "gen-sellers"), "sellers")
 
 
 def generate_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """n shoppers with unique addresses 'customer_<id, 7+ digits>@example.com'; about 95% active."""
     given = _t(spark, data_dir).shoppers
     df = gen.generate_shoppers(spark, _distinct_count(given, "shopper_id"), gen.DEFAULT_SEED,
                                _as_of(given, "created_at"))
@@ -402,6 +451,7 @@ def generate_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """n products, each with one existing category (either level), brand and seller drawn uniformly."""
     t = _t(spark, data_dir)
     df = gen.generate_products(spark, t.categories, t.brands, t.sellers, _distinct_count(t.products, "product_id"),
                                gen.DEFAULT_SEED, _as_of(t.products, "created_at"))
@@ -409,6 +459,7 @@ def generate_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """n promotions cycling through ten campaign names, lasting 30 to 50 days, started in the last 2 years."""
     given = _t(spark, data_dir).promotions
     df = gen.generate_promotions(spark, _distinct_count(given, "promotion_id"), gen.DEFAULT_SEED,
                                  _as_of(given, "start_date"))
@@ -416,6 +467,7 @@ def generate_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_promotion_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly n distinct (promotion, product) pairs."""
     t = _t(spark, data_dir)
     n = t.promotion_products.select("promotion_id", "product_id").distinct().count()
     df = gen.generate_promotion_products(spark, t.promotions, t.products, n, gen.DEFAULT_SEED,
@@ -424,12 +476,14 @@ def generate_promotion_products(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders g = 1..n spread evenly over ``days`` days from ``start``, each for an existing shopper."""
     t = _t(spark, data_dir)
     df = gen.generate_orders(spark, t.shoppers, _distinct_count(t.order_headers, "order_id"))
     return generation.write_and_read(spark, df, fresh_dir(spark, "gen-orders"), "order_headers")
 
 
 def generate_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two to five distinct priced products per order at list price, with the order's date copied."""
     t = _t(spark, data_dir)
     folder = fresh_dir(spark, "gen-items")
     orders = generation.write_and_read(
@@ -440,6 +494,7 @@ def generate_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_synthetic_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate every table into ``folder``; returns the stored row count of each table."""
     t = _t(spark, data_dir)
     size = generation.DatasetSize(
         brands=_distinct_count(t.brands, "brand_id"),
@@ -458,6 +513,7 @@ def generate_synthetic_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the catalogue and shopper tables in parent-first order; one count row per table."""
     run = fresh_dir(spark, "load-catalog")
     return loading.load_catalog_tables(spark, data_dir, os.path.join(run, "tables"), os.path.join(run, "quarantine"),
                                        os.path.join(run, "staging"))
@@ -471,14 +527,17 @@ def load_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precheck, load, back-fill, partition and snapshot in order, resumable; one status row per step."""
     return refresh.end_to_end_refresh(spark, data_dir, fresh_dir(spark, "refresh"), FIRST_SNAPSHOT)
 
 
 def seller_reversal_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller and month: units sold in any status, units in cancelled or returned orders, and their share."""
     t = _t(spark, data_dir)
     return insights.seller_reversal_rate(t.order_headers, t.order_items, t.products)
 
 
 def late_items_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller and ISO week (Monday) of the order: distinct items, items recorded over a day late, longest delay."""
     t = _t(spark, data_dir)
     return insights.late_items_by_seller(t.order_items, t.products)
