@@ -81,7 +81,28 @@ def in_window(ts: Column | str, from_date: DateLike, to_date: DateLike) -> Colum
     return (col >= ntz_literal(lo)) & (col < ntz_literal(hi))
 
 
-_EPOCH = "1970-01-01 00:00:00"
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, by its calendar fields.
+
+    Built from the date and the time-of-day fields, which read the stored
+    wall clock as is; Spark's ``timestamp_diff`` on ``timestamp_ntz`` instead
+    passes through the session zone and shifts times inside a daylight-saving
+    gap.
+    """
+    col = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("long")
+    clock = (F.hour(col) * 3600 + F.minute(col) * 60).cast("long") * 1_000_000
+    seconds = (F.date_part(F.lit("SECOND"), col) * 1_000_000).cast("long")
+    return days * _MICROS_PER_DAY + clock + seconds
+
+
+def seconds_between(later: Column | str, earlier: Column | str) -> Column:
+    """Whole seconds from ``earlier`` to ``later`` (zone-less), truncated toward zero."""
+    diff = epoch_micros(later) - epoch_micros(earlier)
+    return (diff.cast("decimal(20,0)") / 1_000_000).cast("long")
 
 
 def wall_clock_instant(ts: Column | str) -> Column:
@@ -91,12 +112,17 @@ def wall_clock_instant(ts: Column | str) -> Column:
     wall clock as UTC keeps hour and day windows on wall-clock boundaries in
     any session time zone.
     """
-    col = F.col(ts) if isinstance(ts, str) else ts
-    micros = F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH), col)
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(epoch_micros(ts))
 
 
 def instant_wall_clock(ts: Column | str) -> Column:
-    """The inverse of :func:`wall_clock_instant`."""
+    """The inverse of :func:`wall_clock_instant`, built from calendar fields."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col), ntz_literal(_EPOCH))
+    micros = F.unix_micros(col)
+    days = F.floor(micros / _MICROS_PER_DAY).cast("long")
+    rest = micros - days * _MICROS_PER_DAY
+    day = F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+    hour = F.floor(rest / 3_600_000_000).cast("int")
+    minute = F.floor((rest % 3_600_000_000) / 60_000_000).cast("int")
+    second = ((rest % 60_000_000).cast("decimal(20,0)") / 1_000_000).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, minute, second)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.dates import month_start
+from cartwheel.functions.dates import month_start, seconds_between
 from cartwheel.functions.money import exact_ratio, money
 from cartwheel.functions.status import DECLARED_STATUSES, REVERSED_STATUSES, is_revenue_status
 from cartwheel.operators.profiles import orders_with_item_totals
@@ -220,7 +220,7 @@ def duplicate_email_report(shoppers: DataFrame) -> DataFrame:
 
 def delay_seconds(later: str, earlier: str) -> Column:
     """Whole seconds from ``earlier`` to ``later`` (zone-less), truncated toward zero."""
-    return F.timestamp_diff("SECOND", F.col(earlier), F.col(later))
+    return seconds_between(later, earlier)
 
 
 def late_item_report(items: DataFrame, late_after_seconds: int = 86_400) -> DataFrame:

@@ -168,3 +168,19 @@ def test_item_copies_prune_like_headers(spark, partitioned):
     assert {r[0] for r in copy.select("order_month").distinct().collect()} == {"2025-04"}
     from cartwheel.functions.dates import in_window
     assert copy.count() == t.order_items.filter(in_window("order_date", *window)).count()
+
+
+def test_delays_ignore_daylight_saving_in_the_session_zone(spark):
+    from decimal import Decimal as Dec
+    from cartwheel.operators import insights
+    from cartwheel.schema import ORDER_ITEMS
+    gap = dt.datetime(2025, 3, 9, 2, 30)  # inside the spring-forward gap of America/Los_Angeles
+    rows = [(1, 1, 1, gap, 1, Dec("1.00"), Dec("1.00"), gap + dt.timedelta(days=1, seconds=1)),
+            (2, 2, 1, gap - dt.timedelta(hours=1), 1, Dec("1.00"), Dec("1.00"), gap + dt.timedelta(hours=23))]
+    items = spark.createDataFrame(rows, ORDER_ITEMS.schema)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = insights.late_item_report(items).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [(r.items, r.late_items, r.max_delay_seconds) for r in got] == [(2, 1, 86_401)]
