@@ -135,13 +135,6 @@ def orphan_order_items(headers: DataFrame, items: DataFrame) -> DataFrame:
     return orphan_items(headers, items).agg(F.count(F.lit(1)).cast("bigint").alias("orphan_order_items"))
 
 
-def item_totals(items: DataFrame) -> DataFrame:
-    """Exact subtotal sum per (order_id, order_date) over distinct items."""
-    return items_view(items, columns=[*ORDER_KEYS, "subtotal"]).groupBy(*ORDER_KEYS).agg(
-        F.sum("subtotal").alias("item_total")
-    )
-
-
 def orders_with_item_totals(orders: DataFrame, items: DataFrame, how: str = "left") -> DataFrame:
     """Each (distinct) order with the exact subtotal sum of its distinct items.
 

@@ -90,10 +90,6 @@ def _month_label(index: int) -> str:
     return f"{index // 12:04d}-{index % 12 + 1:02d}"
 
 
-def declared_months(first_month: str = DEFAULT_FIRST_MONTH, last_month: str = DEFAULT_LAST_MONTH) -> list[str]:
-    return [_month_label(i) for i in range(_month_index(first_month), _month_index(last_month) + 1)]
-
-
 def order_month(ts: Column | str = "order_date", first_month: str = DEFAULT_FIRST_MONTH,
                 last_month: str = DEFAULT_LAST_MONTH) -> Column:
     """'YYYY-MM' of the timestamp inside the declared months (half-open bounds), else null."""

@@ -13,7 +13,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartwheel.schema import SPECS, TableSpec
 
@@ -120,7 +119,3 @@ def distinct_rows(df: DataFrame, spec: TableSpec | None = None, key: Iterable[st
     if cols:
         return df.dropDuplicates(cols)
     return df.distinct()
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
