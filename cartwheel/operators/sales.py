@@ -45,10 +45,10 @@ def orders_view(
         df = df.filter(F.col("shopper_id") == F.lit(shopper_id))
     if columns is not None:
         df = df.select(*dict.fromkeys(["order_id", *columns]))
-    # Copies share order_id and order_date; keying on both leaves the result
-    # hash-partitioned the way the item join needs it.
-    key = ORDER_KEYS if "order_date" in df.columns else list(ORDER_HEADERS.row_key)
-    return distinct_rows(df, key=key)
+    # Copies are removed on order_id alone. The item join then shuffles the
+    # distinct headers on (order_id, order_date) itself, so both join inputs are
+    # plain shuffles, which is what lets adaptive execution split a hot order.
+    return distinct_rows(df, ORDER_HEADERS)
 
 
 def items_view(

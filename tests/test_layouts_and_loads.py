@@ -184,3 +184,37 @@ def test_delays_ignore_daylight_saving_in_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [(r.items, r.late_items, r.max_delay_seconds) for r in got] == [(2, 1, 86_401)]
+
+
+def test_a_hot_order_is_split_and_counted_right(spark):
+    from cartwheel.functions.dates import ntz_literal
+    t = ShopTables(spark, scale_dir("sf0.1"))
+    hot = t.order_headers.filter("status = 'PAID'").orderBy("order_id").first()
+    third = F.pmod(F.xxhash64("order_item_id"), F.lit(3)) == 0  # a third of all items moved onto one order
+    skewed = t.order_items.select(
+        "order_item_id", F.when(third, F.lit(hot.order_id)).otherwise(F.col("order_id")).alias("order_id"),
+        "product_id", F.when(third, ntz_literal(hot.order_date)).otherwise(F.col("order_date")).alias("order_date"),
+        "quantity", "unit_price", "subtotal", "created_at")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = reports.monthly_revenue_report(t.order_headers, skewed, t.products, "2024-01-01", "2026-12-31")
+        split = sorted(tuple(r) for r in df.collect())
+        assert "skew=true" in plan_text(df)
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+        whole = sorted(tuple(r) for r in
+                       reports.monthly_revenue_report(t.order_headers, skewed, t.products, "2024-01-01", "2026-12-31")
+                       .collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert split == whole
