@@ -541,3 +541,8 @@ def late_items_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller and ISO week (Monday) of the order: distinct items, items recorded over a day late, longest delay."""
     t = _t(spark, data_dir)
     return insights.late_items_by_seller(t.order_items, t.products)
+
+
+def shopper_repeat_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shopper with two or more paid orders: paid orders, gaps between consecutive ones, approximate median gap."""
+    return insights.shopper_repeat_interval(_t(spark, data_dir).order_headers)

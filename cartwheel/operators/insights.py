@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import month_start, seconds_between
 from cartwheel.functions.money import exact_ratio, money
 from cartwheel.functions.status import DECLARED_STATUSES, REVERSED_STATUSES, is_revenue_status
+from cartwheel.operators.numbering import number_rows
 from cartwheel.operators.profiles import orders_with_item_totals
 from cartwheel.operators.sales import ORDER_KEYS, items_view, orders_view, sales_lines
 from cartwheel.schema import SHOPPERS
@@ -350,3 +351,36 @@ def late_items_by_seller(items: DataFrame, products: DataFrame, late_after_secon
         )
         .orderBy("seller_id", "week_start")
     )
+
+
+def shopper_repeat_interval(headers: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per shopper with two or more paid orders: paid orders, gaps between consecutive ones, approximate median gap.
+
+    Paid orders are numbered 1..N globally in (shopper, order time, order id)
+    order with the range-bucketed numbering, so a shopper's consecutive
+    orders carry consecutive numbers; joining each order to number + 1 finds
+    its successor without a per-shopper window (one shopper with a third of
+    all orders stays spread over many tasks). The median uses mergeable
+    quantile summaries, never one shopper's gaps in one buffer.
+    """
+    paid = orders_view(headers, revenue_only=True, columns=["shopper_id", "order_date"]).filter(
+        F.col("shopper_id").isNotNull()
+    )
+    numbered = number_rows(paid, ["shopper_id", "order_date", "order_id"], "rn")
+    nxt = numbered.select(F.col("rn").alias("prev_rn"), F.col("shopper_id").alias("next_shopper"),
+                          F.col("order_date").alias("next_date"))
+    gaps = (
+        numbered.withColumn("prev_rn", F.col("rn") + 1)
+        .join(nxt, "prev_rn")
+        .filter(F.col("shopper_id") == F.col("next_shopper"))
+        .select("shopper_id", (seconds_between("next_date", "order_date") / 86_400.0).alias("gap_days"))
+    )
+    per_shopper = numbered.groupBy("shopper_id").agg(F.count(F.lit(1)).alias("paid_orders"))
+    return (
+        gaps.groupBy("shopper_id")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("repeat_gaps"),
+             F.percentile_approx("gap_days", 0.5, accuracy).alias("median_gap_days"))
+        .join(per_shopper, "shopper_id")
+        .select("shopper_id", F.col("paid_orders").cast("bigint"), "repeat_gaps", "median_gap_days")
+        .orderBy("shopper_id")
+    )

@@ -153,3 +153,26 @@ def test_heavy_products_are_all_listed(spark):
 def test_data_root_has_all_scales():
     for name in ("sf0.001", "sf0.01", "sf0.1"):
         assert os.path.isdir(scale_dir(name))
+
+
+def test_repeat_intervals_match_a_brute_force_median(spark):
+    from cartwheel.operators import insights
+    path = scale_dir("odd")
+    con = duck(path)
+    rows = con.execute(
+        "SELECT DISTINCT order_id, shopper_id, order_date FROM order_headers "
+        "WHERE status IN ('PAID','SHIPPED','DELIVERED') AND shopper_id IS NOT NULL").fetchall()
+    by_shopper = {}
+    for order_id, shopper, when in rows:
+        by_shopper.setdefault(shopper, []).append((when, order_id))
+    got = {r.shopper_id: r for r in insights.shopper_repeat_interval(ShopTables(spark, path).order_headers).collect()}
+    expected = {s for s, v in by_shopper.items() if len(v) >= 2}
+    assert set(got) == expected
+    for shopper in expected:
+        times = sorted(by_shopper[shopper])
+        gaps = sorted(int((b[0] - a[0]).total_seconds()) / 86_400.0 for a, b in zip(times, times[1:]))
+        r = got[shopper]
+        assert (r.paid_orders, r.repeat_gaps) == (len(times), len(gaps))
+        below = sum(g <= r.median_gap_days + 1e-9 for g in gaps)
+        above = sum(g >= r.median_gap_days - 1e-9 for g in gaps)
+        assert below >= len(gaps) / 2 and above >= len(gaps) / 2 - 1
