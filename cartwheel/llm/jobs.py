@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.language_crf import predict_languages, train_language_model
+from cartwheel.llm.near_duplicates import near_duplicate_groups
 from cartwheel.llm.packing import pack_documents
+from cartwheel.llm.passages import repeated_passages
 from cartwheel.llm.repetition import repetition_report
 from cartwheel.llm.token_counts import prefix_token_counts
 from cartwheel.llm.word_bpe import tokenizer_path
@@ -44,3 +46,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     model = train_language_model(docs.filter(~held_out))
     return predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, at 85% of shared 3-word shingles."""
+    return near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=3, percent=85)
+
+
+def passages_across_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paragraph that repeats in another document, and the document that keeps it."""
+    return repeated_passages(_table(spark, data_dir, "documents"))
