@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.llm.decontaminate import benchmark_matches
 from cartwheel.llm.language_crf import predict_languages, train_language_model
+from cartwheel.llm.license_scan import scan_licenses
+from cartwheel.llm.line_dedup import matching_lines
 from cartwheel.llm.near_duplicates import near_duplicate_groups
 from cartwheel.llm.packing import pack_documents
 from cartwheel.llm.passages import repeated_passages
@@ -56,3 +59,18 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_across_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paragraph that repeats in another document, and the document that keeps it."""
     return repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark question found in a document, as it is or with other values in its slots."""
+    return benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    return scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that repeats or nearly repeats an earlier one, with the line it matches."""
+    return matching_lines(_table(spark, data_dir, "documents"))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from cartwheel.llm import words
 from cartwheel.llm.components import component_ids
 from cartwheel.llm.set_links import bands_for, similar_links, star_candidates
-from cartwheel.llm.storage import saved
+from cartwheel.llm.storage import only, saved
 
 BAND_ROWS = 6
 
@@ -109,7 +109,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "items"])
 
     needed = candidates.select(F.col("id").alias("doc_id")).union(candidates.select(F.col("centre").alias("doc_id"))).distinct()
-    sets = texts.join(needed, "doc_id", "left_semi").mapInArrow(collect_sets, "id bigint, items array<bigint>")
+    sets = only(texts, needed, "doc_id").mapInArrow(collect_sets, "id bigint, items array<bigint>")
     joined = component_ids(similar_links(candidates, saved(sets, "sets"), percent))
 
     class_component = classes.join(joined, classes["first"] == joined["id"], "left").select(

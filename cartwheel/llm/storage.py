@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartwheel.session import fresh_dir
 
@@ -16,3 +17,13 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, label)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def only(rows: DataFrame, keys: DataFrame, on: str | list[str], broadcast_rows: int = 1_000_000) -> DataFrame:
+    """The rows whose ``on`` occurs in ``keys``, a table of distinct short keys.
+
+    Up to ``broadcast_rows`` counted keys are sent to the rows, so that long
+    texts stay where they are; more are joined by a shuffle.
+    """
+    keys = saved(keys, "keys")
+    return rows.join(F.broadcast(keys) if keys.count() <= broadcast_rows else keys, on, "left_semi")
