@@ -13,6 +13,7 @@ from cartwheel.llm.near_duplicates import near_duplicate_groups
 from cartwheel.llm.packing import pack_documents
 from cartwheel.llm.passages import repeated_passages
 from cartwheel.llm.repetition import repetition_report
+from cartwheel.llm.sharding import shard_documents
 from cartwheel.llm.token_counts import prefix_token_counts
 from cartwheel.llm.word_bpe import tokenizer_path
 
@@ -74,3 +75,10 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that repeats or nearly repeats an earlier one, with the line it matches."""
     return matching_lines(_table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 8 shards of equal bytes that keep equal texts together."""
+    shards = shard_documents(_table(spark, data_dir, "documents"), shards=8)
+    return shards.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
