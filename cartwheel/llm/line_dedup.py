@@ -1,92 +1,143 @@
 """Removal of lines that match an earlier line, by an exact set-similarity join.
 
-A line is its set of words, ordered from rare to common. Two lines of the
-required Jaccard similarity must share a word among the rarest few of each (the
-prefix), so only lines that do are compared. Everything runs as DataFrame
-expressions.
-
-Lines with the same words form a class, of which only the first line is
-compared. Where many classes share a rare word, each is first held against the
-earliest of them, which settles near copies of one line at once; what is left
-looks through the others in blocks and stops at its first match, so no pairs
-are listed.
+A line is its set of 5-word shingles, ordered from rare to common. Two lines of
+the required Jaccard similarity must share a shingle among the rarest few of
+each (the prefix), so only lines that do are compared.
+
+Lines with the same set form a class, of which only the first line is
+compared. Where many classes share a rare shingle, each is first held against
+the earliest of them, which settles near copies of one line at once; what is
+left looks through the others in blocks and stops at its first match, so no
+pairs are listed.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.llm import words
 from cartwheel.llm.storage import only, saved
 
-RARITY_BUCKETS = 1 << 16
+SHINGLE = 5
+RARITY_BITS = 16
 BLOCK = 200
-SPACES = r"[ \t\r\x0B\f]+"
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    lines = docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    return lines.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-
-
-def _rarity(docs: DataFrame) -> Column:
-    """A constant of RARITY_BUCKETS bytes: for each hash bucket of words, the logarithm of how often they occur.
-
-    A few words share a bucket, which can only make a rare word look more
-    common; every word keeps one place in the order.
+_MOST_LINES = (1 << 15) - 1
+
+
+def _shingles(column: pa.Array):
+    """For each block of texts: text index and number of every line with a word, then the shingles in a row with their line."""
+    data, offsets = words.text_bytes(column)
+    for i, j in words.blocks(offsets):
+        starts = offsets[i : j + 1] - offsets[i]
+        block = data[offsets[i] : offsets[j]]
+        begin, end, doc = words.spans(words.SPACE[block], starts)
+        if not len(begin):
+            continue
+        breaks = np.concatenate([[0], np.cumsum(block == 10)])
+        number = breaks[begin] - breaks[starts[doc]]
+        first = np.flatnonzero(np.append(True, (number[1:] != number[:-1]) | (doc[1:] != doc[:-1])))
+        size = np.diff(np.append(first, len(begin)))
+        h = words.span_hashes(block, begin, end)
+        line = np.repeat(np.arange(len(first)), size)
+        grams = words.ngram_hashes(h, SHINGLE)
+        whole = np.flatnonzero(line[: len(grams)] == line[SHINGLE - 1 :]) if len(grams) else np.zeros(0, np.int64)
+        short = np.flatnonzero(size < SHINGLE)  # a line of fewer words is one shingle
+        ends = np.zeros(len(short), np.uint64)
+        for k in range(SHINGLE - 1):
+            more = size[short] > k
+            ends[more] = words.mix(ends[more] * np.uint64(31) + h[first[short[more]] + k])
+        yield i + doc[first], number[first], np.concatenate([grams[whole], ends]), np.concatenate([line[whole], short])
+
+
+def _rarity(docs: DataFrame) -> np.ndarray:
+    """For each hash bucket of shingles, the logarithm of how often they occur in the whole corpus.
+
+    Shingles may share a bucket, which can only make a rare one look more
+    common; every shingle keeps one place in the order.
     """
-    words = docs.select(F.explode(F.split("text", r"[ \n\t\r\x0B\f]+")).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(RARITY_BUCKETS)).cast("int").alias("id")).count()
-    weights = bytearray(RARITY_BUCKETS)
-    for row in counts.collect():  # one small row per bucket, however large the corpus
-        weights[row["id"]] = row["count"].bit_length()
-    return F.lit(bytes(weights))
+    def count(batches):
+        total = np.zeros(1 << RARITY_BITS, np.int64)
+        for batch in batches:
+            for _, _, grams, _ in _shingles(batch.column("text")):
+                total += np.bincount((grams >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(total))
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["id", "n"])
+
+    weights = np.zeros(1 << RARITY_BITS, np.uint64)
+    for row in docs.select("text").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        weights[row["id"]] = row["n"].bit_length()  # one small row per bucket, however large the corpus
+    return weights
+
+
+def _line_sets(column: pa.Array, rarity: np.ndarray):
+    """For each run of lines: text index, line number, where its set begins, and all sets in a row, rare shingles first."""
+    for doc, number, grams, line in _shingles(column):
+        order = np.argsort(line, kind="stable")
+        grams, line = grams[order], line[order]
+        for low in range(0, len(doc), _MOST_LINES):
+            a, b = np.searchsorted(line, [low, low + _MOST_LINES])
+            g = grams[a:b]
+            # One number holds the line, the shingle's weight and its hash, so one sort orders all sets.
+            key = (line[a:b] - low).astype(np.uint64) << np.uint64(48) | rarity[(g >> np.uint64(64 - RARITY_BITS)).astype(np.int64)] << np.uint64(42)
+            key = np.unique(key | g & np.uint64((1 << 42) - 1))
+            own = (key >> np.uint64(48)).astype(np.int64)
+            count = min(_MOST_LINES, len(doc) - low)
+            yield doc[low : low + count], number[low : low + count], np.searchsorted(own, np.arange(count + 1)), (key & np.uint64((1 << 48) - 1)).astype(np.int64)
 
 
 def _similar(size_a: Column, size_b: Column, common: Column, percent: int) -> Column:
     return common * 100 >= (size_a + size_b - common) * percent
 
 
-def _word_set(line: str, rarity: Column) -> Column:
-    """Distinct words of a line as numbers whose order is from rare to common."""
-    def number(word: Column) -> Column:
-        h = F.xxhash64(word)
-        weight = F.ascii(F.substring(rarity, F.pmod(h, F.lit(RARITY_BUCKETS)).cast("int") + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(weight.cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
-
-    return F.sort_array(F.array_distinct(F.transform(F.filter(F.split(line, SPACES), lambda w: w != ""), number)))
-
-
 def matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, line_no, match_doc_id, match_line_no`` for every line that an earlier line matches.
 
     Lines are ordered by ``doc_id`` and place (from 0). Two lines match when
-    their sets of words have a Jaccard similarity of ``percent`` or more; the
-    match named is one of the earlier ones. Lines without a word match
+    their sets of 5-word shingles have a Jaccard similarity of ``percent`` or
+    more (a line of fewer words is one shingle); the match named is one of the
+    earlier ones. Lines without a word match
     nothing, nor do rows with a null ``doc_id`` or text. Of rows that repeat a
     ``doc_id``, lines at the same place count as one. Other columns are
     ignored.
     """
-    docs = docs.select("doc_id", "text")
-    rarity = _rarity(docs)
-    sets = _lines(docs).select("doc_id", "line_no", _word_set("line", rarity).alias("words")).filter(F.size("words") > 0)
-    size = F.size("words")
-    prefix = F.slice("words", 1, size - F.ceil(size * percent / 100).cast("int") + 1)
-    lines = saved(sets.select("doc_id", "line_no", F.xxhash64("words").alias("same"), prefix.alias("prefix")), "lines")
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
+    weights = docs.sparkSession.sparkContext.broadcast(_rarity(docs))
+
+    def sets(whole: bool):
+        """Lines with their class and the first part of their set, or all of it."""
+        def find(batches):
+            for batch in batches:
+                for doc, number, starts, items in _line_sets(batch.column("text"), weights.value):
+                    size = np.diff(starts)
+                    same = np.add.reduceat(words.mix(items.astype(np.uint64)), starts[:-1]).view(np.int64) ^ size
+                    taken = size if whole else size - np.ceil(size * percent / 100 - 1e-9).astype(np.int64) + 1
+                    ends = np.cumsum(taken)
+                    kept = items[np.repeat(starts[:-1] - ends + taken, taken) + np.arange(ends[-1])]
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column("doc_id").take(pa.array(doc)), pa.array(number.astype(np.int32)), pa.array(same),
+                        pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(kept))],
+                        names=["doc_id", "line_no", "same", "words"])
+        return find
+
+    schema = "doc_id bigint, line_no int, same bigint, words array<bigint>"
+    lines = saved(docs.mapInArrow(sets(whole=False), schema), "lines").withColumnRenamed("words", "prefix")
 
     place = F.struct("doc_id", "line_no")
     classes = saved(lines.groupBy("same").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")), "line-classes")
     copies = lines.join(classes.filter("copies > 1"), "same").filter(place > F.col("first")).select("doc_id", "line_no", "first")
 
-    # Rare words that more than one class has; both uses read one and the same shuffle.
+    # Rare shingles that more than one class has; both uses read one and the same shuffle.
     posted = lines.select(F.explode("prefix").alias("word"), "same").repartition("word")
     common = posted.groupBy("word").agg(F.min("same").alias("low"), F.max("same").alias("high")).filter("low < high").select("word")
     shared = saved(posted.join(common.hint("shuffle_hash"), "word", "left_semi").distinct(), "shared-words")
 
     asked = saved(classes.join(shared.select("same").distinct(), "same").select("same", "first", "first.*"), "asked-lines")
     texts = only(docs, asked.select("doc_id").distinct(), "doc_id")
-    own = _lines(texts).join(asked, ["doc_id", "line_no"]).select("same", "first", _word_set("line", rarity).alias("words"))
-    own = saved(own.filter(F.xxhash64("words") == F.col("same")).dropDuplicates(["same"]), "line-words")
+    own = texts.mapInArrow(sets(whole=True), schema).join(asked.drop("same"), ["doc_id", "line_no"])
+    own = saved(own.select("same", "first", "words").dropDuplicates(["same"]), "line-sets")
 
     members = shared.join(own.select("same", "first"), "same")
     earliest = members.groupBy("word").agg(F.min(F.struct("first", "same"))["same"].alias("before"), F.count("same").alias("size"))
