@@ -136,7 +136,8 @@ def matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     asked = saved(classes.join(shared.select("same").distinct(), "same").select("same", "first", "first.*"), "asked-lines")
     texts = only(docs, asked.select("doc_id").distinct(), "doc_id")
-    own = texts.mapInArrow(sets(whole=True), schema).join(asked.drop("same"), ["doc_id", "line_no"])
+    places = ["doc_id", "line_no"]
+    own = only(texts.mapInArrow(sets(whole=True), schema), asked.select(places).distinct(), places).join(asked.drop("same"), places)
     own = saved(own.select("same", "first", "words").dropDuplicates(["same"]), "line-sets")
 
     members = shared.join(own.select("same", "first"), "same")
