@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm.storage import saved
 
 BLOCK = 2000
+PACK = 5000
 
 
 def star_candidates(buckets: DataFrame) -> DataFrame:
@@ -40,31 +41,41 @@ def _similar(size_a, size_b, apart, percent: int):
     return 100 * (size_a + size_b - apart) >= percent * (size_a + size_b + apart)
 
 
-def _block_links(percent: int):
+def _links_in_block(ids: np.ndarray, size: np.ndarray, asking: np.ndarray, linked: np.ndarray, lists: list, percent: int) -> list[tuple]:
     """Links of the unsettled members of one block of a centre's members with the others there."""
+    group = np.where(linked, -1, ids)  # settled members already hang together
+    count = np.array([len(x) for x in lists])
+    owner = np.repeat(np.arange(len(ids)), count)
+    values, code = np.unique(np.concatenate(lists), return_inverse=True)
+    first = np.cumsum(count) - count
+    mark, found = np.zeros(len(values), bool), []
+    for a in np.flatnonzero(asking):
+        own = code[first[a] : first[a] + count[a]]
+        mark[own] = True
+        common = np.bincount(owner, mark[code], len(ids))
+        mark[own] = False
+        like = _similar(size[a], size, count[a] + count - 2 * common, percent)
+        like[a] = False
+        for other in np.unique(group[like]):
+            if other != group[a]:
+                b = np.flatnonzero(like & (group == other))[0]
+                found.append((ids[a], ids[b]))
+                group[group == other] = group[a]
+    return found
+
+
+def _pack_links(percent: int):
+    """The links of all blocks of a pack."""
 
     def find(rows: pd.DataFrame) -> pd.DataFrame:
-        asked = np.flatnonzero(rows["asking"].to_numpy())
-        ids, size = rows["id"].to_numpy(), rows["size"].to_numpy()
-        group = np.where(rows["linked"].to_numpy(), -1, ids)  # settled members already hang together
-        lists = rows["apart"].to_list()
-        count = np.array([len(x) for x in lists])
-        owner = np.repeat(np.arange(len(rows)), count)
-        values, code = np.unique(np.concatenate([*lists, np.zeros(0, np.int64)]), return_inverse=True)
-        first = np.cumsum(count) - count
-        mark, found = np.zeros(len(values), bool), []
-        for a in asked:
-            own = code[first[a] : first[a] + count[a]]
-            mark[own] = True
-            common = np.bincount(owner, mark[code], len(rows))
-            mark[own] = False
-            like = _similar(size[a], size, count[a] + count - 2 * common, percent)
-            like[a] = False
-            for other in np.unique(group[like]):
-                if other != group[a]:
-                    b = np.flatnonzero(like & (group == other))[0]
-                    found.append((ids[a], ids[b]))
-                    group[group == other] = group[a]
+        rows = rows.sort_values(["centre", "i", "j"])
+        place = rows[["centre", "i", "j"]].to_numpy()
+        edge = [0, *(np.flatnonzero((place[1:] != place[:-1]).any(axis=1)) + 1), len(rows)]
+        columns = [rows[c].to_numpy() for c in ("id", "size", "asking", "linked")]
+        lists, found = rows["apart"].to_list(), []
+        for a, b in zip(edge, edge[1:]):
+            if b - a > 1:
+                found += _links_in_block(*(c[a:b] for c in columns), lists[a:b], percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return find
@@ -95,7 +106,10 @@ def similar_links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataF
     there = rows.select(
         "centre", "id", "size", "apart", "linked", F.lit(False).alias("asking"),
         F.pmod(F.xxhash64("id"), member_blocks).alias("i"), F.explode(F.sequence(F.lit(0), open_blocks - 1)).alias("j"))
-    more = asking.union(there).groupBy("centre", "i", "j").applyInPandas(_block_links(percent), "a bigint, b bigint")
+    # Small blocks share a pack; a pack holds about PACK rows, and always whole blocks.
+    packs = max(1, stars.count() // PACK)
+    packed = asking.union(there).groupBy(F.pmod(F.xxhash64("centre", "i", "j"), F.lit(packs)).alias("pack"))
+    more = packed.applyInPandas(_pack_links(percent), "a bigint, b bigint")
     return saved(stars.filter("linked").select(F.col("centre").alias("a"), F.col("id").alias("b")).union(more), "links")
 
 
