@@ -425,7 +425,7 @@ def _distinct_count(df: DataFrame, key: str) -> int:
 def generate_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """n brands with ids 1..n: company name, country, created between 2020-01-01 and as_of."""
     given = _t(spark, data_dir).brands
-    df = gen.generate_brands(spark, _distinct_count(given, "brand_id"), gen.DEFAULT_SEED, _as_of(given, "created_at"))
+    df = gen.generate_brands(spark, as_of=_as_of(given, "created_at"))
     return generation.write_and_read(spark, df, fresh_dir(spark, "gen-brands"), "brands")
 
 
@@ -438,47 +438,42 @@ def generate_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """n sellers: company name, joined in the 5 years before as_of, type, rating 3.0-5.0, in Vietnam."""
     given = _t(spark, data_dir).sellers
-    df = gen.generate_sellers(spark, _distinct_count(given, "seller_id"), gen.DEFAULT_SEED, _as_of(given, "join_date"))
+    df = gen.generate_sellers(spark, as_of=_as_of(given, "join_date"))
     return generation.write_and_read(spark, df, fresh_dir(spark, "gen-sellers"), "sellers")
 
 
 def generate_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     """n shoppers with unique addresses 'customer_<id, 7+ digits>@example.com'; about 95% active."""
     given = _t(spark, data_dir).shoppers
-    df = gen.generate_shoppers(spark, _distinct_count(given, "shopper_id"), gen.DEFAULT_SEED,
-                               _as_of(given, "created_at"))
+    df = gen.generate_shoppers(spark, as_of=_as_of(given, "created_at"))
     return generation.write_and_read(spark, df, fresh_dir(spark, "gen-shoppers"), "shoppers")
 
 
 def generate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """n products, each with one existing category (either level), brand and seller drawn uniformly."""
     t = _t(spark, data_dir)
-    df = gen.generate_products(spark, t.categories, t.brands, t.sellers, _distinct_count(t.products, "product_id"),
-                               gen.DEFAULT_SEED, _as_of(t.products, "created_at"))
+    df = gen.generate_products(spark, t.categories, t.brands, t.sellers, as_of=_as_of(t.products, "created_at"))
     return generation.write_and_read(spark, df, fresh_dir(spark, "gen-products"), "products")
 
 
 def generate_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """n promotions cycling through ten campaign names, lasting 30 to 50 days, started in the last 2 years."""
     given = _t(spark, data_dir).promotions
-    df = gen.generate_promotions(spark, _distinct_count(given, "promotion_id"), gen.DEFAULT_SEED,
-                                 _as_of(given, "start_date"))
+    df = gen.generate_promotions(spark, as_of=_as_of(given, "start_date"))
     return generation.write_and_read(spark, df, fresh_dir(spark, "gen-promotions"), "promotions")
 
 
 def generate_promotion_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly n distinct (promotion, product) pairs."""
     t = _t(spark, data_dir)
-    n = t.promotion_products.select("promotion_id", "product_id").distinct().count()
-    df = gen.generate_promotion_products(spark, t.promotions, t.products, n, gen.DEFAULT_SEED,
-                                         _as_of(t.promotion_products, "created_at"))
+    df = gen.generate_promotion_products(spark, t.promotions, t.products, as_of=_as_of(t.promotion_products, "created_at"))
     return generation.write_and_read(spark, df, fresh_dir(spark, "gen-promotion-links"), "promotion_products")
 
 
 def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders g = 1..n spread evenly over ``days`` days from ``start``, each for an existing shopper."""
     t = _t(spark, data_dir)
-    df = gen.generate_orders(spark, t.shoppers, _distinct_count(t.order_headers, "order_id"))
+    df = gen.generate_orders(spark, t.shoppers)
     return generation.write_and_read(spark, df, fresh_dir(spark, "gen-orders"), "order_headers")
 
 
@@ -487,9 +482,7 @@ def generate_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     folder = fresh_dir(spark, "gen-items")
     orders = generation.write_and_read(
-        spark, gen.generate_orders(spark, t.shoppers, _distinct_count(t.order_headers, "order_id")), folder,
-        "order_headers",
-    )
+        spark, gen.generate_orders(spark, t.shoppers), folder, "order_headers")
     return generation.write_and_read(spark, gen.generate_order_items(orders, t.products), folder, "order_items")
 
 

@@ -26,9 +26,6 @@ def number_rows(df: DataFrame, order_by: list[Column | str], rn_col: str = "rn",
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     n = df.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
-    if buckets == 1:
-        # At most rows_per_bucket rows: one ordered task is the cheapest plan.
-        return df.withColumn(rn_col, F.row_number().over(Window.orderBy(*order_cols)).cast("bigint"))
     ensure_checkpoint_dir(df.sparkSession)
     bucketed = (
         df.repartitionByRange(buckets, *order_cols)
@@ -70,12 +67,16 @@ def append_with_ids(existing: DataFrame, new: DataFrame, id_col: str, order_by:
     """Existing rows unchanged, then new rows; new rows without an id are numbered from max(id) + 1.
 
     New rows that supply an id keep it. Assigned ids are gap-free and never
-    collide with existing ones.
+    collide with existing ones. A new row that supplies an id in the range to
+    be assigned makes the call fail.
     """
     base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_m"))
     m = base.first()["_m"]
     supplied = new.filter(F.col(id_col).isNotNull())
     missing = number_rows(new.filter(F.col(id_col).isNull()), order_by, "_pos")
+    last = m + missing.count()
+    if not supplied.filter(F.col(id_col).between(m + 1, last)).isEmpty():
+        raise ValueError(f"new rows supply {id_col} values between {m + 1} and {last}, which are to be assigned")
     assigned = missing.withColumn(id_col, (F.lit(m) + F.col("_pos")).cast(existing.schema[id_col].dataType)).drop("_pos")
     cols = existing.columns
     return existing.select(*cols).unionByName(supplied.select(*cols)).unionByName(assigned.select(*cols))

@@ -76,31 +76,19 @@ def items_by_product(items: DataFrame, products: DataFrame | None = None, produc
     return items_view(items.filter(F.col("product_id") == pid), columns=cols).select(*cols)
 
 
-def highest_value_order(headers: DataFrame, n: int = 1, probe_rows: int = 10_000) -> DataFrame:
+def highest_value_order(headers: DataFrame, n: int = 1) -> DataFrame:
     """The n orders with the largest stored total, ties by lower order id, null totals last.
 
-    A small probe (the first ``probe_rows`` rows, at least 1,000 per requested
-    order) gives the n-th best distinct (total, id) among them, which can only
-    rank at or below the true n-th order. Rows ranking below it are filtered
-    out at the scan, and only the survivors are de-duplicated (partial
-    aggregation collapses copies before the shuffle) and ranked. Without n
-    distinct non-null totals in the probe, nothing is filtered.
+    Copies collapse on two narrow columns before the shuffle and only the best
+    ``n`` (total, id) pairs are kept; the other columns are then fetched for
+    those orders.
     """
     if n <= 0:
         return headers.select(*ORDER_COLUMNS).limit(0)
     rank = [F.col("total_amount").desc_nulls_last(), F.col("order_id").asc()]
-    probe = (
-        headers.select("order_id", "total_amount").filter(F.col("total_amount").isNotNull())
-        .limit(max(probe_rows, 1_000 * n)).distinct().orderBy(*rank).limit(n).collect()
-    )
-    candidates = headers.select(*ORDER_COLUMNS)
-    if len(probe) == n:
-        total, order_id = probe[-1]["total_amount"], probe[-1]["order_id"]
-        candidates = candidates.filter(
-            (F.col("total_amount") > F.lit(total))
-            | ((F.col("total_amount") == F.lit(total)) & (F.col("order_id") <= F.lit(order_id)))
-        )
-    return candidates.dropDuplicates(["order_id"]).orderBy(*rank).limit(n)
+    best = headers.select("order_id", "total_amount").distinct().orderBy(*rank).limit(n)
+    rows = headers.select(*ORDER_COLUMNS).join(best.select("order_id"), "order_id", "left_semi")
+    return rows.select(*ORDER_COLUMNS).dropDuplicates(["order_id"]).orderBy(*rank).limit(n)
 
 
 def top_products_by_quantity(items: DataFrame, n: int = 20) -> DataFrame:

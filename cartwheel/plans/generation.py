@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.operators import generate as gen
 from cartwheel.operators import profiles
 from cartwheel.plans.layout import backfill_order_totals
-from cartwheel.schema import SPECS
 from cartwheel.sources import storage
-from cartwheel.sources.tables import ShopTables, read_typed_table, table_path
+from cartwheel.sources.tables import ShopTables, table_path
 
 
 @dataclass(frozen=True)
@@ -34,9 +33,10 @@ class DatasetSize:
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, folder: str, table: str, mode: str = "replace") -> DataFrame:
+    """Store generated rows and return the table as stored, under the types it was generated with."""
     path = table_path(folder, table)
     storage.write_table(df, path, mode=mode)
-    return read_typed_table(spark, path, SPECS[table]) if table in SPECS else spark.read.parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_categories(spark: SparkSession, folder: str, as_of: dt.datetime, taxonomy=None,

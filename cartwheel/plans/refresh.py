@@ -62,6 +62,8 @@ def folder_fingerprint(spark: SparkSession, paths: list[str]) -> str:
             digest.update(e.encode())
     return digest.hexdigest()
 
+FAILURE_SCHEMA = "seq int, step string, reason string, failed_at timestamp"
+
 
 class Refresh:
     """One refresh run over a raw ``source`` folder, writing under ``run``."""
@@ -81,6 +83,7 @@ class Refresh:
         self.work = os.path.join(run, "staging")
         self.snapshots = table_path(os.path.join(run, "snapshots"), "monthly_revenue_snapshot")
         self.ledger = os.path.join(run, "_steps.parquet")
+        self.failures = os.path.join(run, "_failures.parquet")
         self.report = os.path.join(run, "final_validation.parquet")
 
     # Step inputs and bodies -----------------------------------------------------
@@ -125,16 +128,16 @@ class Refresh:
         layout.partition_facts_by_month(tables, self.partitioned)
 
     def _snapshot(self) -> None:
-        at = ntz_literal(self.snapshot_at)
-        if storage.path_exists(self.spark, self.snapshots) and not (
-            self.spark.read.parquet(self.snapshots).filter(F.col("snapshot_at") == at).isEmpty()
-        ):
-            # Written by an earlier attempt that stopped before recording the step.
-            return
         report = reports.monthly_revenue_report(
             self._loaded("order_headers", self.partitioned), self._loaded("order_items", self.partitioned),
             self._loaded("products", self.catalog), *self.snapshot_window,
         )
+        if storage.path_exists(self.spark, self.snapshots):
+            taken = self.spark.read.parquet(self.snapshots).filter(F.col("snapshot_at") == ntz_literal(self.snapshot_at))
+            stored = taken.select(*report.columns).collect()  # a row per month
+            if stored and sorted(map(tuple, stored)) == sorted(map(tuple, report.collect())):
+                # Written by an earlier attempt that stopped before recording the step.
+                return
         storage.append_snapshot(report, self.snapshots, self.snapshot_at)
 
     # Ledger ---------------------------------------------------------------------
@@ -149,6 +152,16 @@ class Refresh:
         row = self.spark.createDataFrame([(seq, step, fingerprint, dt.datetime.now())], LEDGER_SCHEMA)
         storage.write_table(row, self.ledger, mode="append")
 
+    def _record_failure(self, seq: int, step: str, error: Exception) -> None:
+        row = self.spark.createDataFrame([(seq, step, f"{type(error).__name__}: {error}", dt.datetime.now())], FAILURE_SCHEMA)
+        storage.write_table(row, self.failures, mode="append")
+
+    def failure_reasons(self) -> DataFrame:
+        """Why steps of this run failed, latest first: ``seq, step, reason, failed_at``."""
+        if not storage.path_exists(self.spark, self.failures):
+            return self.spark.createDataFrame([], FAILURE_SCHEMA)
+        return self.spark.read.schema(FAILURE_SCHEMA).parquet(self.failures).orderBy(F.col("failed_at").desc())
+
     def run_steps(self) -> DataFrame:
         done = self._done()
         bodies = self._bodies()
@@ -166,7 +179,8 @@ class Refresh:
             redo_rest = True
             try:
                 bodies[step]()
-            except Exception:
+            except Exception as error:
+                self._record_failure(seq, step, error)
                 failed = True
                 statuses.append((seq, step, "failed"))
                 continue

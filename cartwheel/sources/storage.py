@@ -26,10 +26,24 @@ class WriteRefused(RuntimeError):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table is there: a file, or a folder with a data file.
+
+    What a stopped write leaves behind, such as ``_temporary``, is no table.
+    """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    if not fs.exists(hadoop_path):
+        return False
+    root = fs.getFileStatus(hadoop_path)
+    if root.isFile():
+        return True
+    files, base = fs.listFiles(hadoop_path, True), root.getPath().toString()
+    while files.hasNext():
+        inside = files.next().getPath().toString()[len(base) :].strip("/")
+        if not any(part.startswith((".", "_")) for part in inside.split("/")):
+            return True
+    return False
 
 
 def count_rows(spark: SparkSession, path: str) -> int:
@@ -43,6 +57,30 @@ def guard_dimension_replace(spark: SparkSession, folder: str, table: str) -> Non
             raise WriteRefused(f"refusing to replace {table}: fact table {fact} built on it exists")
 
 
+def _broken_rules(df: DataFrame, path: str, mode: str, table: str) -> list[str]:
+    """Rules that the table would break after the write, each with its number of violations."""
+    from cartwheel.operators import audits
+    from cartwheel.sources.tables import read_typed_table
+
+    spark, spec, folder = df.sparkSession, SPECS[table], os.path.dirname(path.rstrip("/"))
+    after = df
+    if mode == "append" and path_exists(spark, path):
+        after = df.unionByName(spark.read.parquet(path).select(*df.columns))
+    tables = {table: df}
+    for reference in spec.references:
+        parent = table_path(folder, reference.parent)
+        if reference.parent == table:
+            tables[table] = after
+        elif path_exists(spark, parent):
+            tables[reference.parent] = read_typed_table(spark, parent, SPECS[reference.parent])
+        else:
+            tables[reference.parent] = spark.createDataFrame([], SPECS[reference.parent].schema)
+    found = [audits.check_row_constraints({table: df}, (spec,)), audits.check_unique_keys({table: after}, (spec,))]
+    if spec.references:
+        found.append(audits.check_foreign_keys(tables, (spec,)))
+    return [f"{r['rule']} ({r['violation_count']})" for f in found for r in f.collect() if r["violation_count"]]
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -55,8 +93,9 @@ def write_table(
 
     The count is observed during the write itself (no second pass). With
     ``table`` naming a dimension, a replace is refused while its dependent fact
-    tables exist beside it. With ``audit``, the row-rule and key audits run
-    first and any violation refuses the write.
+    tables exist beside it. With ``audit``, the write is refused if a written row
+    breaks a row rule, if a key would occur twice in the table afterwards, or
+    if a reference finds no parent in the tables stored beside it.
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
@@ -64,11 +103,9 @@ def write_table(
     if table is not None and mode == "replace":
         guard_dimension_replace(spark, os.path.dirname(path.rstrip("/")), table)
     if audit and table in SPECS:
-        from cartwheel.operators.audits import row_violations_total
-
-        bad = row_violations_total(df, SPECS[table])
-        if bad:
-            raise WriteRefused(f"refusing to write {table}: {bad} rule violations")
+        broken = _broken_rules(df, path, mode, table)
+        if broken:
+            raise WriteRefused(f"refusing to write {table}: {', '.join(broken)}")
     obs = Observation("rows_written")
     observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
     writer = observed.write.mode("overwrite" if mode == "replace" else "append")

@@ -65,27 +65,37 @@ def publish_complete(path: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
-def run_to_end(writer, stop_after_batches: int | None = None, timeout_s: float = 600.0) -> StreamingQuery:
+class StreamUnfinished(RuntimeError):
+    """A stream was stopped by its time limit before its input was processed."""
+
+
+def run_to_end(writer, stop_after_batches: int | None = None, timeout_s: float | None = None) -> StreamingQuery:
     """Start a query; without a stop point, process everything available and finish.
 
     With ``stop_after_batches`` the query is stopped once that many batches
-    have completed, as an operator stopping a job would.
+    have completed, as an operator stopping a job would. There is no time
+    limit by default; past ``timeout_s`` the query is stopped and the call
+    raises, since its result is incomplete.
     """
     if stop_after_batches is None:
         q = writer.trigger(availableNow=True).start()
-        q.awaitTermination(timeout_s)
-        if q.isActive:
+        ended = q.awaitTermination(timeout_s) if timeout_s is not None else q.awaitTermination()
+        if ended is False:
             q.stop()
+            raise StreamUnfinished(f"input left after {timeout_s} seconds")
         if q.exception() is not None:
             raise q.exception()
         return q
     # A short trigger interval leaves the query idle between batches, where it is stopped.
     q = writer.trigger(processingTime="500 milliseconds").start()
-    deadline = time.time() + timeout_s
-    while time.time() < deadline:
+    deadline = time.time() + (timeout_s if timeout_s is not None else float("inf"))
+    while True:
         done = sum(1 for p in q.recentProgress if p.get("numInputRows", 0) > 0)
         if done >= stop_after_batches or q.exception() is not None:
             break
+        if time.time() > deadline:
+            q.stop()
+            raise StreamUnfinished(f"fewer than {stop_after_batches} batches after {timeout_s} seconds")
         time.sleep(0.1)
     # Stop between batches rather than interrupting one; both are safe, this one is quieter.
     while time.time() < deadline and q.isActive and q.status.get("isTriggerActive"):

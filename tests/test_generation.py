@@ -111,3 +111,21 @@ def test_header_and_item_revenue_agree_after_backfill(spark, generated):
     by_items = {r.month_start: r.revenue
                 for r in reports.monthly_revenue_report(t.order_headers, t.order_items, t.products).collect()}
     assert by_items and by_header == by_items
+
+
+def test_column_types_and_discount_bounds(spark, generated):
+    folder, _, _ = generated
+    stored = {n: dict(spark.read.parquet(f"{folder}/{n}.parquet").dtypes) for n in ("brands", "products", "order_headers", "order_items")}
+    assert stored["brands"]["brand_id"] == "int" and stored["products"]["seller_id"] == "int"
+    assert stored["order_headers"]["order_id"] == "int" and stored["order_headers"]["total_amount"] == "decimal(12,2)"
+    assert stored["order_items"]["order_item_id"] == "bigint" and stored["order_items"]["product_id"] == "int"
+    products = spark.read.parquet(f"{folder}/products.parquet")
+    assert products.filter("discount_price * 100 < price * 70 or discount_price > price").isEmpty()
+
+
+def test_items_of_very_high_order_ids(spark, generated):
+    folder, _, _ = generated
+    orders = spark.sql("select int(2000000000) order_id, timestamp_ntz'2025-01-05 10:00:00' order_date")
+    items = gen.generate_order_items(orders, spark.read.parquet(f"{folder}/products.parquet")).collect()
+    assert 2 <= len(items) <= 5 and len({i.product_id for i in items}) == len(items)
+    assert min(i.order_item_id for i in items) == (2_000_000_000 - 1) * 5 + 1
