@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm import words
-from cartwheel.llm.storage import only, saved
+from cartwheel.llm.storage import only, saved, short_list
 
 SHINGLE = 5
 RARITY_BITS = 16
@@ -134,11 +134,11 @@ def matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     common = posted.groupBy("word").agg(F.min("same").alias("low"), F.max("same").alias("high")).filter("low < high").select("word")
     shared = saved(posted.join(common.hint("shuffle_hash"), "word", "left_semi").distinct(), "shared-words")
 
-    asked = saved(classes.join(shared.select("same").distinct(), "same").select("same", "first", "first.*"), "asked-lines")
+    asked = classes.join(shared.select("same").distinct(), "same").select("same", "first", "first.*")
+    asked = saved(asked, "asked-lines")
     texts = only(docs, asked.select("doc_id").distinct(), "doc_id")
-    places = ["doc_id", "line_no"]
-    own = only(texts.mapInArrow(sets(whole=True), schema), asked.select(places).distinct(), places).join(asked.drop("same"), places)
-    own = saved(own.select("same", "first", "words").dropDuplicates(["same"]), "line-sets")
+    own = texts.mapInArrow(sets(whole=True), schema).join(short_list(asked), ["doc_id", "line_no", "same"])
+    own = saved(own.select("same", "first", "words"), "line-sets")
 
     members = shared.join(own.select("same", "first"), "same")
     earliest = members.groupBy("word").agg(F.min(F.struct("first", "same"))["same"].alias("before"), F.count("same").alias("size"))
@@ -149,10 +149,12 @@ def matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     near = saved(pairs.join(own, "same").join(before, "before").filter(like).groupBy("same").agg(F.min("match").alias("match")), "near-lines")
 
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    left = members.filter("size > 2 and same != before").join(near, "same", "left_anti").select("word", "same", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+    open_members = members.filter("size > 2 and same != before").join(near, "same", "left_anti")
+    left = open_members.select("word", "same", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+    latest = open_members.groupBy("word").agg(F.max("first").alias("latest"))  # later lines match nobody left
     entry = F.struct("first", "words")
     shelves = (
-        members.filter("size > 2").join(left.select("word").distinct(), "word", "left_semi")
+        members.filter("size > 2 and same != before").join(latest, "word").filter("first < latest")
         .select("word", "same", F.pmod(F.xxhash64("same"), blocks).cast("int").alias("block")).join(own, "same")
         .groupBy("word", "block").agg(F.sort_array(F.collect_list(entry)).alias("shelf"))
     )

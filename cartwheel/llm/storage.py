@@ -19,11 +19,15 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def only(rows: DataFrame, keys: DataFrame, on: str | list[str], broadcast_rows: int = 1_000_000) -> DataFrame:
-    """The rows whose ``on`` occurs in ``keys``, a table of distinct short keys.
+def short_list(keys: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """A table of short keys, saved and counted: up to ``broadcast_rows`` of them are sent to what they are joined with.
 
-    Up to ``broadcast_rows`` counted keys are sent to the rows, so that long
-    texts stay where they are; more are joined by a shuffle.
+    Long texts then stay where they are; a longer list is joined by a shuffle.
     """
     keys = saved(keys, "keys")
-    return rows.join(F.broadcast(keys) if keys.count() <= broadcast_rows else keys, on, "left_semi")
+    return F.broadcast(keys) if keys.count() <= broadcast_rows else keys
+
+
+def only(rows: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
+    """The rows whose ``on`` occurs in ``keys``, a table of distinct short keys."""
+    return rows.join(short_list(keys), on, "left_semi")
