@@ -15,7 +15,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     knows the exact size of what it joins.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
