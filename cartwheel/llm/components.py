@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.storage import saved
+from cartwheel.llm.storage import keeps_result, saved
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -22,6 +22,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(least.select("a", F.col("low").alias("b"))).distinct()
 
 
+@keeps_result
 def component_ids(edges: DataFrame) -> DataFrame:
     """``id, component`` (the smallest id that can be reached) for every id in the edges ``a, b``.
 

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.storage import only, saved
+from cartwheel.llm.storage import keeps_result, only, saved
 
 WINDOW = 8
 SHORTEST = 5
@@ -44,6 +44,7 @@ def _windows(frame: Column, n: Column | int) -> Column:
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(F.slice(frame, i + 1, n))))
 
 
+@keeps_result
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, percent: int = 50) -> DataFrame:
     """``doc_id, item_id, first_word, share, n_slots, reworded`` for every benchmark question in a document.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm import words
-from cartwheel.llm.storage import only, saved, short_list
+from cartwheel.llm.storage import discard, keeps_result, only, saved, short_list
 
 SHINGLE = 5
 RARITY_BITS = 16
@@ -92,6 +92,7 @@ def _similar(size_a: Column, size_b: Column, common: Column, percent: int) -> Co
     return common * 100 >= (size_a + size_b - common) * percent
 
 
+@keeps_result
 def matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, line_no, match_doc_id, match_line_no`` for every line that an earlier line matches.
 
@@ -123,16 +124,18 @@ def matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         return find
 
     schema = "doc_id bigint, line_no int, same bigint, words array<bigint>"
-    lines = saved(docs.mapInArrow(sets(whole=False), schema), "lines").withColumnRenamed("words", "prefix")
+    lines = saved(docs.mapInArrow(sets(whole=False), schema), "lines")
 
     place = F.struct("doc_id", "line_no")
     classes = saved(lines.groupBy("same").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")), "line-classes")
-    copies = lines.join(classes.filter("copies > 1"), "same").filter(place > F.col("first")).select("doc_id", "line_no", "first")
+    copies = lines.join(classes.filter("copies > 1"), "same").filter(place > F.col("first"))
+    copies = saved(copies.select("doc_id", "line_no", "first"), "line-copies")
 
     # Rare shingles that more than one class has; both uses read one and the same shuffle.
-    posted = lines.select(F.explode("prefix").alias("word"), "same").repartition("word")
+    posted = lines.select(F.explode("words").alias("word"), "same").repartition("word")
     common = posted.groupBy("word").agg(F.min("same").alias("low"), F.max("same").alias("high")).filter("low < high").select("word")
     shared = saved(posted.join(common.hint("shuffle_hash"), "word", "left_semi").distinct(), "shared-words")
+    discard(lines)
 
     asked = classes.join(shared.select("same").distinct(), "same").select("same", "first", "first.*")
     asked = saved(asked, "asked-lines")
@@ -143,6 +146,7 @@ def matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     members = shared.join(own.select("same", "first"), "same")
     earliest = members.groupBy("word").agg(F.min(F.struct("first", "same"))["same"].alias("before"), F.count("same").alias("size"))
     members = saved(members.join(earliest, "word"), "members")
+    discard(shared, asked)
     before = own.select(F.col("same").alias("before"), F.col("first").alias("match"), F.col("words").alias("others"))
     like = _similar(F.size("words"), F.size("others"), F.size(F.array_intersect("words", "others")), percent)
     pairs = members.filter("same != before").select("same", "before").distinct()

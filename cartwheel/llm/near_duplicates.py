@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from cartwheel.llm import words
 from cartwheel.llm.components import component_ids
 from cartwheel.llm.set_links import bands_for, similar_links, star_candidates
-from cartwheel.llm.storage import only, saved
+from cartwheel.llm.storage import keeps_result, only, saved
 
 BAND_ROWS = 6
 
@@ -62,6 +62,7 @@ def signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:
     return out
 
 
+@keeps_result
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: ``doc_id, n_shingles, component_id`` and ``kept``.
 
@@ -101,7 +102,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     classes = full.groupBy(*equal).agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
     classes = saved(classes, "classes")
     buckets = classes.select(F.explode("bands").alias("bucket"), F.col("first").alias("id"))
-    candidates = saved(star_candidates(buckets), "candidates")
+    candidates = star_candidates(buckets)
 
     def collect_sets(batches):
         for batch in batches:

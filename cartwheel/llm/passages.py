@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm import words
 from cartwheel.llm.components import component_ids
 from cartwheel.llm.set_links import bands_for, similar_links, star_candidates
-from cartwheel.llm.storage import saved
+from cartwheel.llm.storage import keeps_result, saved
 
 STRETCH, REACH = 30, 20
 SHINGLE = 5
@@ -45,6 +45,7 @@ def anchored_stretches(column: pa.Array):
         yield i + doc[anchor], anchor - first, grams[anchor[:, None] + np.arange(STRETCH - SHINGLE + 1)]
 
 
+@keeps_result
 def repeated_passages(docs: DataFrame, percent: int = 80, miss: float = 0.02) -> DataFrame:
     """One row per paragraph that another document has too: ``doc_id, first_word, n_words, passage_id, removed``.
 
@@ -102,7 +103,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80, miss: float = 0.02) ->
         F.min("id").alias("first"), F.min_by("items", "id").alias("items"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")), "classes")
     buckets = met.select("bucket", "id").join(classes.select(F.col("first").alias("id")), "id").distinct()
     sets = classes.select(F.col("first").alias("id"), "items")
-    joined = component_ids(similar_links(saved(star_candidates(buckets), "candidates"), sets, percent))
+    joined = component_ids(similar_links(star_candidates(buckets), sets, percent))
     groups = classes.join(joined, classes["first"] == joined["id"], "left").select(
         "same", F.coalesce("component", "first").alias("passage_id"), "low", "high")
     spread = groups.groupBy("passage_id").agg(F.min("low").alias("keeper"), F.max("high").alias("high")).filter("keeper < high")

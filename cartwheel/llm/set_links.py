@@ -20,12 +20,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.storage import saved
+from cartwheel.llm.storage import keeps_result, saved
 
 BLOCK = 2000
 PACK = 5000
 
 
+@keeps_result
 def star_candidates(buckets: DataFrame) -> DataFrame:
     """Candidate edges ``centre, id`` of buckets given as rows ``bucket, id``."""
     sizes = buckets.groupBy("bucket").agg(F.count("id").alias("size")).filter("size > 1")
@@ -81,6 +82,7 @@ def _pack_links(percent: int):
     return find
 
 
+@keeps_result
 def similar_links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Edges ``a, b`` that connect all sets of ``percent`` Jaccard similarity or more met under a common centre.
 
@@ -110,7 +112,7 @@ def similar_links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataF
     packs = max(1, stars.count() // PACK)
     packed = asking.union(there).groupBy(F.pmod(F.xxhash64("centre", "i", "j"), F.lit(packs)).alias("pack"))
     more = packed.applyInPandas(_pack_links(percent), "a bigint, b bigint")
-    return saved(stars.filter("linked").select(F.col("centre").alias("a"), F.col("id").alias("b")).union(more), "links")
+    return stars.filter("linked").select(F.col("centre").alias("a"), F.col("id").alias("b")).union(more)
 
 
 def bands_for(percent: int, rows: int, miss: float = 1e-6) -> int:
