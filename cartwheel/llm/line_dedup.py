@@ -88,10 +88,32 @@ def _line_sets(column: pa.Array, rarity: np.ndarray):
             yield doc[low : low + count], number[low : low + count], np.searchsorted(own, np.arange(count + 1)), (key & np.uint64((1 << 48) - 1)).astype(np.int64)
 
 
+def _classes(starts: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """One number for each set, equal for equal sets."""
+    return np.add.reduceat(words.mix(items.astype(np.uint64)), starts[:-1]).view(np.int64) ^ np.diff(starts)
+
+
 def _similar(size_a: Column, size_b: Column, common: Column, percent: int) -> Column:
     return common * 100 >= (size_a + size_b - common) * percent
 
 
+def _sketches(starts: np.ndarray, items: np.ndarray) -> pa.StructArray:
+    """The size of each set, and 128 bits of which each item turns one over."""
+    bit = words.mix(items.astype(np.uint64))
+    flip = np.uint64(1) << (bit & np.uint64(63))
+    high = (bit >> np.uint64(6) & np.uint64(1)).astype(bool)
+    halves = [np.bitwise_xor.reduceat(np.where(side, flip, np.uint64(0)), starts[:-1]).view(np.int64) for side in (~high, high)]
+    return pa.StructArray.from_arrays([pa.array(np.diff(starts)), *map(pa.array, halves)], names=["n", "low", "high"])
+
+
+def _may_match(a: Column, b: Column, percent: int) -> Column:
+    """False only for sets that are not similar: each bit in which two sketches differ takes an item that only one set has."""
+    apart = F.bit_count(a["low"].bitwiseXOR(b["low"])) + F.bit_count(a["high"].bitwiseXOR(b["high"]))
+    both = a["n"] + b["n"]
+    fit = (a["n"] * 100 >= b["n"] * percent) & (b["n"] * 100 >= a["n"] * percent)
+    return fit & ((both - apart) * 100 >= (both + apart) * percent)
+
+
 @keeps_result
 def matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, line_no, match_doc_id, match_line_no`` for every line that an earlier line matches.
@@ -107,24 +129,30 @@ def matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
     weights = docs.sparkSession.sparkContext.broadcast(_rarity(docs))
 
-    def sets(whole: bool):
-        """Lines with their class and the first part of their set, or all of it."""
-        def find(batches):
-            for batch in batches:
-                for doc, number, starts, items in _line_sets(batch.column("text"), weights.value):
-                    size = np.diff(starts)
-                    same = np.add.reduceat(words.mix(items.astype(np.uint64)), starts[:-1]).view(np.int64) ^ size
-                    taken = size if whole else size - np.ceil(size * percent / 100 - 1e-9).astype(np.int64) + 1
-                    ends = np.cumsum(taken)
-                    kept = items[np.repeat(starts[:-1] - ends + taken, taken) + np.arange(ends[-1])]
-                    yield pa.RecordBatch.from_arrays([
-                        batch.column("doc_id").take(pa.array(doc)), pa.array(number.astype(np.int32)), pa.array(same),
-                        pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(kept))],
-                        names=["doc_id", "line_no", "same", "words"])
-        return find
-
-    schema = "doc_id bigint, line_no int, same bigint, words array<bigint>"
-    lines = saved(docs.mapInArrow(sets(whole=False), schema), "lines")
+    def prefixes(batches):
+        """Lines with their class and the first part of their set."""
+        for batch in batches:
+            for doc, number, starts, items in _line_sets(batch.column("text"), weights.value):
+                size = np.diff(starts)
+                taken = size - np.ceil(size * percent / 100 - 1e-9).astype(np.int64) + 1
+                ends = np.cumsum(taken)
+                kept = items[np.repeat(starts[:-1] - ends + taken, taken) + np.arange(ends[-1])]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").take(pa.array(doc)), pa.array(number.astype(np.int32)), pa.array(_classes(starts, items)),
+                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(kept))],
+                    names=["doc_id", "line_no", "same", "words"])
+
+    def whole_sets(batches):
+        """The class, the sketch and the whole set of texts of one line each."""
+        for batch in batches:
+            for line, _, starts, items in _line_sets(batch.column("text"), weights.value):
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("first").take(pa.array(line)), pa.array(_classes(starts, items)),
+                    _sketches(starts, items), pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(items))],
+                    names=["first", "same", "sketch", "words"])
+
+    lines = docs.mapInArrow(prefixes, "doc_id bigint, line_no int, same bigint, words array<bigint>")
+    lines = saved(lines, "lines")
 
     place = F.struct("doc_id", "line_no")
     classes = saved(lines.groupBy("same").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")), "line-classes")
@@ -139,31 +167,42 @@ def matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     asked = classes.join(shared.select("same").distinct(), "same").select("same", "first", "first.*")
     asked = saved(asked, "asked-lines")
-    texts = only(docs, asked.select("doc_id").distinct(), "doc_id")
-    own = texts.mapInArrow(sets(whole=True), schema).join(short_list(asked), ["doc_id", "line_no", "same"])
-    own = saved(own.select("same", "first", "words"), "line-sets")
-
-    members = shared.join(own.select("same", "first"), "same")
-    earliest = members.groupBy("word").agg(F.min(F.struct("first", "same"))["same"].alias("before"), F.count("same").alias("size"))
-    members = saved(members.join(earliest, "word"), "members")
+    texts = only(docs, asked.select("doc_id").distinct(), "doc_id").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    texts = texts.join(short_list(asked.select("doc_id", "line_no", "first")), ["doc_id", "line_no"]).select("first", "text")
+    own = texts.mapInArrow(whole_sets, "first struct<doc_id: bigint, line_no: int>, same bigint, "
+                           "sketch struct<n: bigint, low: bigint, high: bigint>, words array<bigint>")
+    own = own.join(short_list(asked.select("first", "same")), ["first", "same"])  # a repeated doc_id may have another text
+    own = saved(own.select("same", "first", "sketch", "words"), "line-sets")
+
+    members = shared.join(own.select("same", "first", "sketch"), "same")
+    earliest = members.groupBy("word").agg(F.min(F.struct("first", "same", "sketch")).alias("earliest"), F.count("same").alias("size"))
+    members = members.join(earliest, "word").select(
+        "word", "same", "first", "sketch", "size", F.col("earliest.same").alias("before"),
+        _may_match(F.col("sketch"), F.col("earliest.sketch"), percent).alias("alike"))
+    members = saved(members.filter("same != before"), "members")
     discard(shared, asked)
+    own = own.select("same", "first", "words")
     before = own.select(F.col("same").alias("before"), F.col("first").alias("match"), F.col("words").alias("others"))
     like = _similar(F.size("words"), F.size("others"), F.size(F.array_intersect("words", "others")), percent)
-    pairs = members.filter("same != before").select("same", "before").distinct()
+    pairs = members.filter("alike").select("same", "before").distinct()
     near = saved(pairs.join(own, "same").join(before, "before").filter(like).groupBy("same").agg(F.min("match").alias("match")), "near-lines")
 
+    # Sketches tell which blocks can hold a match; only there whole sets are compared.
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    open_members = members.filter("size > 2 and same != before").join(near, "same", "left_anti")
-    left = open_members.select("word", "same", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+    open_members = members.filter("size > 2").join(near, "same", "left_anti")
+    left = open_members.select("word", "same", "first", "sketch", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
     latest = open_members.groupBy("word").agg(F.max("first").alias("latest"))  # later lines match nobody left
-    entry = F.struct("first", "words")
+    listed = members.filter("size > 2").join(latest, "word").filter("first < latest").select(
+        "word", "same", "first", "sketch", F.pmod(F.xxhash64("same"), blocks).cast("int").alias("block"))
+    sketches = listed.groupBy("word", "block").agg(F.collect_list(F.struct("first", "sketch")).alias("shelf"))
+    fits = lambda e: (e["first"] < F.col("first")) & _may_match(F.col("sketch"), e["sketch"], percent)
+    left = saved(left.join(sketches, ["word", "block"]).filter(F.exists("shelf", fits)).select("word", "same", "block"), "open-lines")
+
     shelves = (
-        members.filter("size > 2 and same != before").join(latest, "word").filter("first < latest")
-        .select("word", "same", F.pmod(F.xxhash64("same"), blocks).cast("int").alias("block")).join(own, "same")
-        .groupBy("word", "block").agg(F.sort_array(F.collect_list(entry)).alias("shelf"))
+        listed.select("word", "same", "block").join(left.select("word", "block").distinct(), ["word", "block"], "left_semi").join(own, "same")
+        .groupBy("word", "block").agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias("shelf"))
     )
-    matches = lambda e: (e["first"] < F.col("first")) & (F.size(e["words"]) * 100 >= F.size("words") * percent) & (
-        F.size("words") * 100 >= F.size(e["words"]) * percent) & _similar(
+    matches = lambda e: (e["first"] < F.col("first")) & _similar(
         F.size("words"), F.size(e["words"]), F.size(F.array_intersect("words", e["words"])), percent)
     found = (
         left.join(own, "same").join(shelves, ["word", "block"]).filter(F.exists("shelf", matches))

@@ -26,6 +26,9 @@ _random = np.random.default_rng(20)
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = _random.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _POWER = np.cumprod(np.full(PIECE, 0x9E3779B97F4A7C15, np.uint64))
+_INVERSE = np.cumprod(np.append(np.uint64(1), np.full(PIECE - 1, pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64)))
+_RUN = 16 * PIECE
+_RUN_POWER = np.tile(_POWER, 16)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -79,13 +82,30 @@ def _weighted(values: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.n
     return out
 
 
+def _byte_sums(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The sums of :func:`_weighted` for spans of bytes in order, as differences of running totals."""
+    out = np.empty(len(begin), np.uint64)
+    for at in range(0, len(data), _RUN):
+        i, j = np.searchsorted(begin, [at, at + _RUN])
+        values = _BYTE[data[at : at + _RUN]]
+        values *= _RUN_POWER[: len(values)]
+        total = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values, out=total[1:])
+        out[i:j] = (total[np.minimum(end[i:j] - at, len(values))] - total[begin[i:j] - at]) * _INVERSE[begin[i:j] % PIECE]
+    across = np.flatnonzero(begin // PIECE != (end - 1) // PIECE)  # powers start anew every PIECE bytes
+    out[across] = _weighted(data, begin[across], end[across] - begin[across])
+    return out
+
+
 def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of every non-empty span, equal for equal bytes."""
     length = end - begin
     if not len(length):
         return np.zeros(0, np.uint64)
     if length.max() <= PIECE:
-        return mix(_weighted(data, begin, length) + length.astype(np.uint64))
+        dense = 2 * length.sum() > len(data) and (begin[1:] >= begin[:-1]).all()
+        sums = _byte_sums(data, begin, end) if dense else _weighted(data, begin, length)
+        return mix(sums + length.astype(np.uint64))
     pieces = -(-length // PIECE)
     first = np.cumsum(pieces) - pieces
     at = np.arange(pieces.sum()) - np.repeat(first, pieces)
