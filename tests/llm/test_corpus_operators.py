@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from cartwheel.llm import decontaminate, language_crf, license_scan, line_dedup, near_duplicates, packing, passages, repetition, sharding, token_counts
+from cartwheel.llm import decontaminate, language_crf, license_scan, line_dedup, near_duplicates, packing, passages, repetition, sharding, storage, token_counts, words
 from cartwheel.llm.components import component_ids
 from cartwheel.llm.word_bpe import tokenizer_path
 
@@ -200,3 +200,30 @@ def test_pipeline_keeps_one_of_each_copy(spark, tmp_path):
     left = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().collect()}
     copies = [i for i, t, *_ in made_up() if t == made_up()[7][1]]
     assert len(left & set(copies)) == (len(split(made_up()[7][1])) >= 50) and left
+
+
+def test_equal_words_hash_equal_anywhere():
+    text = ("some words of   a text that is repeated " * 2000).encode()
+    data = np.frombuffer(text, np.uint8)
+    begin, end, _ = words.spans(words.SPACE[data], np.array([0]))
+    found = collections.defaultdict(set)
+    for a, b, h in zip(begin, end, words.span_hashes(data, begin, end)):
+        found[text[a:b]].add(int(h))
+    assert all(len(h) == 1 for h in found.values()) and len(set.union(*found.values())) == len(found)
+
+
+def test_a_job_leaves_only_its_result(spark):
+    kept = []
+
+    @storage.keeps_result
+    def doubled(n):
+        first = storage.saved(spark.range(n), "first")
+        second = storage.saved(first.selectExpr("id * 2 as id"), "second")
+        storage.discard(first)
+        kept.extend([first, second])
+        return second.filter("id > 0")
+
+    assert sorted(r.id for r in doubled(4).collect()) == [2, 4, 6]
+    for table in kept:
+        with pytest.raises(Exception, match="(?i)not.exist"):
+            table.collect()
