@@ -75,9 +75,10 @@ def repeated_passages(docs: DataFrame, percent: int = 80, miss: float = 0.02) ->
                     [pa.array(np.concatenate(keys)), pa.array(np.tile(ids[doc], bands)), pa.array(np.tile(at, bands).astype(np.int32))],
                     names=["bucket", "doc_id", "first_word"])
 
-    # Both uses of the buckets read one and the same shuffle.
+    # Both uses of the buckets read one and the same shuffle, as both need all of its columns.
     keyed = texts.mapInArrow(band, "bucket bigint, doc_id bigint, first_word int").repartition("bucket")
-    common = keyed.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
+    common = keyed.groupBy("bucket").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max("first_word").alias("last")).filter("low < high and last >= 0")
     met = keyed.join(common.select("bucket").hint("shuffle_hash"), "bucket", "left_semi")
     met = saved(met.withColumn("id", F.xxhash64("doc_id", "first_word")), "met-paragraphs")
 
@@ -85,15 +86,20 @@ def repeated_passages(docs: DataFrame, percent: int = 80, miss: float = 0.02) ->
 
     def fetch(batches):
         for batch in batches:
-            ids, wanted = batch.column("doc_id").to_numpy(), batch.column("places")
+            ids, wanted = batch.column("doc_id"), batch.column("places")
+            owner = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
+            asked = np.sort(owner << 32 | wanted.flatten().to_numpy().astype(np.int64))
             for doc, at, grams in anchored_stretches(batch.column("text")):
-                for d in np.unique(doc):
-                    own = np.flatnonzero(doc == d)
-                    own = own[np.isin(at[own], wanted[int(d)].values.to_numpy())]
-                    items = [np.unique(g) for g in grams[own]]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(len(own), ids[d])), pa.array(at[own].astype(np.int32)),
-                        pa.array([s.view(np.int64) for s in items], pa.list_(pa.int64()))], names=["doc_id", "first_word", "items"])
+                place = doc << 32 | at
+                own = np.flatnonzero(asked[np.minimum(np.searchsorted(asked, place), len(asked) - 1)] == place)
+                items = np.sort(grams[own], axis=1)
+                new = np.ones(items.shape, bool)
+                new[:, 1:] = items[:, 1:] != items[:, :-1]
+                ends = np.append(0, np.cumsum(new.sum(axis=1)))
+                yield pa.RecordBatch.from_arrays([
+                    ids.take(pa.array(doc[own])), pa.array(at[own].astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(items[new].view(np.int64)))],
+                    names=["doc_id", "first_word", "items"])
 
     found = texts.join(places, "doc_id").mapInArrow(fetch, "doc_id bigint, first_word int, items array<bigint>")
     found = saved(found.withColumn("id", F.xxhash64("doc_id", "first_word")).withColumn("same", F.xxhash64("items")), "paragraph-sets")
