@@ -37,7 +37,8 @@ def anchored_stretches(column: pa.Array):
         h = words.span_hashes(block, begin, end)
         own = words.mix(h)
         runs = np.lib.stride_tricks.sliding_window_view(own, REACH)
-        anchor = np.unique(runs.argmin(axis=1) + np.arange(len(runs)))
+        anchor = runs.argmin(axis=1) + np.arange(len(runs))
+        anchor = np.unique(anchor[doc[: len(runs)] == doc[REACH - 1 :]])  # a text's anchors do not depend on its neighbours
         anchor = anchor[anchor + STRETCH <= len(h)]
         anchor = anchor[doc[anchor] == doc[anchor + STRETCH - 1]]
         grams = words.ngram_hashes(h, SHINGLE)

@@ -153,6 +153,11 @@ def test_pasted_passages_are_found(spark, nothing):
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def test_passages_do_not_depend_on_how_texts_are_dealt_out(docs):
+    found = [sorted(map(tuple, passages.repeated_passages(docs.repartition(n, "doc_id")).collect())) for n in (1, 7)]
+    assert found[0] and found[0] == found[1]
+
+
 def test_benchmark_questions_with_other_values(spark):
     frame = "If {} buys {} apples for 30 euros and {} sells {} apples again, what is left today?"
     rows = [(1, "So: " + frame.format("Anna", 12, "Anna", 12)), (2, frame.format("Bert", 7, "Bert", 7)), (3, frame.format("Bert", 7, "Carl", 8)), (4, None), (5, "none")]
