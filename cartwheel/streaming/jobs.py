@@ -7,26 +7,19 @@ unprocessed file without losing or double-counting rows. Results are
 published after every micro-batch through ``foreachBatch`` into a table
 folder; a re-run of a batch rewrites the same content.
 
-State bounds:
-- the monthly revenue and status counts de-duplicate rows across the whole
-  stream, so their de-duplication state holds one key per distinct row
-  (kept in the state store, on disk with RocksDB at scale);
-- the on-time daily units keep de-duplication state only within the 24-hour
-  lateness limit (plus an hour of margin; ``dropDuplicatesWithinWatermark``);
-- the seller hourly revenue keeps window state until the watermark passes
-  the window end plus the 6-hour limit (plus margin), then emits the window once.
-
-The two bounded-state streams assume that items arrive roughly in the order
-they are recorded (``created_at``), as the exports do; an item arriving after
-the watermark has passed its order time is dropped as late.
-- the item ingest keeps no state: each batch is anti-joined with the target
-  partitions of its months before appending.
+Results do not depend on the order in which rows arrive. What a stream has to
+remember about rows seen (keys for de-duplication, windows still open) is kept
+in the RocksDB state store: on disk and checkpointed, with only a cache in
+memory. The on-time daily units and the seller hourly revenue take an
+``arrival_limit`` from callers who know how late a row can arrive; they then
+forget what is older.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +35,23 @@ STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBSt
 _DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
-def read_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int | None = None) -> DataFrame:
-    """A stream over the Parquet files arriving in ``source_dir``, under the declared schema.
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside use the RocksDB state store, unless the session names a provider of its own."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    if before not in (None, "", _DEFAULT_PROVIDER):
+        yield
+        return
+    spark.conf.set(key, STATE_STORE_PROVIDER)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
 
-    Keyed state goes to the RocksDB state store (on local disk, checkpointed
-    with the query) unless the session already names a provider.
-    """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, "", _DEFAULT_PROVIDER):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
+
+def read_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A stream over the Parquet files arriving in ``source_dir``, under the declared schema."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -69,7 +71,7 @@ class StreamUnfinished(RuntimeError):
     """A stream was stopped by its time limit before its input was processed."""
 
 
-def run_to_end(writer, stop_after_batches: int | None = None, timeout_s: float | None = None) -> StreamingQuery:
+def run_to_end(spark: SparkSession, writer, stop_after_batches: int | None = None, timeout_s: float | None = None) -> StreamingQuery:
     """Start a query; without a stop point, process everything available and finish.
 
     With ``stop_after_batches`` the query is stopped once that many batches
@@ -78,7 +80,8 @@ def run_to_end(writer, stop_after_batches: int | None = None, timeout_s: float |
     raises, since its result is incomplete.
     """
     if stop_after_batches is None:
-        q = writer.trigger(availableNow=True).start()
+        with _state_on_disk(spark):
+            q = writer.trigger(availableNow=True).start()
         ended = q.awaitTermination(timeout_s) if timeout_s is not None else q.awaitTermination()
         if ended is False:
             q.stop()
@@ -87,7 +90,8 @@ def run_to_end(writer, stop_after_batches: int | None = None, timeout_s: float |
             raise q.exception()
         return q
     # A short trigger interval leaves the query idle between batches, where it is stopped.
-    q = writer.trigger(processingTime="500 milliseconds").start()
+    with _state_on_disk(spark):
+        q = writer.trigger(processingTime="500 milliseconds").start()
     deadline = time.time() + (timeout_s if timeout_s is not None else float("inf"))
     while True:
         done = sum(1 for p in q.recentProgress if p.get("numInputRows", 0) > 0)
@@ -140,52 +144,45 @@ def run_monthly_revenue(spark: SparkSession, source_dir: str, headers: DataFrame
     stream = monthly_revenue_stream(read_stream(spark, source_dir, ORDER_ITEMS.schema, files_per_batch), headers, products)
     writer = (stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish_complete(result_path)))
-    return run_to_end(writer, stop_after_batches)
+    return run_to_end(spark, writer, stop_after_batches)
 
 
 # On-time daily units ------------------------------------------------------------------
 
-ON_TIME_LIMIT = "24 hours"
-# How far behind the newest order time seen a counted item may be when it arrives:
-# the lateness limit plus an hour for small disorder in arrival.
-ON_TIME_WATERMARK = "25 hours"
+
+def _first_copies(items: DataFrame, arrival_limit: str | None) -> DataFrame:
+    """Each item once; with a limit, keys are forgotten once the newest order time is that far ahead."""
+    if arrival_limit is None:
+        return items.dropDuplicates(["order_item_id"])
+    return items.withWatermark("event_time", arrival_limit).dropDuplicatesWithinWatermark(["order_item_id"])
 
 
-def daily_units_on_time_stream(items: DataFrame, any_arrival_order: bool = False) -> DataFrame:
+def daily_units_on_time_stream(items: DataFrame, arrival_limit: str | None = None) -> DataFrame:
     """Daily items and units counting only items recorded within a day of their order time.
 
-    De-duplication state is bounded by the lateness limit: a copy arriving
-    after the watermark has passed its order time is dropped as late, which
-    is also where its original was already counted. With
-    ``any_arrival_order`` the state is kept for every item instead, so the
-    answer does not depend on the order in which items arrive.
+    Every such item counts once, however late it arrives. With
+    ``arrival_limit`` (such as ``"25 hours"``) the caller states how far an
+    item's order time can lie behind the newest one seen when it arrives; the
+    state is then bounded, and later arrivals are dropped.
     """
     on_time = (
         items.filter(F.col("created_at").isNotNull() & F.col("order_date").isNotNull())
         .filter((F.col("created_at") >= F.col("order_date"))
                 & (F.col("created_at") <= F.timestamp_add("HOUR", F.lit(24), F.col("order_date"))))
+        .withColumn("event_time", wall_clock_instant("order_date"))
     )
-    if any_arrival_order:
-        unique = on_time.dropDuplicates(["order_item_id"])
-    else:
-        unique = (
-            on_time.withColumn("event_time", wall_clock_instant("order_date"))
-            .withWatermark("event_time", ON_TIME_WATERMARK)
-            .dropDuplicatesWithinWatermark(["order_item_id"])
-        )
-    return unique.groupBy(day_of("order_date").alias("order_day")).agg(
+    return _first_copies(on_time, arrival_limit).groupBy(day_of("order_date").alias("order_day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("items"), F.sum("quantity").cast("bigint").alias("units_sold")
     )
 
 
 def run_daily_units_on_time(spark: SparkSession, source_dir: str, result_path: str, checkpoint: str,
                             files_per_batch: int | None = None, stop_after_batches: int | None = None,
-                            any_arrival_order: bool = False) -> StreamingQuery:
-    stream = daily_units_on_time_stream(read_stream(spark, source_dir, ORDER_ITEMS.schema, files_per_batch),
-                                        any_arrival_order)
+                            arrival_limit: str | None = None) -> StreamingQuery:
+    stream = daily_units_on_time_stream(read_stream(spark, source_dir, ORDER_ITEMS.schema, files_per_batch), arrival_limit)
     writer = (stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish_complete(result_path)))
-    return run_to_end(writer, stop_after_batches)
+    return run_to_end(spark, writer, stop_after_batches)
 
 
 # Status counts ---------------------------------------------------------------------
@@ -203,70 +200,55 @@ def run_status_counts(spark: SparkSession, source_dir: str, result_path: str, ch
     stream = status_counts_stream(read_stream(spark, source_dir, ORDER_HEADERS.schema, files_per_batch))
     writer = (stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish_complete(result_path)))
-    return run_to_end(writer, stop_after_batches)
+    return run_to_end(spark, writer, stop_after_batches)
 
 
 # Exactly-once item ingest -------------------------------------------------------------
 
 
 def ingest_batch(target: str) -> Callable[[DataFrame, int], None]:
-    """Append a batch's new distinct rows to the month-partitioned target.
+    """Add a batch of new rows to the month-partitioned target, in folders of the batch's own.
 
-    Rows already in the target (from an earlier batch, or from this batch's
-    own earlier attempt) are removed by an anti-join on every column against
-    only the target partitions of the batch's months, so a replayed batch
-    appends nothing twice.
+    A batch that runs again after a stop replaces those folders, so nothing is
+    written twice, and no stored row is read.
     """
-    cols = [f.name for f in ORDER_ITEMS.schema.fields]
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        rows = batch.select(*cols).distinct().withColumn("order_month", storage.order_month("order_date"))
-        if storage.path_exists(spark, target):
-            months = [r[0] for r in rows.select("order_month").distinct().collect()]
-            existing = spark.read.parquet(target)
-            named = [m for m in months if m is not None]
-            keep = F.col("order_month").isin(*named) if named else F.lit(False)
-            if None in months:
-                keep = keep | F.col("order_month").isNull()
-            existing = existing.filter(keep).select(*cols)
-            # Every item column is promised non-null, so an equi-join on all of them finds copies.
-            rows = rows.join(existing, cols, "left_anti")
-        storage.write_table(rows, target, mode="append", partition_by=["order_month"])
-        batch.unpersist()
+        rows = batch.withColumn("order_month", storage.order_month("order_date")).withColumn("arrival_batch", F.lit(epoch_id))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("order_month", "arrival_batch").parquet(target))
 
     return sink
 
 
 def run_item_ingest(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                     files_per_batch: int | None = None, stop_after_batches: int | None = None) -> StreamingQuery:
-    stream = read_stream(spark, source_dir, ORDER_ITEMS.schema, files_per_batch)
+    """Add every distinct arriving item row to ``target`` exactly once.
+
+    Rows seen are remembered in the checkpoint, so the cost of a batch does not
+    grow with the target. A target belongs to its checkpoint: a filled one is
+    refused under a new checkpoint, whose batch numbers would start again.
+    """
+    if storage.path_exists(spark, target) and not storage.path_exists(spark, checkpoint):
+        raise storage.WriteRefused(f"{target} was filled under another checkpoint than {checkpoint}")
+    stream = read_stream(spark, source_dir, ORDER_ITEMS.schema, files_per_batch).dropDuplicates()
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest_batch(target))
-    return run_to_end(writer, stop_after_batches)
+    return run_to_end(spark, writer, stop_after_batches)
 
 
 # Seller hourly revenue ------------------------------------------------------------------
 
 LATENESS_LIMIT = 6
-# A counted item of window W is recorded by W.end + 6 h, when the newest order
-# time seen is at most that; a watermark 6 h + the window + an hour of margin
-# behind the newest order time therefore never passes an item still counted.
-HOURLY_WATERMARK = "8 hours"
 
 
-def seller_hourly_revenue_stream(items: DataFrame, products: DataFrame, any_arrival_order: bool = False) -> DataFrame:
+def seller_hourly_revenue_stream(items: DataFrame, products: DataFrame, arrival_limit: str | None = None) -> DataFrame:
     """Hourly tumbling-window units and item revenue per seller, counting items recorded
-    at most 6 hours after their window ends; each window is emitted once, when final.
+    at most 6 hours after their window ends, however late they arrive.
 
-    With ``any_arrival_order`` no watermark is kept: windows stay open and the
-    result is republished after every batch, exact in any arrival order.
+    ``arrival_limit`` (such as ``"8 hours"``) bounds the state as in
+    :func:`daily_units_on_time_stream`.
     """
-    timed = items.withColumn("event_time", wall_clock_instant("order_date"))
-    if any_arrival_order:
-        unique = timed.dropDuplicates(["order_item_id"])
-    else:
-        unique = timed.withWatermark("event_time", HOURLY_WATERMARK).dropDuplicatesWithinWatermark(["order_item_id"])
+    unique = _first_copies(items.withColumn("event_time", wall_clock_instant("order_date")), arrival_limit)
     windowed = (
         unique.withColumn("w", F.window("event_time", "1 hour"))
         .filter(F.col("created_at").isNotNull()
@@ -282,13 +264,14 @@ def seller_hourly_revenue_stream(items: DataFrame, products: DataFrame, any_arri
 
 def run_seller_hourly_revenue(spark: SparkSession, source_dir: str, products: DataFrame, result_path: str,
                               checkpoint: str, files_per_batch: int | None = None,
-                              stop_after_batches: int | None = None, any_arrival_order: bool = False) -> StreamingQuery:
+                              stop_after_batches: int | None = None, arrival_limit: str | None = None) -> StreamingQuery:
+    """Publish the windows after every batch, with corrections; under an ``arrival_limit``, each once it is final."""
     stream = seller_hourly_revenue_stream(read_stream(spark, source_dir, ORDER_ITEMS.schema, files_per_batch), products,
-                                          any_arrival_order)
-    if any_arrival_order:
+                                          arrival_limit)
+    if arrival_limit is None:
         writer = (stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
                   .foreachBatch(publish_complete(result_path)))
     else:
         writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
                   .format("parquet").option("path", result_path))
-    return run_to_end(writer, stop_after_batches)
+    return run_to_end(spark, writer, stop_after_batches)

@@ -55,4 +55,4 @@ def test_supplied_id_in_the_assigned_range_is_refused(spark):
 def test_stream_past_its_time_limit_raises(spark, tmp_path):
     stream = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     with pytest.raises(StreamUnfinished):
-        run_to_end(stream.writeStream.format("noop").option("checkpointLocation", str(tmp_path)), stop_after_batches=10**6, timeout_s=3)
+        run_to_end(spark, stream.writeStream.format("noop").option("checkpointLocation", str(tmp_path)), stop_after_batches=10**6, timeout_s=3)
