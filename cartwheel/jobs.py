@@ -4,6 +4,8 @@ Each job reads the shop's tables from ``data_dir`` (``<table>.parquet`` per
 table), applies the operator with its standard parameters and returns a lazy
 DataFrame. Jobs that write tables put them in a fresh folder under the
 cluster's shared ``spark.checkpoint.dir`` and return what they read back.
+Queries and reports with ``**parameters`` pass them to their operator, such as
+``from_date``, ``to_date``, ``seller_id`` or ``n``.
 """
 
 from __future__ import annotations
@@ -34,32 +36,32 @@ def revenue_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return queries.revenue_per_month(_t(spark, data_dir).order_headers)
 
 
-def orders_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_by_seller(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Distinct orders in the window with at least one item of the seller's products, any status."""
     t = _t(spark, data_dir)
-    return queries.orders_by_seller(t.order_headers, t.order_items, t.products, t.sellers)
+    return queries.orders_by_seller(t.order_headers, t.order_items, t.products, t.sellers, **parameters)
 
 
-def items_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def items_by_product(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Every distinct item of one product (default: the lowest product id), any status or date."""
     t = _t(spark, data_dir)
-    return queries.items_by_product(t.order_items, t.products)
+    return queries.items_by_product(t.order_items, t.products, **parameters)
 
 
-def highest_value_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def highest_value_order(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """The n orders with the largest stored total, ties by lower order id, null totals last."""
-    return queries.highest_value_order(_t(spark, data_dir).order_headers)
+    return queries.highest_value_order(_t(spark, data_dir).order_headers, **parameters)
 
 
-def top_products_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_quantity(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """The n products with the most units over all distinct items, ties by lower product id."""
-    return queries.top_products_by_quantity(_t(spark, data_dir).order_items)
+    return queries.top_products_by_quantity(_t(spark, data_dir).order_items, **parameters)
 
 
-def seller_sales_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_sales_in_period(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Distinct orders, units and item revenue per seller in the window, any status."""
     t = _t(spark, data_dir)
-    return queries.seller_sales_in_period(t.order_headers, t.order_items, t.products)
+    return queries.seller_sales_in_period(t.order_headers, t.order_items, t.products, **parameters)
 
 
 def product_revenue_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,45 +78,46 @@ def products_sold_per_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports --------------------------------------------------------------------
 
 
-def monthly_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue_report(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Distinct orders, units and item revenue per month; months without sales are absent."""
     t = _t(spark, data_dir)
-    return reports.monthly_revenue_report(t.order_headers, t.order_items, t.products)
+    return reports.monthly_revenue_report(t.order_headers, t.order_items, t.products, **parameters)
 
 
-def daily_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_report(spark: SparkSession, data_dir: str, from_date: str = "2025-01-01", to_date: str = "2025-05-31",
+                         **parameters) -> DataFrame:
     """As the monthly report, per calendar day; both dates are required."""
     t = _t(spark, data_dir)
-    return reports.daily_revenue_report(t.order_headers, t.order_items, t.products, "2025-01-01", "2025-05-31")
+    return reports.daily_revenue_report(t.order_headers, t.order_items, t.products, from_date, to_date, **parameters)
 
 
-def seller_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_performance_report(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Per seller: revenue-status orders, shoppers, products sold, units, revenue, revenue per order."""
     t = _t(spark, data_dir)
-    return reports.seller_performance_report(t.order_headers, t.order_items, t.products)
+    return reports.seller_performance_report(t.order_headers, t.order_items, t.products, **parameters)
 
 
-def top_products_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_per_brand(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Best sellers within each brand by units then revenue, ties kept, ranks up to max(top_n, 1)."""
     t = _t(spark, data_dir)
-    return reports.top_products_per_brand(t.order_headers, t.order_items, t.products)
+    return reports.top_products_per_brand(t.order_headers, t.order_items, t.products, **parameters)
 
 
-def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_per_category(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Best sellers within each product's own category (no roll-up), ties kept."""
     t = _t(spark, data_dir)
-    return reports.top_products_per_category(t.order_headers, t.order_items, t.products)
+    return reports.top_products_per_category(t.order_headers, t.order_items, t.products, **parameters)
 
 
-def orders_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_status_summary(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Order count, amount and share of the count per stored status (untrimmed, case-sensitive)."""
-    return reports.orders_status_summary(_t(spark, data_dir).order_headers)
+    return reports.orders_status_summary(_t(spark, data_dir).order_headers, **parameters)
 
 
-def brand_category_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_category_month_revenue(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Units and revenue by month, brand and category with brand, month and overall subtotals."""
     t = _t(spark, data_dir)
-    return reports.brand_category_month_revenue(t.order_headers, t.order_items, t.products)
+    return reports.brand_category_month_revenue(t.order_headers, t.order_items, t.products, **parameters)
 
 
 # Validation and profiles ------------------------------------------------------

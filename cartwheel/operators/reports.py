@@ -190,13 +190,14 @@ def brand_category_month_revenue(
 ) -> DataFrame:
     """Units and revenue by month, brand and category with brand, month and overall subtotals.
 
-    One ``rollup`` over (month, brand, category) produces all four levels in a
-    single aggregation; ``grouping_id`` names the level, so null ids in the data
-    are never mistaken for subtotal rows.
+    Lines are summed per (month, brand, category) first; one ``rollup`` over
+    that short table gives all four levels. ``grouping_id`` names the level, so
+    null ids in the data are never mistaken for subtotal rows.
     """
     lines = sales_lines(headers, items, products, from_date, to_date, product_columns=("brand_id", "category_id"))
     rolled = (
-        lines.withColumn("month", month_start("order_date"))
+        lines.groupBy(month_start("order_date").alias("month"), "brand_id", "category_id")
+        .agg(F.sum("quantity").alias("quantity"), F.sum("subtotal").alias("subtotal"))
         .rollup("month", "brand_id", "category_id")
         .agg(
             F.grouping_id("month", "brand_id", "category_id").alias("_gid"),

@@ -8,6 +8,7 @@ when the job commits, so a stopped write leaves no partial rows visible.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -115,6 +116,14 @@ def write_table(
     return int(obs.get.get("n", 0))
 
 
+ROWS_PER_FILE = 4_000_000
+
+
+def _file_count(df: DataFrame) -> int:
+    """Tasks that rewrite a table, so that each holds ``ROWS_PER_FILE`` rows at most, however large the table."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(df.count() / ROWS_PER_FILE))
+
+
 # Monthly partitions -------------------------------------------------------------
 
 
@@ -154,8 +163,7 @@ def partition_by_month(
     task per month.
     """
     cluster = cluster_by or [c for c in ("order_id", "order_item_id") if c in df.columns][:1]
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = _file_count(df)
     out = df.withColumn("order_month", order_month("order_date", first_month, last_month))
     out = out.repartitionByRange(n, F.col("order_month").asc_nulls_last(), *cluster).sortWithinPartitions(*cluster)
     return write_table(out, path, mode=mode, partition_by=["order_month"])
@@ -211,8 +219,7 @@ def cluster_table(df: DataFrame, path: str, keys: list[str], bloom_columns: list
     let lookups on the other keys skip row groups too. Rows and values are
     unchanged.
     """
-    spark = df.sparkSession
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = files or _file_count(df)
     out = df.repartitionByRange(n, *[F.col(k) for k in keys]).sortWithinPartitions(*keys)
     obs = Observation("clustered")
     writer = out.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
