@@ -100,9 +100,14 @@ def promotion_window_sales(promotions: DataFrame, promotion_products: DataFrame,
     """Revenue-status sales of each promoted product within its promotion's dates, inclusive.
 
     The (small) promoted pairs meet the items first, on product_id, so only
-    promoted items reach the join with the order headers. A reversed or
-    null date range matches nothing.
+    promoted items reach the join with the order headers. Both scans skip what
+    lies outside the dates of all promotions. A reversed or null date range
+    matches nothing.
     """
+    first_day = promotions.agg(F.min("start_date").cast("timestamp_ntz")).scalar()
+    day_after = promotions.agg(F.date_add(F.max("end_date"), 1).cast("timestamp_ntz")).scalar()
+    promoted_time = (F.col("order_date") >= first_day) & (F.col("order_date") < day_after)
+    headers, items = headers.filter(promoted_time), items.filter(promoted_time)
     pairs = (
         promotion_products.select("promotion_id", "product_id")
         .filter(F.col("product_id").isNotNull())

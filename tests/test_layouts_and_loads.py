@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cartwheel import jobs
+from cartwheel.__main__ import main
 from cartwheel.operators import profiles, reports
 from cartwheel.plans import layout, loading, refresh
 from cartwheel.sources import storage
@@ -76,6 +79,46 @@ def test_clustered_copy_is_unchanged_and_sorted(spark, tmp_path):
     assert "PushedFilters: [IsNotNull(product_id), EqualTo(product_id,7)]" in plan_text(lookup)
 
 
+def row_group_ranges(path: str, column: str) -> list[tuple]:
+    """Smallest and largest value of a column in every row group of a stored table."""
+    groups = []
+    for file in glob.glob(os.path.join(path, "*.parquet")):
+        meta = pq.ParquetFile(file).metadata
+        at = meta.schema.to_arrow_schema().get_field_index(column)
+        found = [meta.row_group(i).column(at).statistics for i in range(meta.num_row_groups)]
+        groups += [(s.min, s.max) for s in found if s is not None and s.has_min_max]
+    return groups
+
+
+def test_lookups_on_clustered_copies_touch_few_row_groups(spark, tmp_path):
+    t = ShopTables(spark, scale_dir("sf0.01"))
+    items, headers = str(tmp_path / "items"), str(tmp_path / "headers")
+    storage.cluster_table(t.order_items, items, ["product_id", "order_id"], files=40)
+    storage.cluster_table(t.order_headers, headers, ["status", "total_amount"], files=40)
+    sold = t.order_items.groupBy("product_id").count().orderBy("count").collect()
+    usual = sold[len(sold) // 2]["product_id"]
+    groups = row_group_ranges(items, "product_id")
+    assert len(groups) >= 30 and sum(low <= usual <= high for low, high in groups) <= 2
+    groups = row_group_ranges(headers, "status")
+    statuses = [r["status"] for r in t.order_headers.filter("status is not null").groupBy("status").count().orderBy("count").collect()]
+    assert sum(low <= statuses[0] <= high for low, high in groups) <= 3
+    largest = t.order_headers.agg(F.max("total_amount")).first()[0]
+    groups = row_group_ranges(headers, "total_amount")
+    assert sum(high >= largest for _, high in groups) <= 2
+
+
+def test_a_report_for_one_seller_and_month_from_the_command_line(spark, tmp_path):
+    source, out = scale_dir("sf0.01"), str(tmp_path / "report.parquet")
+    chosen = {"from_date": "2025-03-01", "to_date": "2025-03-31", "seller_id": 3}
+    options = [part for name, value in chosen.items() for part in ("--set", f"{name}={value}")]
+    assert main(["monthly_revenue_report", source, "--show", "0", "--out", out, *options]) == 0
+    t = ShopTables(spark, source)
+    want = reports.monthly_revenue_report(t.order_headers, t.order_items, t.products, **chosen).collect()
+    assert len(want) == 1 and spark.read.parquet(out).collect() == want
+    with pytest.raises(SystemExit):
+        main(["revenue_per_month", source, "--set", "seller_id=3"])
+
+
 def test_reports_do_not_depend_on_the_session_time_zone(spark):
     path = scale_dir("sf0.01")
     before = sorted(jobs.monthly_revenue_report(spark, path).collect())
