@@ -167,6 +167,21 @@ def test_benchmark_questions_with_other_values(spark):
     assert decontaminate.benchmark_matches(rows, asked.limit(0)).collect() == []
 
 
+def leaks(spark, questions, texts):
+    """Documents and questions that match, numbered from 0."""
+    asked = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {(r.doc_id, r.item_id, r.reworded) for r in decontaminate.benchmark_matches(docs, asked).collect()}
+
+
+def test_verbatim_questions_in_any_case_and_place(spark):
+    capital = "What is the capital of France?"
+    rivers = "Through which towns do the rivers Rhine, Main and Neckar flow before they reach Mainz and Cologne?"
+    texts = ["Question: " + capital, "They asked: so, " + capital, capital.lower(), capital.upper(), "Paris is the capital of France.",
+             rivers.lower(), rivers.replace(" ", "\n"), rivers.title()]
+    assert leaks(spark, [capital, rivers], texts) == {(i, i // 5, False) for i in (0, 1, 2, 3, 5, 6, 7)}
+
+
 def test_license_phrases_and_notices(spark):
     rows = [(1, "cc by-nc cc by nc x CC BY NC"), (2, None), (3, "Permission is hereby granted, free of charge, to any man obtaining a copy of this software.")]
     found = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
