@@ -26,6 +26,15 @@ NUMBER, UNIT, NAME = "0number0", "0unit0", "0name0"
 # A capitalised word, except after a word in capitals. The capital is tried first, as few characters are one.
 CAPITALISED = r"\p{Lu}(?<![\p{L}\p{N}]\p{Lu})(?<!\p{Lu}\s\p{Lu})\p{L}*(?![\p{L}\p{N}])"
 CAPITALISED_INSIDE = r"(?<=[\p{Ll}\p{N},;:]\s)\p{Lu}\p{L}*(?![\p{L}\p{N}])"
+# Words that begin sentences and are no names, besides those that questions also have in lower case.
+OPENERS = """
+a after all an and are as at before both but by can could did do does each every find for from given had has have he her his how i if in is it
+its let many most no not of on once one or our she should since so some that the their then there these they this those to two under was we were
+what when where which while who whom whose why will with would you your
+das der die ein eine er es in ist sie wann warum was welche welcher welches wenn wer wie wieviel wo
+combien comment de des elle en est il la le les où pourquoi quand que quel quelle quels quelles qui si un une
+como cómo cual cuál cuando cuándo cuanto cuánto cuántos cuántas donde dónde el ella en es la las los por que qué quien quién si un una
+""".split()
 
 
 def _joined(text: Column) -> Column:
@@ -56,11 +65,22 @@ def _places(words: Column, test) -> Column:
 
 def _questions(benchmark: DataFrame) -> DataFrame:
     """``item_id, words, n, hashes, slots`` of every question: ``hashes`` has a list for each window, ``slots`` the places of values.
+
+    A capitalised word that begins a sentence is a name if it is also
+    capitalised inside one, or if it is no opener and no question has it in
+    lower case.
     """
     items = _words(benchmark.select("item_id", "text").dropna().distinct()).filter(F.size("frame") >= SHORTEST)
     items = items.withColumn("inside", _frame(F.col("joined"), CAPITALISED_INSIDE)).drop("text", "joined")
     at = lambda column, i: F.get(column, i)
-    slots = _places(F.col("frame"), lambda i: at("frame", i).isin(NUMBER, UNIT) | (at("inside", i) == NAME))
+    pick = lambda test: F.array_distinct(F.transform(_places(F.col("frame"), test), lambda i: at("words", i)))
+    items = items.withColumn("names", pick(lambda i: at("inside", i) == NAME)).withColumn("capitalised", pick(lambda i: at("frame", i) == NAME))
+    lower = items.select(F.explode(F.array_intersect("words", "frame")).alias("word")).distinct()
+    usual = items.select("item_id", F.explode("capitalised").alias("word")).join(lower, "word", "left_semi").groupBy("item_id").agg(F.collect_set("word").alias("usual"))
+    items = items.join(usual, "item_id", "left").withColumn("names", F.array_union(
+        "names", F.array_except("capitalised", F.concat(F.lit(OPENERS), F.coalesce("usual", F.array().cast("array<string>"))))))
+    slots = _places(F.col("frame"), lambda i: at("frame", i).isin(NUMBER, UNIT) | (
+        (at("inside", i) == NAME) | (at("frame", i) == NAME) & F.array_contains("names", at("words", i))))
 
     # Documents may have the first word of a sentence in lower case, or all words.
     n = F.least(F.size("frame"), F.lit(WINDOW))

@@ -182,6 +182,14 @@ def test_verbatim_questions_in_any_case_and_place(spark):
     assert leaks(spark, [capital, rivers], texts) == {(i, i // 5, False) for i in (0, 1, 2, 3, 5, 6, 7)}
 
 
+def test_questions_with_other_names_at_sentence_starts(spark):
+    apples = "{0} has {1} apples. {0} buys {2} more apples. How many apples does {0} have now?"
+    pears = "{0} has {1} pears. {0} buys {2} more. How many are there?"
+    asked = [t.format("Tom", 3, 5) for t in (apples, pears)]
+    texts = [t.format("Anna", 7, 9) for t in (apples, pears)] + ["Solve this: " + asked[1], apples.format("Anna", 7, 9).replace("does Anna", "does Carl")]
+    assert leaks(spark, asked, texts) == {(0, 0, True), (1, 1, True), (2, 1, False)}
+
+
 def test_license_phrases_and_notices(spark):
     rows = [(1, "cc by-nc cc by nc x CC BY NC"), (2, None), (3, "Permission is hereby granted, free of charge, to any man obtaining a copy of this software.")]
     found = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
