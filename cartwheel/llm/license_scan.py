@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-SENTENCE_END = r"(?<=[.!?;])\s+|\n+"
+# Notices are wrapped over lines, so only an empty line ends a sentence without a mark.
+SENTENCE_END = r"(?<=[.!?])\s+|\n\s*\n"
 
 # Phrases, and the license each one names.
 PHRASES = {

@@ -197,6 +197,17 @@ def test_license_phrases_and_notices(spark):
     assert (found[2].n_words, found[2].first_word, found[2].labels, found[3].base_labels, found[3].labels) == (0, None, "", "", "mit")
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    texts = {
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following\n# conditions are met:",
+        "gpl-3": " * it under the terms of the GNU General Public License as published by\r\n * the Free Software Foundation, either version 3 of the License, or\r\n * (at your option) any later version.",
+        "apache-2": 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.',
+        "": "All seats are taken\n\nRights of way\n\nReserved",
+    }
+    found = license_scan.notice_matches(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert {(r.doc_id, r.label) for r in found} == {(label, label) for label in texts if label}
+
+
 def test_shards_are_even_and_keep_copies_together(docs, nothing):
     found = sharding.shard_documents(docs, 4).collect()
     size, slots = collections.Counter(), collections.defaultdict(list)
