@@ -4,7 +4,8 @@ Passages are pasted anywhere, so line breaks do not delimit them. Paragraphs
 are therefore stretches of ``STRETCH`` words that begin at anchors chosen by
 the text itself: in each run of ``REACH`` words the one with the smallest hash.
 Wherever a passage of STRETCH + REACH words or more is pasted, it brings at
-least one whole paragraph with it.
+least one whole paragraph with it. A near copy has changes at several places
+only if it is long, so one of its paragraphs differs in one word at most.
 """
 
 from __future__ import annotations
@@ -21,12 +22,20 @@ from cartwheel.llm.storage import keeps_result, saved
 
 STRETCH, REACH = 30, 20
 SHINGLE = 5
+# Paragraphs that meet are compared by word pairs: a changed word counts there like two words cut off at an end.
+PAIR = 2
 BAND_ROWS = 2
 _SEEDS = words.mix(np.arange(1, 65, dtype=np.uint64))
 
 
-def anchored_stretches(column: pa.Array):
-    """For each block of texts: text index and first word of every stretch, and hashes of its shingles (one row each)."""
+def percent_left(size: int, changes: int) -> int:
+    """Jaccard percentage of the ``size``-word shingles of two stretches that differ in so many words."""
+    whole = STRETCH - size + 1
+    return 100 * (whole - size * changes) // (whole + size * changes)
+
+
+def anchored_stretches(column: pa.Array, size: int = SHINGLE):
+    """For each block of texts: text index and first word of every stretch, and hashes of its ``size``-word shingles (one row each)."""
     data, offsets = words.text_bytes(column)
     for i, j in words.blocks(offsets, words.BLOCK_BYTES // 2):
         starts = offsets[i : j + 1] - offsets[i]
@@ -41,25 +50,27 @@ def anchored_stretches(column: pa.Array):
         anchor = np.unique(anchor[doc[: len(runs)] == doc[REACH - 1 :]])  # a text's anchors do not depend on its neighbours
         anchor = anchor[anchor + STRETCH <= len(h)]
         anchor = anchor[doc[anchor] == doc[anchor + STRETCH - 1]]
-        grams = words.ngram_hashes(h, SHINGLE)
+        grams = words.ngram_hashes(h, size)
         first = np.searchsorted(doc, doc[anchor])
-        yield i + doc[anchor], anchor - first, grams[anchor[:, None] + np.arange(STRETCH - SHINGLE + 1)]
+        yield i + doc[anchor], anchor - first, grams[anchor[:, None] + np.arange(STRETCH - size + 1)]
 
 
 @keeps_result
-def repeated_passages(docs: DataFrame, percent: int = 80, miss: float = 0.02) -> DataFrame:
+def repeated_passages(docs: DataFrame, changes: int = 1, miss: float = 0.02) -> DataFrame:
     """One row per paragraph that another document has too: ``doc_id, first_word, n_words, passage_id, removed``.
 
-    Paragraphs are the same passage when their sets of 5-word shingles have a
-    Jaccard similarity of ``percent`` or more, or are joined by a chain of
-    such links. ``passage_id`` names the group. The document with the smallest
+    Paragraphs are the same passage when they share as many word pairs as if
+    ``changes`` of their 30 words differed (up to 4), or are joined by a chain
+    of such links. One change also finds passages of 50 words or more that are
+    80% similar as a whole. ``passage_id`` names the group. The document with the smallest
     ``doc_id`` keeps the passage; in the others it is ``removed``. A pair at
     the threshold is missed with probability ``miss`` at most, an exact repeat
     never. Texts that are null or under 30 words, and rows without a
     ``doc_id``, have no paragraphs. Repeated rows count as one document. Other
     columns are ignored.
     """
-    bands = bands_for(percent, BAND_ROWS, miss)
+    percent = percent_left(PAIR, changes)
+    bands = bands_for(percent_left(SHINGLE, changes), BAND_ROWS, miss) if changes else 1
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").filter("doc_id is not null")
 
     def band(batches):
@@ -90,7 +101,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80, miss: float = 0.02) ->
             ids, wanted = batch.column("doc_id"), batch.column("places")
             owner = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
             asked = np.sort(owner << 32 | wanted.flatten().to_numpy().astype(np.int64))
-            for doc, at, grams in anchored_stretches(batch.column("text")):
+            for doc, at, grams in anchored_stretches(batch.column("text"), PAIR):
                 place = doc << 32 | at
                 own = np.flatnonzero(asked[np.minimum(np.searchsorted(asked, place), len(asked) - 1)] == place)
                 items = np.sort(grams[own], axis=1)

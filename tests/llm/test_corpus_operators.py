@@ -153,6 +153,17 @@ def test_pasted_passages_are_found(spark, nothing):
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def test_passages_with_a_changed_word_are_found(spark):
+    rng = random.Random(9)
+    some = lambda n: [rng.choice(VOCABULARY) + rng.choice(VOCABULARY) for _ in range(n)]
+    rows = []
+    for i in range(0, 40, 2):
+        passage = some(60)
+        rows += [(i, " ".join(some(70) + passage + some(70))), (i + 1, " ".join(some(40) + passage[:30] + ["other"] + passage[31:] + some(90)))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if not r.removed} == set(range(0, 40, 2)) and {r.doc_id for r in found if r.removed} == set(range(1, 40, 2))
+
+
 def test_passages_do_not_depend_on_how_texts_are_dealt_out(docs):
     found = [sorted(map(tuple, passages.repeated_passages(docs.repartition(n, "doc_id")).collect())) for n in (1, 7)]
     assert found[0] and found[0] == found[1]
