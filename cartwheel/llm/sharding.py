@@ -1,10 +1,10 @@
-"""Even shards that keep linked documents together, by balanced label propagation.
+"""Even shards that keep linked documents together.
 
-Linked documents start in shards drawn by a hash. In each round a document
-asks to move to the shard where most bytes of its group lie, among those with
-room left, and each shard admits as large a part of the askers as its room
-allows, again by a hash. Documents without links then fill every shard up to
-the same size, the smaller ones last.
+Large groups of linked documents are placed first, the largest ahead, each
+whole in the fullest shard that can take it. Only a group that fits nowhere is
+cut, over the shards with most room. Small groups then fill the rest whole.
+Documents without links level all shards to the same size, the smaller ones
+last.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from cartwheel.llm.ordering import running_total
 from cartwheel.llm.storage import saved
 
-ROUNDS = 6
+# A group with more than this part of a shard is placed by itself; there are at most shards / LARGE of them.
+LARGE = 0.01
 
 
 def _loads(rows: DataFrame, shards: int) -> list[int]:
@@ -24,26 +25,47 @@ def _loads(rows: DataFrame, shards: int) -> list[int]:
     return [int(found.get(s, 0)) for s in range(shards)]
 
 
-def propagate(linked: DataFrame, shards: int, capacity: float, rounds: int = ROUNDS) -> DataFrame:
-    """Shards for rows ``row, size, link``: rows of one ``link`` gather where they can without exceeding ``capacity`` bytes."""
-    state = saved(linked.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")), "labels")
-    for turn in range(rounds):
-        room = [max(0.0, capacity - load) for load in _loads(state, shards)]
-        votes = state.groupBy("link", "shard").agg(F.sum("size").alias("bytes"))
-        open_shards = [s for s in range(shards) if room[s] > 0]
-        # A group's fullest shard stays its first choice while full, so that its members there do not leave.
-        best = votes.groupBy("link").agg(F.max_by("shard", F.struct("bytes", "shard")).alias("home"),
-                                         F.max_by("shard", F.struct(F.col("shard").isin(open_shards), "bytes", "shard")).alias("wish"))
-        asking = state.join(best, "link").withColumn(
-            "moves", (F.col("shard") != F.col("home")) & (F.col("shard") != F.col("wish")) & F.col("wish").isin(open_shards))
-        asking = saved(asking, "moves")
-        demand = {r["wish"]: r["bytes"] for r in asking.filter("moves").groupBy("wish").agg(F.sum("size").alias("bytes")).collect()}
-        if not demand:
-            break
-        share = F.get(F.array(*[F.lit(min(1.0, room[s] / demand[s]) if demand.get(s) else 0.0) for s in range(shards)]), F.col("wish"))
-        draw = F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(1 << 30)) / (1 << 30)
-        state = saved(asking.select("row", "size", "link", F.when(F.col("moves") & (draw < share), F.col("wish")).otherwise(F.col("shard")).alias("shard")), "labels")
-    return state
+def _place(sizes: list[int], room: list[float]) -> list[list[tuple[int, float]]]:
+    """Shards and bytes there for each group, given from the largest to the smallest; takes them from ``room``."""
+    placed = []
+    for size in sizes:
+        fits = [s for s, r in enumerate(room) if r >= size]
+        shards, parts, left = [min(fits, key=lambda s: room[s])] if fits else sorted(range(len(room)), key=lambda s: -room[s]), [], float(size)
+        for s in shards:
+            part = min(left, room[s])
+            if part > 0:
+                parts.append((s, part))
+                room[s], left = room[s] - part, left - part
+        placed.append(parts or [(shards[0], float(size))])
+    return placed
+
+
+def gather(linked: DataFrame, shards: int, capacity: float) -> DataFrame:
+    """``row, size, shard`` for rows ``row, size, link``: groups of one ``link`` stay whole where a shard of ``capacity`` bytes can take them."""
+    spark = linked.sparkSession
+    groups = saved(linked.groupBy("link").agg(F.sum("size").alias("bytes")), "groups")
+    large = groups.filter(F.col("bytes") > LARGE * capacity).orderBy(F.desc("bytes"), "link").collect()
+    room = [capacity] * shards
+    placed = _place([g["bytes"] for g in large], room)
+    link = linked.schema["link"].dataType.simpleString()
+    whole = [(g["link"], parts[0][0]) for g, parts in zip(large, placed) if len(parts) == 1]
+    cut = [(g["link"], parts) for g, parts in zip(large, placed) if len(parts) > 1]
+    small = _fill(groups.filter(F.col("bytes") <= LARGE * capacity).select(F.col("link").alias("row"), F.col("bytes").alias("size")), room)
+    # The lists of large groups are short, and their rows many.
+    found = linked.join(F.broadcast(spark.createDataFrame(whole, f"link {link}, shard int")), "link").select("row", "size", "shard")
+    found = found.union(linked.join(small.select(F.col("row").alias("link"), "shard"), "link").select("row", "size", "shard"))
+    if cut:
+        ends, labels, at = [], [], 0.0
+        for _, parts in cut:
+            for shard, part in parts:
+                at += part
+                ends.append(F.lit(at))
+                labels.append(F.lit(shard))
+        turns = spark.createDataFrame([(key, turn) for turn, (key, _) in enumerate(cut)], f"link {link}, turn int")
+        rows = running_total(linked.join(F.broadcast(turns), "link").select("row", "size", "turn"), ["turn", "row"], "size", "at")
+        piece = F.size(F.filter(F.array(*ends[:-1]), lambda e: e <= F.col("at") + F.col("size") / 2))
+        found = found.union(rows.select("row", "size", F.get(F.array(*labels), piece).alias("shard")))
+    return saved(found, "gathered")
 
 
 def _fill(rows: DataFrame, room: list[float]) -> DataFrame:
@@ -62,8 +84,8 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every document; all shards hold about the same number of bytes.
 
     ``size`` is the text's UTF-8 bytes plus 1. Documents with equal texts are
-    linked; a group too large for one shard is spread over as few as its size
-    and the others' allow. ``slot`` numbers the documents of a shard from 0. A
+    linked; a group that fits no shard is spread over as few as its size and
+    the others' allow. ``slot`` numbers the documents of a shard from 0. A
     null text has no bytes and no links. Repeated rows are placed each. Other
     columns are ignored.
     """
@@ -78,7 +100,7 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
 
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.avg("size"), F.lit(0.0))).first()
     capacity = total[0] / shards
-    gathered = propagate(linked, shards, capacity).select("row", "size", "shard")
+    gathered = gather(linked, shards, capacity)
     single = saved(rows.select("row", "size").join(gathered.select("row"), "row", "left_anti"), "single")
     large, small = single.filter(F.col("size") > total[1]), single.filter(F.col("size") <= total[1])
     loads = _loads(gathered, shards)

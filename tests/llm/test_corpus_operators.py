@@ -234,6 +234,17 @@ def test_shards_are_even_and_keep_copies_together(docs, nothing):
     assert sharding.shard_documents(nothing).count() == 0
 
 
+def test_groups_of_copies_are_cut_only_if_too_large(spark):
+    texts = ["one text in a third of the rows"] * 1000 + [f"a pair of equal texts, number {i:04}" for i in range(900) for _ in range(2)] + [f"a text of its own {i}" for i in range(200)]
+    found = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect()
+    shards, size = collections.defaultdict(set), collections.Counter()
+    for r in found:
+        shards[texts[r.doc_id]].add(r.shard)
+        size[r.shard] += r.size
+    assert len(found) == len(texts) and len(shards.pop(texts[0])) <= 3 and all(len(s) == 1 for s in shards.values())
+    assert len(size) == 8 and max(size.values()) - min(size.values()) <= 100
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
