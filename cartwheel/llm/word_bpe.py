@@ -46,7 +46,7 @@ def load(path: str) -> WordBpe:
     return _loaded[path]
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """Byte-level BPE writes each byte as one printable character: itself if printable, else from U+0100 on."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
@@ -67,7 +67,7 @@ class WordBpe:
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(pattern)
         self.longest = max(map(len, self.vocab))
-        self.symbols = _byte_symbols()
+        self.symbols = byte_symbols()
         self.fits: dict[tuple[str, str], bool] = {}
         self.chunks: dict[str, tuple[bytes, bytes]] = {"": (b"", b"")}
 
