@@ -14,6 +14,8 @@ in a tree.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,7 +33,8 @@ FAN_IN, LEVELS = 32, 3
 # Id pairs that hold one in so many of all (document, pair) rows, or more, are common; there are no more of them than this.
 COMMON = 100_000
 ID_BITS = 20
-SLICE = 1 << 22
+SLICE_TOKENS = 1 << 19
+HELD_PAIRS = 1 << 22
 
 INTS = T.ArrayType(T.IntegerType())
 FRAGMENT = T.StructType([
@@ -40,32 +43,65 @@ FRAGMENT = T.StructType([
 ])
 
 
-def _fragments(texts: pa.Array, first: np.ndarray, last: np.ndarray, byte_tokenizer: str, piece_tokenizer: str) -> list[pa.Array]:
-    """The fragments of ``texts``: the tokens that end after byte ``first`` and up to byte ``last`` of each."""
-    vocabularies = chunks.load(byte_tokenizer), chunks.load(piece_tokenizer)
+def _cut_rows(data: np.ndarray, starts: np.ndarray, vocabularies: tuple[chunks.Vocabulary, ...]) -> list[pa.Array]:
+    """Both token rows of every text between ``starts``, and their cuts: the columns of :data:`FRAGMENT`."""
+    encoded = [chunks.encode_block(data, starts, v) for v in vocabularies]
+    exact = encoded[0][2] & encoded[1][2]
+    sides = []
+    for vocabulary, (ids, own, _) in zip(vocabularies, encoded):
+        text = np.repeat(np.arange(len(exact)), np.diff(own))
+        before = np.concatenate([[0], np.cumsum(vocabulary.sizes[ids])])
+        keep = exact[text]
+        end = before[1:] + (starts[:-1] - before[own[:-1]])[text]
+        sides.append((ids[keep], np.concatenate([[0], np.cumsum(keep)])[own], end[keep]))
+    columns = [pa.array(exact), *[chunks.list_array(ids, own) for ids, own, _ in sides]]
+    for (_, own, ends), (_, _, others) in (sides, sides[::-1]):
+        shared = np.zeros(starts[-1] + 1, bool)
+        shared[others] = True
+        at = np.flatnonzero(shared[ends])
+        cuts = np.searchsorted(at, own)
+        columns.append(chunks.list_array(at + 1 - np.repeat(own[:-1], np.diff(cuts)), cuts))
+    return columns
+
+
+def _align(texts: pa.Array, vocabularies: tuple[chunks.Vocabulary, ...]) -> Iterator[tuple[int, int, list[pa.Array]]]:
+    """Runs ``i, j`` of texts with the columns of :data:`FRAGMENT` and the notation of their groups.
+
+    Both tokenizers start anew at every chunk, so each distinct chunk is aligned once.
+    """
     data, offsets = words.text_bytes(texts)
-    out = []
     for i, j in words.blocks(offsets, chunks.BLOCK_BYTES):
-        starts = offsets[i : j + 1] - offsets[i]
-        found = chunks.Chunks(data[offsets[i] : offsets[j]], starts)
-        encoded = [found.ids(v) for v in vocabularies]
-        exact = encoded[0][2] & encoded[1][2]
-        sides = []
-        for vocabulary, (ids, own, _) in zip(vocabularies, encoded):
-            text = np.repeat(np.arange(j - i), np.diff(own))
-            before = np.concatenate([[0], np.cumsum(vocabulary.sizes[ids])])
-            end = before[1:] - before[own[:-1]][text]
-            keep = exact[text] & (end > first[i:j][text]) & (end <= last[i:j][text])
-            sides.append((ids[keep], np.concatenate([[0], np.cumsum(keep)])[own], (end + starts[text])[keep]))
-        columns = [pa.array(exact), *[chunks.list_array(ids, own) for ids, own, _ in sides]]
-        for (_, own, ends), (_, _, others) in (sides, sides[::-1]):
-            shared = np.zeros(starts[-1] + 1, bool)
-            shared[others] = True
-            at = np.flatnonzero(shared[ends])
-            cuts = np.searchsorted(at, own)
-            columns.append(chunks.list_array(at + 1 - np.repeat(own[:-1], np.diff(cuts)), cuts))
-        out.append(columns)
-    return [pa.chunked_array(c).combine_chunks() for c in zip(*out)]
+        of_text, which, distinct = chunks.distinct_chunks(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
+        exact, *rows = _cut_rows(*words.text_bytes(distinct), vocabularies)
+        inexact = np.concatenate([[0], np.cumsum(~exact.to_numpy(zero_copy_only=False)[which])])[of_text]
+        exact = np.diff(inexact) == 0
+        keep = np.repeat(exact, np.diff(of_text))
+        which, of_text = which[keep], np.concatenate([[0], np.cumsum(keep)])[of_text]
+        columns = {}
+        for side, ids, cuts in (("a", rows[0], rows[2]), ("b", rows[1], rows[3])):
+            size, n_cuts = ids.value_lengths().to_numpy().astype(np.int64), cuts.value_lengths().to_numpy().astype(np.int64)
+            own, own_ends = chunks.gather(ids.flatten().to_numpy(), np.cumsum(size) - size, size, which)
+            before = np.concatenate([[0], own_ends])
+            ends, cut_ends = chunks.gather(cuts.flatten().to_numpy(), np.cumsum(n_cuts) - n_cuts, n_cuts, which)
+            first = np.repeat(before[of_text[:-1]], np.diff(of_text))  # ids before the text that a chunk is in
+            ends = ends + np.repeat(before[:-1] - first, n_cuts[which])
+            columns[f"{side}_ids"] = chunks.list_array(own, before[of_text])
+            columns[f"{side}_ends"] = chunks.list_array(ends, np.concatenate([[0], cut_ends])[of_text])
+        notation = pa.ListArray.from_arrays(pa.array(of_text, pa.int32()), _notation(*rows).take(pa.array(which)))
+        yield i, j, [pa.array(exact), *[columns[c] for c in FRAGMENT.names[1:]], pc.binary_join(notation, ";")]
+
+
+def _within(fragment: list[pa.Array], first: int, last: int, vocabularies: tuple[chunks.Vocabulary, ...]) -> list[pa.Array]:
+    """What a fragment has after byte ``first`` and up to byte ``last``: tokens and cuts by where they end."""
+    exact, a_ids, b_ids, a_ends, b_ends = fragment
+    columns = {"exact": exact}
+    for side, ids, cuts, vocabulary in (("a", a_ids, a_ends, vocabularies[0]), ("b", b_ids, b_ends, vocabularies[1])):
+        ids, cuts = ids.flatten().to_numpy(), cuts.flatten().to_numpy()
+        ends = np.cumsum(vocabulary.sizes[ids])
+        i, j = np.searchsorted(ends, [first, last], "right")
+        for name, values in ((f"{side}_ids", ids[i:j]), (f"{side}_ends", cuts[(cuts > i) & (cuts <= j)] - i)):
+            columns[name] = chunks.list_array(values, np.array([0, len(values)]))
+    return [columns[c] for c in FRAGMENT.names]
 
 
 def _byte_ranges(text: str, size: int) -> list[tuple[str, int, int]]:
@@ -75,7 +111,7 @@ def _byte_ranges(text: str, size: int) -> list[tuple[str, int, int]]:
     words goes with the one before it, so no run is encoded more than twice.
     """
     data = text.encode()
-    breaks = np.concatenate([[0], chunks.chunk_breaks(np.frombuffer(data, np.uint8)), [len(data)]])
+    breaks = np.concatenate([[0], np.flatnonzero(chunks.chunk_breaks(np.frombuffer(data, np.uint8))), [len(data)]])
     edges = np.arange(0, len(data), size)
     edges = edges[edges - breaks[np.searchsorted(breaks, edges, "right") - 1] < size]
     low = breaks[np.searchsorted(breaks, edges, "right") - 1].tolist()
@@ -129,14 +165,14 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str,
     fragment = T.StructType([*key, *FRAGMENT])
     result = T.StructType([docs.schema["doc_id"], *FRAGMENT.fields[1:], T.StructField("groups", T.StringType())])
 
+    load = lambda: (chunks.load(byte_tokenizer), chunks.load(piece_tokenizer))
+
     def align(batches):
         for batch in batches:
             text = pc.fill_null(batch.column("text"), "")
             text = pc.if_else(pc.equal(text, ""), text, pc.binary_join_element_wise("", text, " "))
-            for k in range(0, len(text), 2000):
-                part = text[k : k + 2000]
-                _, *columns = _fragments(part, np.zeros(len(part)), np.full(len(part), np.inf), byte_tokenizer, piece_tokenizer)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[k : k + 2000], *columns, _notation(*columns)], names=result.names)
+            for i, j, (_, *columns) in _align(text, load()):
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[i:j], *columns], names=result.names)
 
     def cut(batches):
         for batch in batches:
@@ -146,10 +182,11 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str,
 
     def encode(batches):
         for batch in batches:
-            bounds = batch.column("first").to_numpy(), batch.column("last").to_numpy()
-            if batch.num_rows:
-                columns = _fragments(batch.column("text"), *bounds, byte_tokenizer, piece_tokenizer)
-                yield pa.RecordBatch.from_arrays([*batch.select(key.names).columns, *columns], names=fragment.names)
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1)
+                _, _, (*columns, _) = next(_align(row.column("text"), load()))
+                columns = _within(columns, row.column("first")[0].as_py(), row.column("last")[0].as_py(), load())
+                yield pa.RecordBatch.from_arrays([*row.select(key.names).columns, *columns], names=fragment.names)
 
     def join(parts: pa.Table) -> pa.Table:
         parts = parts.sort_by("part")
@@ -171,6 +208,19 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str,
     return docs.filter(~long).mapInArrow(align, result).unionByName(parts.mapInArrow(finish, result))
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of texts with a bounded number of tokens; a longer text is a run of its own."""
+    total = np.concatenate([[0], np.cumsum(batch.column("a_ids").value_lengths().to_numpy())])
+    for i, j in words.blocks(total, SLICE_TOKENS):
+        yield batch.slice(i, j - i)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.diff(first, append=len(keys))
+
+
 def _linked_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct id pairs linked in each text of a batch: text, pair (as one number) and links, in order."""
     sides, text = [], None
@@ -180,46 +230,32 @@ def _linked_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nda
         size = ids.value_lengths().to_numpy()
         bounds = ends.flatten().to_numpy() + (np.cumsum(size) - size)[text]
         group = np.repeat(np.arange(len(bounds)), np.diff(bounds, prepend=0))
-        found, times = np.unique(group << ID_BITS | ids.flatten().to_numpy(), return_counts=True)
+        found, times = _distinct(group << ID_BITS | ids.flatten().to_numpy())
         sides.append((found >> ID_BITS, found & (1 << ID_BITS) - 1, times))
     (a_group, a, a_times), (b_group, b, b_times) = sides
     begin = np.searchsorted(b_group, np.arange(len(text) + 1))
     partners = np.diff(begin)[a_group]
-    total = np.concatenate([[0], np.cumsum(partners)])
-    keys, links, i = [], [], 0
-    while i < len(a):
-        j = max(i + 1, int(np.searchsorted(total, total[i] + SLICE, "right")) - 1)
-        one = np.repeat(np.arange(i, j), partners[i:j])
-        other = begin[a_group[one]] + np.arange(len(one)) - (total[one] - total[i])
-        key, times = _summed((text[a_group[one]] << ID_BITS | a[one]) << ID_BITS | b[other], a_times[one] * b_times[other])
-        keys.append(key)
-        links.append(times)
-        i = j
-    key, times = _summed(np.concatenate(keys), np.concatenate(links)) if keys else (np.zeros(0, np.int64), np.zeros(0, np.int64))
-    return key >> 2 * ID_BITS, key & (1 << 2 * ID_BITS) - 1, times
-
-
-def _summed(key: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and the sum of each one's values."""
-    if not len(key):
-        return key, value
-    order = np.argsort(key, kind="stable")
-    key = key[order]
-    first = np.flatnonzero(np.diff(key, prepend=key[0] - 1))
-    return key[first], np.add.reduceat(value[order], first)
+    one = np.repeat(np.arange(len(a)), partners)
+    other = np.arange(len(one)) - np.repeat(np.cumsum(partners) - partners - begin[a_group], partners)
+    keys, links = (text[a_group[one]] << ID_BITS | a[one]) << ID_BITS | b[other], a_times[one] * b_times[other]
+    distinct, times = _distinct(keys)
+    repeated = np.flatnonzero(links > 1)  # an id that a group holds more than once
+    np.add.at(times, np.searchsorted(distinct, keys[repeated]), links[repeated] - 1)
+    return distinct >> 2 * ID_BITS, distinct & (1 << 2 * ID_BITS) - 1, times
 
 
 def _count_pairs(batches):
-    """Of how many texts each pair is linked in, added up within a task before they leave it."""
-    pair, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    """Of how many texts each pair is linked in, added up over many texts before it leaves the task."""
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in _distinct(np.concatenate(found))], names=["pair", "n"])
+
+    held = [np.zeros(0, np.int64)]
     for batch in batches:
-        for k in range(0, batch.num_rows, 2000):
-            _, found, _ = _linked_pairs(batch.slice(k, 2000))
-            pair, n = _summed(np.concatenate([pair, found]), np.concatenate([n, np.ones(len(found), np.int64)]))
-        if len(pair) > SLICE:
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], names=["pair", "n"])
-            pair, n = pair[:0], n[:0]
-    yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], names=["pair", "n"])
+        held.append(batch.column("pairs").flatten().to_numpy())
+        if sum(map(len, held)) > HELD_PAIRS:
+            yield counted(held)
+            held = held[:1]
+    yield counted(held)
 
 
 STATISTICS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -242,42 +278,50 @@ def link_statistics(aligned: DataFrame) -> DataFrame:
     """
     tokens = FRAGMENT.names[1:]
     others = [c for c in aligned.columns if c not in (*tokens, *STATISTICS)]
-    texts = saved(aligned.select(*others, *tokens, F.monotonically_increasing_id().alias("_row")), "aligned")
+    lists = [T.StructField(c, T.ArrayType(T.LongType())) for c in ("pairs", "links")]
+    kept = [aligned.schema[c] for c in others] + [T.StructField("_row", T.LongType())]
+    linked = T.StructType([*kept, *[T.StructField(c, T.LongType()) for c in STATISTICS[:4]], *lists])
+    scored = T.StructType([*kept, *[T.StructField(c, T.LongType()) for c in STATISTICS], *lists])
+
+    def as_lists(text: np.ndarray, n: int, *columns: np.ndarray) -> list[pa.Array]:
+        offsets = pa.array(np.concatenate([[0], np.cumsum(np.bincount(text, minlength=n))]), pa.int32())
+        return [pa.ListArray.from_arrays(offsets, pa.array(c, pa.int64())) for c in columns]
 
-    counts = saved(texts.select(*tokens).mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pair-counts")
+    def link(batches):
+        for whole in batches:
+            for batch in _slices(whole):
+                text, pair, links = _linked_pairs(batch)
+                n = [batch.column(c).value_lengths().cast(pa.int64()) for c in ("a_ids", "b_ids", "a_ends")]
+                n.append(pa.array(np.bincount(text, links, batch.num_rows).astype(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.select([*others, "_row"]).columns, *n, *as_lists(text, batch.num_rows, pair, links)], names=linked.names)
+
+    rows = aligned.select(*others, F.monotonically_increasing_id().alias("_row"), *tokens)
+    texts = saved(rows.mapInArrow(link, linked), "linked-pairs")
+    counts = saved(texts.select("pairs").mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pair-counts")
     first_id = F.shiftright("pair", ID_BITS).alias("a")
     most = F.broadcast(counts.groupBy(first_id).agg(F.max("n").alias("most")))  # a row for each id of a vocabulary
-    counts = counts.withColumn("a", first_id).join(most, "a").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    counts = counts.withColumn("a", first_id).join(most, "a").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
     is_common = F.col("n") * COMMON >= total
     common = counts.filter(is_common).toArrow().sort_by("pair")
-    known, known_n, known_best = (common.column(c).to_numpy() for c in ("pair", "n", "best"))
-
-    schema = T.StructType([
-        *[texts.schema[c] for c in (*others, "_row")], *[T.StructField(c, T.LongType()) for c in STATISTICS],
-        T.StructField("pairs", T.ArrayType(T.LongType())), T.StructField("links", T.ArrayType(T.LongType())),
-    ])
+    known, known_n, known_best = (np.append(common.column(c).to_numpy(), -1) for c in ("pair", "n", "best"))
 
     def score(batches):
-        for whole in batches:
-            for k in range(0, whole.num_rows, 2000):
-                batch = whole.slice(k, 2000)
-                text, pair, links = _linked_pairs(batch)
-                at = np.minimum(np.searchsorted(known, pair), max(len(known) - 1, 0))
-                found = known[at] == pair if len(known) else np.zeros(len(pair), bool)
-                total = lambda values, of: np.bincount(text[of], values[of], batch.num_rows).astype(np.int64)
-                n, best = (known_n[at], known_best[at]) if len(known) else (links, links)
-                rare = np.concatenate([[0], np.cumsum(np.bincount(text[~found], minlength=batch.num_rows))])
-                lists = [pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(v[~found])) for v in (pair, links)]
-                yield pa.RecordBatch.from_arrays([
-                    *batch.select([*others, "_row"]).columns, *[batch.column(c).value_lengths().cast(pa.int64()) for c in ("a_ids", "b_ids", "a_ends")],
-                    *[pa.array(v) for v in (total(links, slice(None)), total(links * best, found), total(links * n, found))], *lists,
-                ], names=schema.names)
-
-    scored = saved(texts.mapInArrow(score, schema), "scored")
-    rare = scored.select("_row", F.explode(F.arrays_zip("pairs", "links")).alias("x")).select("_row", "x.links", F.col("x.pairs").alias("pair"))
+        for batch in batches:
+            size = batch.column("pairs").value_lengths().to_numpy()
+            text = np.repeat(np.arange(batch.num_rows), size)
+            pair, links = (batch.column(c).flatten().to_numpy() for c in ("pairs", "links"))
+            at = np.searchsorted(known[:-1], pair)
+            found = known[at] == pair
+            sums = [np.bincount(text[found], (links * of[at])[found], batch.num_rows).astype(np.int64) for of in (known_best, known_n)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-2], *map(pa.array, sums), *as_lists(text[~found], batch.num_rows, pair[~found], links[~found])], names=scored.names)
+
+    texts = saved(texts.mapInArrow(score, scored), "scored")
+    rare = texts.select("_row", F.explode(F.arrays_zip("pairs", "links")).alias("x")).select("_row", "x.links", F.col("x.pairs").alias("pair"))
     rare = rare.join(counts.filter(~is_common), "pair").groupBy("_row").agg(
         F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("_best"), F.sum(F.col("links") * F.col("n")).alias("_sum"))
-    added = {"n_best": "_best", "count_sum": "_sum"}
-    return scored.join(rare, "_row", "left").select(
-        *others, *[F.col(c) + F.coalesce(added[c], F.lit(0)) if c in added else F.col(c) for c in STATISTICS]).toDF(*others, *STATISTICS)
+    more = {"n_best": "_best", "count_sum": "_sum"}
+    return texts.join(rare, "_row", "left").select(
+        *others, *STATISTICS[:4], *[(F.col(c) + F.coalesce(own, F.lit(0))).alias(c) for c, own in more.items()])

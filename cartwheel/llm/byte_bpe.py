@@ -30,7 +30,7 @@ def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
         for batch in batches:
             data, offsets = words.text_bytes(batch.column("text"))
             for i, j in words.blocks(offsets, chunks.BLOCK_BYTES):
-                ids, starts, _ = chunks.Chunks(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]).ids(vocabulary)
+                ids, starts, _ = chunks.encode_block(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], vocabulary)
                 before = np.concatenate([[0], np.cumsum(begun[ids])])
                 at = before[:-1] - inside[ids] - np.repeat(before[starts[:-1]], np.diff(starts))
                 yield pa.RecordBatch.from_arrays(
@@ -69,13 +69,12 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
 
     def decode(batches):
         vocabulary = chunks.load(ranks)
-        table, first = np.frombuffer(b"".join(vocabulary.pieces), np.uint8), np.cumsum(vocabulary.sizes) - vocabulary.sizes
         for batch in batches:
             column = batch.column("ids")
             texts = []
             for k in range(0, len(column), 1000):
                 part = column[k : k + 1000]
-                data, ends = chunks.gather(table, first, vocabulary.sizes, part.flatten().to_numpy())
+                data, ends = vocabulary.text_bytes(part.flatten().to_numpy())
                 counts = part.value_lengths().fill_null(0).to_numpy()
                 bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])].tolist()
                 raw = data.tobytes()

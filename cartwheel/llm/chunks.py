@@ -1,17 +1,19 @@
 """Token ids of whole texts from public BPE vocabularies, each distinct chunk of a block of texts encoded once.
 
-The tokenizers meant here never merge across a space that follows a printable
-ASCII character. Texts are cut there; the chunks are words with what is
-attached to them, few of which are distinct, so a library call for each
-distinct chunk and a look-up for the rest give the ids of all texts.
+The tokenizers meant here never merge across certain places, such as a space
+that follows a printable ASCII character. Texts are cut there. Few of the
+chunks are distinct, so encoding each distinct chunk once and looking up the
+rest gives the ids of all texts.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,21 +24,42 @@ from cartwheel.llm.word_bpe import byte_symbols
 
 # How texts are split before bytes are merged: contractions, letters, numbers and other signs, each with the space before it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 
+SHOWN, LETTER, SIGN = np.zeros((3, 256), bool)
+SHOWN[33:127] = True
+LETTER[[*range(65, 91), *range(97, 123)]] = True
+SIGN[list(b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~')] = True  # an apostrophe may go with the letters after it
+
+# Words of these letters are never split before bytes are merged.
+WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+WORDS_A_CALL = 500
+
+# Gives the ids of all chunks in any order, and where each chunk's begin and how many they are.
+Encoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]]
 _loaded: dict[str, Vocabulary] = {}
 
 
-@dataclass
 class Vocabulary:
-    """``encode`` gives the ids of each chunk, ``pieces`` the bytes of each id."""
+    """``encode`` gives the ids of chunks, ``pieces`` the bytes of each id.
+
+    A byte-level vocabulary never changes a text, and never merges letters with signs.
+    """
+
+    def __init__(self, pieces: list[bytes], encoder: Callable[[], Encoder], byte_level: bool):
+        self.pieces = pieces
+        self.sizes = np.array([len(p) for p in pieces], np.int64)
+        self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
+        self.byte_level = byte_level
+        self._encoder = encoder
 
-    encode: Callable[[list[str]], list[list[int]]]
-    pieces: list[bytes]
-    sizes: np.ndarray = field(init=False)
+    @cached_property
+    def encode(self) -> Encoder:
+        return self._encoder()
 
-    def __post_init__(self):
-        self.sizes = np.array([len(p) for p in self.pieces], np.int64)
+    def text_bytes(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all ``ids`` in a row, and where each id's end."""
+        return gather(self.bytes, np.cumsum(self.sizes) - self.sizes, self.sizes, ids)
 
 
 def _merged_pair(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes]:
@@ -50,29 +73,57 @@ def _merged_pair(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes]:
     return parts[0], parts[1]
 
 
-def _library_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
-    return lambda chunks: [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+def _in_a_row(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    size = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int32, int(size.sum())), size
+
+
+def _library_encoder(tokenizer: Tokenizer, sizes: np.ndarray) -> Encoder:
+    """Byte-level encoding. Words need no splitting, so many of them go into one call; the bytes of the ids tell them apart."""
+    merges, symbols = Tokenizer(tokenizer.model), dict(enumerate(byte_symbols()))
+    merges.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+
+    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        is_word = np.fromiter((WORD.fullmatch(c) is not None for c in chunks), bool, len(chunks))
+        words = [c.encode() for c, w in zip(chunks, is_word) if w]
+        calls = [b"\n".join(words[k : k + WORDS_A_CALL]).decode("latin-1").translate(symbols | {10: "\n"}) for k in range(0, len(words), WORDS_A_CALL)]
+        word_ids, _ = _in_a_row([e.ids for e in merges.encode_batch_fast(calls, add_special_tokens=False)])
+        ends = np.searchsorted(np.cumsum(sizes[word_ids]), np.cumsum([len(w) for w in words])) + 1
+        other_ids, other_size = _in_a_row(
+            [e.ids for e in tokenizer.encode_batch_fast([c for c, w in zip(chunks, is_word) if not w], add_special_tokens=False)])
+        size = np.empty(len(chunks), np.int64)
+        size[is_word], size[~is_word] = np.diff(ends, prepend=0), other_size
+        order = np.concatenate([np.flatnonzero(is_word), np.flatnonzero(~is_word)])
+        start = np.empty(len(chunks), np.int64)
+        start[order] = np.cumsum(size[order]) - size[order]
+        return np.concatenate([word_ids, other_ids]), start, size
+
+    return encode
 
 
 def _from_ranks(path: str) -> Vocabulary:
     with open(path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    symbols = byte_symbols()
-    shown = lambda token: "".join(symbols[b] for b in token)
     order = sorted(ranks, key=ranks.get)
-    merges = [tuple(map(shown, _merged_pair(t, ranks))) for t in order if len(t) > 1]
-    tokenizer = Tokenizer(models.BPE({shown(t): r for t, r in ranks.items()}, merges, ignore_merges=True))
-    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
-        pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-    return Vocabulary(_library_encoder(tokenizer), order)
+
+    def encoder() -> Encoder:
+        symbols = byte_symbols()
+        shown = lambda token: "".join(symbols[b] for b in token)
+        merges = [tuple(map(shown, _merged_pair(t, ranks))) for t in order if len(t) > 1]
+        tokenizer = Tokenizer(models.BPE({shown(t): r for t, r in ranks.items()}, merges, ignore_merges=True))
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        return _library_encoder(tokenizer, np.array([len(t) for t in order]))
+
+    return Vocabulary(order, encoder, byte_level=True)
 
 
 def _from_byte_level_file(path: str) -> Vocabulary:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are plain text
     byte_of = {s: b for b, s in enumerate(byte_symbols())}
-    tokens = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
-    return Vocabulary(_library_encoder(tokenizer), [bytes(byte_of[s] for s in t) for t in tokens])
+    pieces = [bytes(byte_of[s] for s in tokenizer.id_to_token(i)) for i in range(tokenizer.get_vocab_size())]
+    return Vocabulary(pieces, lambda: _library_encoder(tokenizer, np.array([len(p) for p in pieces])), byte_level=True)
 
 
 def _from_piece_model(path: str) -> Vocabulary:
@@ -83,12 +134,13 @@ def _from_piece_model(path: str) -> Vocabulary:
     ]
     space = [model.piece_to_id("▁")]
 
-    def encode(chunks: list[str]) -> list[list[int]]:
+    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         # The model puts a space before what it encodes, unless that is empty, so a chunk leaves its own out.
         found = model.encode([c[1:] for c in chunks], num_threads=1)
-        return [space if c == " " else ids for c, ids in zip(chunks, found)]
+        ids, size = _in_a_row([space if c == " " else f for c, f in zip(chunks, found)])
+        return ids, np.cumsum(size) - size, size
 
-    return Vocabulary(encode, pieces)
+    return Vocabulary(pieces, lambda: encode, byte_level=False)
 
 
 def load(path: str) -> Vocabulary:
@@ -100,31 +152,41 @@ def load(path: str) -> Vocabulary:
     return _loaded[path]
 
 
-def chunk_breaks(data: np.ndarray) -> np.ndarray:
-    """Places of the spaces that follow a printable ASCII character."""
-    return np.flatnonzero((data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127)) + 1
-
-
-class Chunks:
-    """The distinct chunks of the texts between ``starts``, and where each occurs."""
-
-    def __init__(self, data: np.ndarray, starts: np.ndarray):
-        cuts = np.union1d(starts, chunk_breaks(data))
-        self.text_starts = np.searchsorted(cuts, starts)
-        column = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
-        coded = column.dictionary_encode()
-        self.which = coded.indices.to_numpy()
-        self.distinct = coded.dictionary.to_pylist()
-
-    def ids(self, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, where each text's begin, and whether the ids hold exactly the text's bytes."""
-        found = vocabulary.encode(self.distinct)
-        exact = np.array([b"".join([vocabulary.pieces[i] for i in ids]) == c.encode() for ids, c in zip(found, self.distinct)], bool)
-        size = np.array([len(ids) for ids in found], np.int64)
-        flat = np.array([i for ids in found for i in ids], np.int32)
-        ids, ends = gather(flat, np.cumsum(size) - size, size, self.which)
-        inexact = np.concatenate([[0], np.cumsum(~exact[self.which])])[self.text_starts]
-        return ids, np.concatenate([[0], ends])[self.text_starts], inexact[1:] == inexact[:-1]
+def chunk_breaks(data: np.ndarray, letters_and_signs: bool = False) -> np.ndarray:
+    """Marks the spaces that follow a printable ASCII character and, on request, the places where letters and signs meet."""
+    before, here = data[:-1], data[1:]
+    marks = np.zeros(len(data), bool)
+    marks[1:] = (here == 32) & SHOWN[before]
+    if letters_and_signs:
+        marks[1:] |= (LETTER[before] & SIGN[here]) | (SIGN[before] & LETTER[here])
+    return marks
+
+
+def distinct_chunks(data: np.ndarray, starts: np.ndarray, letters_and_signs: bool = False) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The chunks of the texts between ``starts``: where each text's begin, which one each is, and the distinct ones."""
+    marks = np.append(chunk_breaks(data, letters_and_signs), True)
+    marks[starts] = True
+    cuts = np.flatnonzero(marks)
+    column = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))])
+    coded = column.dictionary_encode()
+    return np.searchsorted(cuts, starts), coded.indices.to_numpy(), coded.dictionary
+
+
+def encode_block(data: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of the texts between ``starts`` in a row, where each text's begin, and whether they hold exactly the text's bytes."""
+    of_text, which, distinct = distinct_chunks(data, starts, vocabulary.byte_level)
+    ids, ends = gather(*vocabulary.encode(distinct.to_numpy(zero_copy_only=False).tolist()), which)
+    id_starts = np.concatenate([[0], ends])[of_text]
+    if vocabulary.byte_level:
+        return ids, id_starts, np.ones(len(starts) - 1, bool)
+    got, ends = vocabulary.text_bytes(ids)
+    got_starts = np.concatenate([[0], ends])[id_starts]
+    exact = np.diff(got_starts) == np.diff(starts)
+    same = np.flatnonzero(exact)
+    size = np.diff(starts)
+    differs = gather(data, starts[:-1], size, same)[0] != gather(got, got_starts[:-1], size, same)[0]
+    exact[same] = np.diff(np.concatenate([[0], np.cumsum(differs)])[np.concatenate([[0], np.cumsum(size[same])])]) == 0
+    return ids, id_starts, exact
 
 
 def gather(values: np.ndarray, start: np.ndarray, size: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
