@@ -42,6 +42,9 @@ FRAGMENT = T.StructType([
     T.StructField("a_ends", INTS), T.StructField("b_ends", INTS),
 ])
 
+COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
+LINKS = [T.StructField(c, T.ArrayType(T.LongType())) for c in ("pairs", "links")]
+
 
 def _cut_rows(data: np.ndarray, starts: np.ndarray, vocabularies: tuple[chunks.Vocabulary, ...]) -> list[pa.Array]:
     """Both token rows of every text between ``starts``, and their cuts: the columns of :data:`FRAGMENT`."""
@@ -148,31 +151,89 @@ def _notation(a_ids: pa.Array, b_ids: pa.Array, a_ends: pa.Array, b_ends: pa.Arr
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(texts, pa.int32()), pc.binary_join_element_wise(*sides, "|")), ";")
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of texts with a bounded number of tokens; a longer text is a run of its own."""
+    total = np.concatenate([[0], np.cumsum(batch.column("a_ids").value_lengths().to_numpy())])
+    for i, j in words.blocks(total, SLICE_TOKENS):
+        yield batch.slice(i, j - i)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.diff(first, append=len(keys))
+
+
+def _linked_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct id pairs linked in each text of a batch: text, pair (as one number) and links, in order."""
+    sides, text = [], None
+    for side in "ab":
+        ids, ends = batch.column(f"{side}_ids"), batch.column(f"{side}_ends")
+        text = np.repeat(np.arange(len(ends)), ends.value_lengths().to_numpy())
+        size = ids.value_lengths().to_numpy()
+        bounds = ends.flatten().to_numpy() + (np.cumsum(size) - size)[text]
+        group = np.repeat(np.arange(len(bounds)), np.diff(bounds, prepend=0))
+        found, times = _distinct(group << ID_BITS | ids.flatten().to_numpy())
+        sides.append((found >> ID_BITS, found & (1 << ID_BITS) - 1, times))
+    (a_group, a, a_times), (b_group, b, b_times) = sides
+    begin = np.searchsorted(b_group, np.arange(len(text) + 1))
+    partners = np.diff(begin)[a_group]
+    one = np.repeat(np.arange(len(a)), partners)
+    other = np.arange(len(one)) - np.repeat(np.cumsum(partners) - partners - begin[a_group], partners)
+    keys, links = (text[a_group[one]] << ID_BITS | a[one]) << ID_BITS | b[other], a_times[one] * b_times[other]
+    distinct, times = _distinct(keys)
+    repeated = np.flatnonzero(links > 1)  # an id that a group holds more than once
+    np.add.at(times, np.searchsorted(distinct, keys[repeated]), links[repeated] - 1)
+    return distinct >> 2 * ID_BITS, distinct & (1 << 2 * ID_BITS) - 1, times
+
+
+def _links(rows: list[pa.Array]) -> list[pa.Array]:
+    """The columns :data:`COUNTS` and :data:`LINKS` of texts, from their token rows and cuts."""
+    out = []
+    for batch in _slices(pa.RecordBatch.from_arrays(rows, names=FRAGMENT.names[1:])):
+        text, pair, links = _linked_pairs(batch)
+        counts = [batch.column(c).value_lengths().cast(pa.int64()) for c in ("a_ids", "b_ids", "a_ends")]
+        out.append([*counts, pa.array(np.bincount(text, links, batch.num_rows).astype(np.int64)), *_as_lists(text, batch.num_rows, pair, links)])
+    return [pa.chunked_array(c).combine_chunks() for c in zip(*out)]
+
+
+def _as_lists(text: np.ndarray, n: int, *columns: np.ndarray) -> list[pa.Array]:
+    offsets = pa.array(np.concatenate([[0], np.cumsum(np.bincount(text, minlength=n))]), pa.int32())
+    return [pa.ListArray.from_arrays(offsets, pa.array(c, pa.int64())) for c in columns]
+
+
 def align_tokenizers(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Per document: ``doc_id``, the ids of both tokenizers, their cuts, and the ``groups`` between cuts as text.
+    """Per document: ``doc_id``, its token ``groups`` as text, their numbers, and the linked ``pairs`` of ids.
 
     ``byte_tokenizer`` (a) is a byte-level vocabulary, ``piece_tokenizer`` (b)
     a piece model; both encode the text after a space, with strings of special
-    tokens as plain text. ``a_ends`` and ``b_ends`` hold, for every group, how
-    many ids of the text precede its end. ``groups`` reads
-    ``a1,a2|b1;a3|b2,b3``. A text that is null or empty, or that either
-    tokenizer changes, has no tokens and no groups. Texts of over
-    ``range_bytes`` are encoded in ranges of that size by different tasks.
-    Repeated rows each give a row; other columns are ignored.
+    tokens as plain text. ``groups`` reads ``a1,a2|b1;a3|b2,b3``: all ids of
+    both in order. ``n_a``, ``n_b`` and ``n_groups`` count tokens and groups.
+    Every token is linked with all tokens of the other side in its group;
+    ``pairs`` has each distinct linked pair as ``a * 2 ** 20 + b``, ``links``
+    how often it is linked, ``n_links`` the sum. A text that is null or empty,
+    or that either tokenizer changes, has no tokens and no groups.
+
+    Texts of over ``range_bytes`` are encoded in ranges of that size by
+    different tasks. Ids are below 2 ** 20. Repeated rows each give a row;
+    other columns are ignored.
     """
     key = T.StructType([docs.schema["doc_id"], T.StructField("row", T.LongType()), T.StructField("part", T.IntegerType())])
     ranges = T.StructType([*key, T.StructField("text", T.StringType()), T.StructField("first", T.IntegerType()), T.StructField("last", T.IntegerType())])
     fragment = T.StructType([*key, *FRAGMENT])
-    result = T.StructType([docs.schema["doc_id"], *FRAGMENT.fields[1:], T.StructField("groups", T.StringType())])
+    counts = [T.StructField(c, T.LongType()) for c in COUNTS]
+    result = T.StructType([docs.schema["doc_id"], T.StructField("groups", T.StringType()), *counts, *LINKS])
 
     load = lambda: (chunks.load(byte_tokenizer), chunks.load(piece_tokenizer))
 
     def align(batches):
         for batch in batches:
-            text = pc.fill_null(batch.column("text"), "")
-            text = pc.if_else(pc.equal(text, ""), text, pc.binary_join_element_wise("", text, " "))
-            for i, j, (_, *columns) in _align(text, load()):
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[i:j], *columns], names=result.names)
+            size = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64)])
+            for low, high in words.blocks(size, chunks.BLOCK_BYTES):
+                text = pc.fill_null(batch.column("text")[low:high], "")
+                text = pc.if_else(pc.equal(text, ""), text, pc.binary_join_element_wise("", text, " "))
+                for i, j, (_, *rows, groups) in _align(text, load()):
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id")[low + i : low + j], groups, *_links(rows)], names=result.names)
 
     def cut(batches):
         for batch in batches:
@@ -196,8 +257,8 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str,
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1)
-                columns = row.select(FRAGMENT.names[1:]).columns
-                yield pa.RecordBatch.from_arrays([row.column("doc_id"), *columns, _notation(*columns)], names=result.names)
+                rows = row.select(FRAGMENT.names[1:]).columns
+                yield pa.RecordBatch.from_arrays([row.column("doc_id"), _notation(*rows), *_links(rows)], names=result.names)
 
     docs = docs.select("doc_id", "text")
     long = F.coalesce(F.octet_length("text") > range_bytes, F.lit(False))
@@ -208,42 +269,6 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str,
     return docs.filter(~long).mapInArrow(align, result).unionByName(parts.mapInArrow(finish, result))
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Runs of texts with a bounded number of tokens; a longer text is a run of its own."""
-    total = np.concatenate([[0], np.cumsum(batch.column("a_ids").value_lengths().to_numpy())])
-    for i, j in words.blocks(total, SLICE_TOKENS):
-        yield batch.slice(i, j - i)
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.sort(keys)
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.diff(first, append=len(keys))
-
-
-def _linked_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct id pairs linked in each text of a batch: text, pair (as one number) and links, in order."""
-    sides, text = [], None
-    for side in "ab":
-        ids, ends = batch.column(f"{side}_ids"), batch.column(f"{side}_ends")
-        text = np.repeat(np.arange(len(ends)), ends.value_lengths().to_numpy())
-        size = ids.value_lengths().to_numpy()
-        bounds = ends.flatten().to_numpy() + (np.cumsum(size) - size)[text]
-        group = np.repeat(np.arange(len(bounds)), np.diff(bounds, prepend=0))
-        found, times = _distinct(group << ID_BITS | ids.flatten().to_numpy())
-        sides.append((found >> ID_BITS, found & (1 << ID_BITS) - 1, times))
-    (a_group, a, a_times), (b_group, b, b_times) = sides
-    begin = np.searchsorted(b_group, np.arange(len(text) + 1))
-    partners = np.diff(begin)[a_group]
-    one = np.repeat(np.arange(len(a)), partners)
-    other = np.arange(len(one)) - np.repeat(np.cumsum(partners) - partners - begin[a_group], partners)
-    keys, links = (text[a_group[one]] << ID_BITS | a[one]) << ID_BITS | b[other], a_times[one] * b_times[other]
-    distinct, times = _distinct(keys)
-    repeated = np.flatnonzero(links > 1)  # an id that a group holds more than once
-    np.add.at(times, np.searchsorted(distinct, keys[repeated]), links[repeated] - 1)
-    return distinct >> 2 * ID_BITS, distinct & (1 << 2 * ID_BITS) - 1, times
-
-
 def _count_pairs(batches):
     """Of how many texts each pair is linked in, added up over many texts before it leaves the task."""
     def counted(found: list[np.ndarray]) -> pa.RecordBatch:
@@ -258,46 +283,22 @@ def _count_pairs(batches):
     yield counted(held)
 
 
-STATISTICS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+def link_statistics(aligned: DataFrame) -> DataFrame:
+    """How usual the links of each text are in the corpus, for rows of :func:`align_tokenizers`.
 
+    The count of an id pair is the number of texts that link it. ``n_best``
+    counts the links with the highest count of their first id, ties included;
+    ``count_sum`` adds up the counts of all links. Both replace the columns
+    ``pairs`` and ``links``; all other columns are kept.
 
-def link_statistics(aligned: DataFrame) -> DataFrame:
-    """How well the links of each text agree with the corpus, from what :func:`align_tokenizers` returns.
-
-    Every token of one tokenizer is linked with all tokens of the other in
-    its group. The count of an id pair is the number of texts that link it.
-    Per row: ``n_a`` and ``n_b`` tokens, ``n_groups``, ``n_links``, ``n_best``
-    (links with the highest count of their first id, ties included) and
-    ``count_sum`` (the counts of all links). The token and cut columns are
-    left out, other columns are kept, and one named like a new one is
-    replaced. Ids are below 2 ** 20.
-
-    Common pairs are looked up in a table sent to every task: those in at
-    least one of :data:`COMMON` (text, pair) rows, of which there can be no
-    more than that. The others, none of them hot, are joined by a shuffle.
+    Common pairs are looked up in a table sent to every task: those that hold
+    one in :data:`COMMON` of all (text, pair) rows or more, of which there can
+    be no more than that. The others, none of them hot, are joined by a shuffle.
     """
-    tokens = FRAGMENT.names[1:]
-    others = [c for c in aligned.columns if c not in (*tokens, *STATISTICS)]
-    lists = [T.StructField(c, T.ArrayType(T.LongType())) for c in ("pairs", "links")]
-    kept = [aligned.schema[c] for c in others] + [T.StructField("_row", T.LongType())]
-    linked = T.StructType([*kept, *[T.StructField(c, T.LongType()) for c in STATISTICS[:4]], *lists])
-    scored = T.StructType([*kept, *[T.StructField(c, T.LongType()) for c in STATISTICS], *lists])
-
-    def as_lists(text: np.ndarray, n: int, *columns: np.ndarray) -> list[pa.Array]:
-        offsets = pa.array(np.concatenate([[0], np.cumsum(np.bincount(text, minlength=n))]), pa.int32())
-        return [pa.ListArray.from_arrays(offsets, pa.array(c, pa.int64())) for c in columns]
-
-    def link(batches):
-        for whole in batches:
-            for batch in _slices(whole):
-                text, pair, links = _linked_pairs(batch)
-                n = [batch.column(c).value_lengths().cast(pa.int64()) for c in ("a_ids", "b_ids", "a_ends")]
-                n.append(pa.array(np.bincount(text, links, batch.num_rows).astype(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.select([*others, "_row"]).columns, *n, *as_lists(text, batch.num_rows, pair, links)], names=linked.names)
-
-    rows = aligned.select(*others, F.monotonically_increasing_id().alias("_row"), *tokens)
-    texts = saved(rows.mapInArrow(link, linked), "linked-pairs")
+    others = [c for c in aligned.columns if c not in ("pairs", "links", "n_best", "count_sum")]
+    texts = saved(aligned.select(*others, F.monotonically_increasing_id().alias("_row"), "pairs", "links"), "linked-pairs")
+    sums = [T.StructField(c, T.LongType()) for c in ("n_best", "count_sum")]
+    scored = T.StructType([*texts.schema.fields[:-2], *sums, *LINKS])
     counts = saved(texts.select("pairs").mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pair-counts")
     first_id = F.shiftright("pair", ID_BITS).alias("a")
     most = F.broadcast(counts.groupBy(first_id).agg(F.max("n").alias("most")))  # a row for each id of a vocabulary
@@ -316,7 +317,7 @@ def link_statistics(aligned: DataFrame) -> DataFrame:
             found = known[at] == pair
             sums = [np.bincount(text[found], (links * of[at])[found], batch.num_rows).astype(np.int64) for of in (known_best, known_n)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-2], *map(pa.array, sums), *as_lists(text[~found], batch.num_rows, pair[~found], links[~found])], names=scored.names)
+                [*batch.columns[:-2], *map(pa.array, sums), *_as_lists(text[~found], batch.num_rows, pair[~found], links[~found])], names=scored.names)
 
     texts = saved(texts.mapInArrow(score, scored), "scored")
     rare = texts.select("_row", F.explode(F.arrays_zip("pairs", "links")).alias("x")).select("_row", "x.links", F.col("x.pairs").alias("pair"))
@@ -324,4 +325,4 @@ def link_statistics(aligned: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("_best"), F.sum(F.col("links") * F.col("n")).alias("_sum"))
     more = {"n_best": "_best", "count_sum": "_sum"}
     return texts.join(rare, "_row", "left").select(
-        *others, *STATISTICS[:4], *[(F.col(c) + F.coalesce(own, F.lit(0))).alias(c) for c, own in more.items()])
+        *others, *[(F.col(c) + F.coalesce(own, F.lit(0))).alias(c) for c, own in more.items()])

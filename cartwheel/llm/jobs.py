@@ -113,6 +113,6 @@ def byte_level_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of tokens that cover the same bytes in two tokenizers, and how usual their links are in the corpus."""
     aligned = align_tokenizers(_table(spark, data_dir, "documents"), tokenizer_path(BYTE_BPE), tokenizer_path(PIECE_BPE))
-    digest = F.when(F.size("a_ids") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     return link_statistics(aligned.select("*", digest).drop("groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -132,7 +132,7 @@ def test_alignment_equals_a_walk_over_both_rows(docs, monkeypatch, range_bytes):
     most = collections.defaultdict(int)
     for (a, _), n in counts.items():
         most[a] = max(most[a], n)
-    rows = alignment.link_statistics(aligned.withColumn("n_a", F.lit("clash"))).collect()
+    rows = alignment.link_statistics(aligned.withColumn("n_best", F.lit("clash"))).collect()
     assert len(rows) == len(expected)
     for r in rows:
         groups = expected[r.doc_id]
