@@ -16,9 +16,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import approx, audits, hierarchy, insights, numbering, profiles, queries, reports
+from cartwheel.operators import approx, audits, baskets, hierarchy, insights, numbering, profiles, queries, reports, shopper_groups
 from cartwheel.operators import generate as gen
-from cartwheel.plans import generation, layout, loading, refresh
+from cartwheel.plans import generation, layout, loading, refresh, report_requests
 from cartwheel.session import fresh_dir
 from cartwheel.sources import storage
 from cartwheel.sources.tables import ShopTables, table_path
@@ -542,3 +542,52 @@ def late_items_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 def shopper_repeat_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shopper with two or more paid orders: paid orders, gaps between consecutive ones, approximate median gap."""
     return insights.shopper_repeat_interval(_t(spark, data_dir).order_headers)
+
+
+# Requests and upkeep ------------------------------------------------------------
+
+
+def run_report_requests(spark: SparkSession, data_dir: str, requests: str | list[dict] | None = None,
+                        folder: str | None = None) -> DataFrame:
+    """Run requested reports, save each and say why a request failed.
+
+    ``requests`` is a list, JSON text or the path of a JSON file. By default
+    every report is run once for 2025-01-01 to 2025-05-31 or for March 2025,
+    together with two faulty requests that show how failures are told.
+    """
+    t = _t(spark, data_dir)
+    if isinstance(requests, str):
+        requests = report_requests.read_requests(spark, requests)
+    elif requests is None:
+        whole = {"from_date": "2025-01-01", "to_date": "2025-05-31"}
+        march = {"from_date": "2025-03-01", "to_date": "2025-03-31"}
+        seller = t.sellers.agg(F.min("seller_id")).first()[0]
+        requests = [
+            {"report": "monthly_revenue_report", **whole},
+            {"report": "seller_performance_report", **whole},
+            {"report": "top_products_per_brand", "top_n": 5, **whole},
+            {"report": "orders_status_summary", **whole},
+            {"report": "daily_revenue_report", **march},
+            {"report": "seller_performance_report", "seller_id": seller, **march},
+            {"report": "weekly_revenue_report", **march},
+            {"report": "daily_revenue_report"},
+        ]
+    return report_requests.run_report_requests(t, requests, folder or fresh_dir(spark, "reports"))
+
+
+def merge_duplicate_shoppers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Accounts that share an e-mail address or phone number, united; orders and remaining shoppers are written to ``folder``."""
+    t, folder = _t(spark, data_dir), folder or fresh_dir(spark, "merged-shoppers")
+    path = table_path(folder, "shopper_groups")
+    storage.write_table(shopper_groups.shopper_groups(t.shoppers), path)
+    groups = spark.read.parquet(path)
+    storage.write_table(shopper_groups.merged_orders(t.order_headers, groups), table_path(folder, "order_headers"))
+    stay = groups.filter("shopper_id = kept_shopper_id").select("shopper_id")
+    storage.write_table(t.shoppers.distinct().join(stay, "shopper_id", "left_semi"), table_path(folder, "shoppers"))
+    return shopper_groups.group_report(t.order_headers, groups)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of products bought in one order, how often, and how much more often than chance."""
+    t = _t(spark, data_dir)
+    return baskets.products_bought_together(t.order_headers, t.order_items)

@@ -29,6 +29,13 @@ LOAD_COUNTS_SCHEMA = T.StructType(
     ]
 )
 
+# Items are checked against valid headers only, which is a rule of its own.
+NO_HEADER = "fk:order_id,order_date"
+ITEMS_BY_PRODUCT = TableSpec(
+    name=ORDER_ITEMS.name, schema=ORDER_ITEMS.schema, checks=ORDER_ITEMS.checks,
+    references=tuple(fk for fk in ORDER_ITEMS.references if fk.parent == "products"), row_key=ORDER_ITEMS.row_key,
+)
+
 
 def _all_present(cols: tuple[str, ...]) -> Column:
     cond = F.lit(True)
@@ -76,7 +83,7 @@ def flag_rows(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame],
     return flagged.select(*spec.columns, "broken_rules")
 
 
-def _quarantine_rows(flagged: DataFrame, table: str) -> DataFrame:
+def quarantine_rows(flagged: DataFrame, table: str) -> DataFrame:
     return flagged.filter(F.size("broken_rules") > 0).select(
         F.lit(table).alias("table_name"),
         "broken_rules",
@@ -100,15 +107,20 @@ def load_table(spark: SparkSession, spec: TableSpec, raw: DataFrame, parents: di
         written = storage.partition_by_month(valid, table_path(target, spec.name))
     else:
         written = storage.write_table(valid, table_path(target, spec.name), mode="replace", table=spec.name)
-    quarantined = storage.write_table(_quarantine_rows(staged, spec.name), table_path(quarantine, spec.name))
+    quarantined = storage.write_table(quarantine_rows(staged, spec.name), table_path(quarantine, spec.name))
     return rows_read, written, quarantined
 
 
-def load_catalog_tables(spark: SparkSession, source: str, target: str, quarantine: str, work: str) -> DataFrame:
-    """Load the catalogue and shopper tables in parent-first order; one count row per table."""
+def load_catalog_tables(spark: SparkSession, source: str, target: str, quarantine: str, work: str,
+                        facts: str | None = None) -> DataFrame:
+    """Load the catalogue and shopper tables in parent-first order; one count row per table.
+
+    Refused while fact tables built on them hold rows, in ``target`` or in the folder ``facts``.
+    """
     raw = {name: read_typed_table(spark, table_path(source, name), SPECS[name]) for name in CATALOGUE_ORDER}
     for name in CATALOGUE_ORDER:
-        storage.guard_dimension_replace(spark, target, name)
+        for folder in dict.fromkeys((target, facts or target)):
+            storage.guard_dimension_replace(spark, folder, name)
     rows = []
     for name in CATALOGUE_ORDER:
         spec = SPECS[name]
@@ -127,12 +139,8 @@ def load_order_facts(spark: SparkSession, source: str, dimensions: str, target:
     rows = [("order_headers", *load_table(spark, ORDER_HEADERS, headers, {"shoppers": shoppers}, target, quarantine,
                                           work, partition_months=True))]
     valid_headers = spark.read.parquet(table_path(target, "order_headers")).select("order_id", "order_date")
-    items_spec = TableSpec(
-        name=ORDER_ITEMS.name, schema=ORDER_ITEMS.schema, checks=ORDER_ITEMS.checks,
-        references=tuple(fk for fk in ORDER_ITEMS.references if fk.parent == "products"), row_key=ORDER_ITEMS.row_key,
-    )
     rows.append(("order_items", *load_table(
-        spark, items_spec, items, {"products": products}, target, quarantine, work, partition_months=True,
-        extra={"fk:order_id,order_date": (valid_headers, ("order_id", "order_date"))},
+        spark, ITEMS_BY_PRODUCT, items, {"products": products}, target, quarantine, work, partition_months=True,
+        extra={NO_HEADER: (valid_headers, ("order_id", "order_date"))},
     )))
     return spark.createDataFrame(rows, LOAD_COUNTS_SCHEMA)

@@ -7,6 +7,10 @@ except the snapshot, which rejects repeated keys), and records completion in
 a step ledger together with a fingerprint of its inputs. A rerun skips steps
 already done with unchanged inputs and resumes at the first step not done;
 a failed step stops the run and later steps are reported as skipped.
+
+Catalogue and facts of one state of the source lie in one version folder. A
+changed source starts a new version, so new catalogue tables never stand under
+old facts, and the old version stays readable. Snapshots are shared by all versions.
 """
 
 from __future__ import annotations
@@ -75,21 +79,25 @@ class Refresh:
         self.run = run
         self.snapshot_at = snapshot_at
         self.snapshot_window = (snapshot_from, snapshot_to)
-        self.catalog = os.path.join(run, "catalog")
-        self.facts = os.path.join(run, "facts")
-        self.backfilled = os.path.join(run, "backfilled")
-        self.partitioned = os.path.join(run, "partitioned")
-        self.quarantine = os.path.join(run, "quarantine")
-        self.work = os.path.join(run, "staging")
+        self.version = os.path.join(run, "version-" + folder_fingerprint(spark, self._sources())[:12])
+        self.catalog = os.path.join(self.version, "catalog")
+        self.facts = os.path.join(self.version, "facts")
+        self.backfilled = os.path.join(self.version, "backfilled")
+        self.partitioned = os.path.join(self.version, "partitioned")
+        self.quarantine = os.path.join(self.version, "quarantine")
+        self.work = os.path.join(self.version, "staging")
         self.snapshots = table_path(os.path.join(run, "snapshots"), "monthly_revenue_snapshot")
-        self.ledger = os.path.join(run, "_steps.parquet")
+        self.ledger = os.path.join(self.version, "_steps.parquet")
         self.failures = os.path.join(run, "_failures.parquet")
-        self.report = os.path.join(run, "final_validation.parquet")
+        self.report = os.path.join(self.version, "final_validation.parquet")
 
     # Step inputs and bodies -----------------------------------------------------
 
+    def _sources(self) -> list[str]:
+        return [table_path(self.source, n) for n in (*CATALOGUE_ORDER, "order_headers", "order_items")]
+
     def _inputs(self, step: str) -> list[str]:
-        src = [table_path(self.source, n) for n in (*CATALOGUE_ORDER, "order_headers", "order_items")]
+        src = self._sources()
         return {
             "precheck_inputs": src,
             "load_catalog_tables": src,
@@ -103,7 +111,7 @@ class Refresh:
         return {
             "precheck_inputs": lambda: profiles.precheck_inputs(self.spark, self.source, strict=True),
             "load_catalog_tables": lambda: loading.load_catalog_tables(
-                self.spark, self.source, self.catalog, self.quarantine, self.work),
+                self.spark, self.source, self.catalog, self.quarantine, self.work, self.facts),
             "load_order_facts": lambda: loading.load_order_facts(
                 self.spark, self.source, self.catalog, self.facts, self.quarantine, self.work),
             "backfill_order_totals": self._backfill,

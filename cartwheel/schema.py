@@ -270,6 +270,15 @@ ORDER_ITEMS = TableSpec(
     row_key=("order_item_id",),
 )
 
+ORDER_STATUS_HISTORY = TableSpec(
+    name="order_status_history",
+    schema=T.StructType([_f("change_id", LONG), _f("order_id", LONG), _f("status", STR), _f("changed_at", TS)]),
+    nullable=("status",),
+    keys=(("change_id",),),
+    references=(ForeignKey(("order_id",), "order_headers", ("order_id",)),),
+    row_key=("change_id",),
+)
+
 MONTHLY_REVENUE_SNAPSHOT = TableSpec(
     name="monthly_revenue_snapshot",
     schema=T.StructType(
@@ -287,15 +296,7 @@ MONTHLY_REVENUE_SNAPSHOT = TableSpec(
 DIMENSIONS = (BRANDS, CATEGORIES, SELLERS, SHOPPERS, PRODUCTS, PROMOTIONS, PROMOTION_PRODUCTS)
 FACTS = (ORDER_HEADERS, ORDER_ITEMS)
 ALL_TABLES = DIMENSIONS + FACTS
-SPECS = {s.name: s for s in ALL_TABLES + (MONTHLY_REVENUE_SNAPSHOT,)}
+SPECS = {s.name: s for s in ALL_TABLES + (ORDER_STATUS_HISTORY, MONTHLY_REVENUE_SNAPSHOT)}
 
 # Load order of the catalogue and shopper tables: parents before children.
 CATALOGUE_ORDER = ("brands", "categories", "sellers", "shoppers", "products", "promotions", "promotion_products")
-# The fact tables each dimension is referenced by, directly or through products.
-DEPENDENT_FACTS = {
-    "shoppers": ("order_headers",),
-    "products": ("order_items",),
-    "brands": ("order_items",),
-    "categories": ("order_items",),
-    "sellers": ("order_items",),
-}

@@ -1,8 +1,9 @@
 """Table sinks and layouts: bulk load with counts, monthly partitions, clustering and snapshots.
 
-Tables are Parquet folders. A replace writes the whole folder in one job;
-an append adds files. Spark's commit protocol publishes a job's files only
-when the job commits, so a stopped write leaves no partial rows visible.
+Tables are Parquet folders. A replace writes a new folder in one job and only
+then puts it in the old one's place; an append adds files, which Spark
+publishes when the job commits. A stopped or failed write therefore leaves the
+table as it was.
 """
 
 from __future__ import annotations
@@ -10,13 +11,14 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import DateLike, in_window, ntz_literal, window_bounds
-from cartwheel.schema import DEPENDENT_FACTS, SPECS
-from cartwheel.sources.tables import table_path
+from cartwheel.schema import FACTS, SPECS, TableSpec
+from cartwheel.sources.tables import read_typed_table, table_path
 
 DEFAULT_FIRST_MONTH = "2025-01"
 DEFAULT_LAST_MONTH = "2025-05"
@@ -26,14 +28,18 @@ class WriteRefused(RuntimeError):
     """A write that would break a declared rule; nothing was written."""
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """The file system of ``path``, and the path as that takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a stored table is there: a file, or a folder with a data file.
 
     What a stopped write leaves behind, such as ``_temporary``, is no table.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _hadoop(spark, path)
     if not fs.exists(hadoop_path):
         return False
     root = fs.getFileStatus(hadoop_path)
@@ -52,34 +58,82 @@ def count_rows(spark: SparkSession, path: str) -> int:
 
 
 def guard_dimension_replace(spark: SparkSession, folder: str, table: str) -> None:
-    """Refuse to replace a dimension while fact tables built on it exist in the same folder."""
-    for fact in DEPENDENT_FACTS.get(table, ()):
-        if path_exists(spark, table_path(folder, fact)):
-            raise WriteRefused(f"refusing to replace {table}: fact table {fact} built on it exists")
-
-
-def _broken_rules(df: DataFrame, path: str, mode: str, table: str) -> list[str]:
-    """Rules that the table would break after the write, each with its number of violations."""
+    """Refuse to replace any table but the facts while a fact table in ``folder`` holds rows."""
+    facts = [spec.name for spec in FACTS]
+    if table in facts or table not in SPECS:
+        return
+    for fact in facts:
+        path = table_path(folder, fact)
+        if path_exists(spark, path) and not spark.read.parquet(path).isEmpty():
+            raise WriteRefused(f"refusing to replace {table}: fact table {fact} holds rows")
+
+
+def _repeated_keys(written: DataFrame, stored: DataFrame | None, key: tuple[str, ...]) -> int:
+    """Key values of written rows that occur twice among them, or in the stored table."""
+    keys = written.dropna(subset=list(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = keys.filter("_n > 1").select(*key)
+    if stored is not None:
+        repeated = repeated.union(stored.select(*key).join(keys.select(*key), list(key), "left_semi"))
+    return repeated.distinct().count()
+
+
+def broken_rules(df: DataFrame, path: str, mode: str, spec: TableSpec) -> list[str]:
+    """Declared rules that the rows of a write break, each with its number of violations.
+
+    Rows already stored are not judged again: only keys and references of the
+    written rows count. References are looked up in the tables beside ``path``
+    as they would be after the write.
+    """
     from cartwheel.operators import audits
-    from cartwheel.sources.tables import read_typed_table
 
-    spark, spec, folder = df.sparkSession, SPECS[table], os.path.dirname(path.rstrip("/"))
-    after = df
-    if mode == "append" and path_exists(spark, path):
-        after = df.unionByName(spark.read.parquet(path).select(*df.columns))
-    tables = {table: df}
+    spark, folder = df.sparkSession, os.path.dirname(path.rstrip("/"))
+    stored = read_typed_table(spark, path, spec) if mode == "append" and path_exists(spark, path) else None
+    tables = {spec.name: df}
+    counts = [(r["rule"], r["violation_count"]) for r in audits.check_row_constraints(tables, (spec,)).collect()]
+    counts += [("unique:" + ",".join(key), _repeated_keys(df, stored, key)) for key in spec.keys]
     for reference in spec.references:
         parent = table_path(folder, reference.parent)
-        if reference.parent == table:
-            tables[table] = after
+        if reference.parent == spec.name:
+            parents = df if stored is None else df.unionByName(stored.select(*df.columns))
         elif path_exists(spark, parent):
-            tables[reference.parent] = read_typed_table(spark, parent, SPECS[reference.parent])
+            parents = read_typed_table(spark, parent, SPECS[reference.parent])
         else:
-            tables[reference.parent] = spark.createDataFrame([], SPECS[reference.parent].schema)
-    found = [audits.check_row_constraints({table: df}, (spec,)), audits.check_unique_keys({table: after}, (spec,))]
-    if spec.references:
-        found.append(audits.check_foreign_keys(tables, (spec,)))
-    return [f"{r['rule']} ({r['violation_count']})" for f in found for r in f.collect() if r["violation_count"]]
+            parents = spark.createDataFrame([], SPECS[reference.parent].schema)
+        counts.append((reference.name, audits.orphan_rows(df, parents, spec, reference).count()))
+    return [f"{rule} ({n})" for rule, n in counts if n]
+
+
+_written_here: set[str] = set()
+
+
+def _put_in_place(spark: SparkSession, new: str, path: str) -> None:
+    """Move the folder ``new`` to ``path``. What was there goes aside first, and back if the move fails.
+
+    A version that this process wrote itself is then removed. An older one
+    stays beside the table, in a folder whose name begins with ``.replaced``.
+    """
+    fs, target = _hadoop(spark, path)
+    aside = None
+    if fs.exists(target):
+        name = f".replaced-{os.path.basename(path.rstrip('/'))}-{uuid.uuid4().hex[:12]}"
+        aside = _hadoop(spark, os.path.join(os.path.dirname(path.rstrip("/")), name))[1]
+        if not fs.rename(target, aside):
+            raise OSError(f"cannot move {path} aside")
+    if not fs.rename(_hadoop(spark, new)[1], target):
+        if aside is not None:
+            fs.rename(aside, target)
+        raise OSError(f"cannot move the new table to {path}")
+    if aside is not None and path in _written_here:
+        fs.delete(aside, True)
+    _written_here.add(path)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a table that this process wrote and nothing reads any more."""
+    if path in _written_here:
+        fs, folder = _hadoop(spark, path)
+        fs.delete(folder, True)
+        _written_here.discard(path)
 
 
 def write_table(
@@ -92,28 +146,40 @@ def write_table(
 ) -> int:
     """Write ``df`` to ``path`` by 'replace' or 'append' and return the number of rows written.
 
-    The count is observed during the write itself (no second pass). With
-    ``table`` naming a dimension, a replace is refused while its dependent fact
-    tables exist beside it. With ``audit``, the write is refused if a written row
-    breaks a row rule, if a key would occur twice in the table afterwards, or
-    if a reference finds no parent in the tables stored beside it.
+    The count is observed during the write itself (no second pass). A replace
+    writes beside the table and takes its place when complete, so ``df`` may
+    read the table, and a failed job costs nothing. With ``table`` naming any
+    table but the facts, a replace is refused while a fact table beside it
+    holds rows. With ``audit``, the rows are stored once and judged before
+    they are published: the write is refused as a whole if one of them breaks a
+    row rule, repeats a key or has a reference without a parent.
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
     spark = df.sparkSession
     if table is not None and mode == "replace":
         guard_dimension_replace(spark, os.path.dirname(path.rstrip("/")), table)
-    if audit and table in SPECS:
-        broken = _broken_rules(df, path, mode, table)
-        if broken:
-            raise WriteRefused(f"refusing to write {table}: {', '.join(broken)}")
-    obs = Observation("rows_written")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
-    writer = observed.write.mode("overwrite" if mode == "replace" else "append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return int(obs.get.get("n", 0))
+    new = os.path.join(os.path.dirname(path.rstrip("/")), f".new-{os.path.basename(path.rstrip('/'))}-{uuid.uuid4().hex[:12]}")
+    staged = audit and table in SPECS
+    try:
+        if staged:
+            df.write.parquet(f"{new}-rows")
+            df = spark.read.schema(df.schema).parquet(f"{new}-rows")
+            broken = broken_rules(df, path, mode, SPECS[table])
+            if broken:
+                raise WriteRefused(f"refusing to write {table}: {', '.join(broken)}")
+        observation = Observation("rows_written")
+        writer = df.observe(observation, F.count(F.lit(1)).alias("n")).write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(new if mode == "replace" else path)
+        if mode == "replace":
+            _put_in_place(spark, new, path)
+    finally:
+        for made in (new, f"{new}-rows"):
+            fs, folder = _hadoop(spark, made)
+            fs.delete(folder, True)
+    return int(observation.get.get("n", 0))
 
 
 ROWS_PER_FILE = 4_000_000

@@ -74,6 +74,7 @@ class ShopTables:
     promotion_products = property(lambda self: self.table("promotion_products"))
     order_headers = property(lambda self: self.table("order_headers"))
     order_items = property(lambda self: self.table("order_items"))
+    order_status_history = property(lambda self: self.table("order_status_history"))
 
 
 def typed_projection(df: DataFrame, spec: TableSpec, strict: bool = True) -> DataFrame:

@@ -56,3 +56,44 @@ def test_stream_past_its_time_limit_raises(spark, tmp_path):
     stream = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     with pytest.raises(StreamUnfinished):
         run_to_end(spark, stream.writeStream.format("noop").option("checkpointLocation", str(tmp_path)), stop_after_batches=10**6, timeout_s=3)
+
+
+def test_a_failed_replace_keeps_the_table(spark, tmp_path):
+    path = str(tmp_path / "t.parquet")
+    storage.write_table(spark.range(5), path)
+    with pytest.raises(Exception, match="stop here"):
+        storage.write_table(spark.range(9).selectExpr("if(id = 7, raise_error('stop here'), id) id"), path)
+    assert spark.read.parquet(path).count() == 5
+    assert storage.write_table(spark.read.parquet(path).filter("id > 1"), path) == 3  # reads what it replaces
+    assert [r.id for r in spark.read.parquet(path).orderBy("id").collect()] == [2, 3, 4]
+    assert os.listdir(tmp_path) == ["t.parquet"]
+
+
+def test_a_replace_keeps_what_another_run_wrote(spark, tmp_path):
+    path = str(tmp_path / "t.parquet")
+    spark.range(5).write.parquet(path)
+    storage.write_table(spark.range(2), path)
+    aside = [name for name in os.listdir(tmp_path) if name != "t.parquet"]
+    assert len(aside) == 1 and spark.read.parquet(path).count() == 2
+    assert spark.read.parquet(str(tmp_path / aside[0])).count() == 5
+
+
+def test_stored_faults_do_not_refuse_good_rows(spark, tmp_path):
+    brands = gen.generate_brands(spark, 5, as_of=AS_OF)
+    path = str(tmp_path / "brands.parquet")
+    storage.write_table(brands.union(brands), path)
+    assert storage.write_table(brands.withColumn("brand_id", -brands["brand_id"]), path, mode="append", table="brands", audit=True) == 5
+    with pytest.raises(storage.WriteRefused, match=r"unique:brand_id \(1\)"):
+        storage.write_table(brands.limit(1), path, mode="append", table="brands", audit=True)
+    assert storage.count_rows(spark, path) == 15
+
+
+def test_a_changed_source_starts_a_new_version(spark, tmp_path):
+    source = str(tmp_path / "source")
+    os.makedirs(source)
+    versions = []
+    for n in (5, 6):
+        storage.write_table(gen.generate_brands(spark, n, as_of=AS_OF), f"{source}/brands.parquet")
+        versions.append(Refresh(spark, source, str(tmp_path / "run"), AS_OF))
+    assert versions[0].catalog != versions[1].catalog and versions[0].facts != versions[1].facts
+    assert versions[0].snapshots == versions[1].snapshots
