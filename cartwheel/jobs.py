@@ -16,7 +16,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import approx, audits, baskets, hierarchy, insights, numbering, profiles, queries, reports, shopper_groups
+from cartwheel.operators import (
+    approx, audits, baskets, demand, fulfilment, hierarchy, insights, numbering, profiles, queries,
+    recommendations, reports, shopper_groups,
+)
 from cartwheel.operators import generate as gen
 from cartwheel.plans import generation, layout, loading, refresh, report_requests
 from cartwheel.session import fresh_dir
@@ -591,3 +594,26 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of products bought in one order, how often, and how much more often than chance."""
     t = _t(spark, data_dir)
     return baskets.products_bought_together(t.order_headers, t.order_items)
+
+
+def order_status_by_day(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    """Orders standing in each stored status at the end of each day of a window."""
+    return fulfilment.order_status_by_day(_t(spark, data_dir).order_status_history, **parameters)
+
+
+def seller_weekly_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week and seller, the orders and the share delivered within a week of their order time."""
+    t = _t(spark, data_dir)
+    return fulfilment.seller_weekly_fulfilment(t.order_headers, t.order_items, t.products, t.order_status_history)
+
+
+def forecast_product_demand(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    """Units each product is expected to sell in each of the next four weeks."""
+    t = _t(spark, data_dir)
+    return demand.forecast_product_demand(t.products, t.order_items, **parameters)
+
+
+def recommend_products_to_shoppers(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    """Ten products for every shopper that they have not ordered yet."""
+    t = _t(spark, data_dir)
+    return recommendations.recommend_products(t.shoppers, t.products, t.order_headers, t.order_items, **parameters)

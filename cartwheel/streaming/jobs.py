@@ -27,8 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.functions.dates import DateLike, day_of, in_window, instant_wall_clock, month_start, wall_clock_instant
 from cartwheel.functions.money import money
+from cartwheel.operators.fulfilment import latest_change
 from cartwheel.operators.sales import ORDER_KEYS, orders_view
-from cartwheel.schema import ORDER_HEADERS, ORDER_ITEMS
+from cartwheel.schema import ORDER_HEADERS, ORDER_ITEMS, ORDER_STATUS_HISTORY
 from cartwheel.sources import storage
 
 STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -275,3 +276,38 @@ def run_seller_hourly_revenue(spark: SparkSession, source_dir: str, products: Da
         writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
                   .format("parquet").option("path", result_path))
     return run_to_end(spark, writer, stop_after_batches)
+
+
+# Current order status --------------------------------------------------------------------
+
+
+def order_status_stream(changes: DataFrame) -> DataFrame:
+    """Every order's latest change and number of changes so far; a change counts once, in any arrival order."""
+    return changes.dropDuplicates(["change_id"]).groupBy("order_id").agg(
+        latest_change("status").alias("last"), F.count(F.lit(1)).alias("change_count")
+    ).select("order_id", "last.status", "last.changed_at", "change_count")
+
+
+def run_order_status(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
+                     files_per_batch: int | None = None, stop_after_batches: int | None = None) -> StreamingQuery:
+    """Keep the table that :func:`stored_order_status` reads up to date.
+
+    Each batch adds the orders it changes, in a folder of its own that a
+    repeated batch replaces, so its cost does not grow with the table.
+    """
+    if storage.path_exists(spark, target) and not storage.path_exists(spark, checkpoint):
+        raise storage.WriteRefused(f"{target} was filled under another checkpoint than {checkpoint}")
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/arrival_batch={epoch_id}")
+
+    stream = order_status_stream(read_stream(spark, source_dir, ORDER_STATUS_HISTORY.schema, files_per_batch))
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
+    return run_to_end(spark, writer, stop_after_batches)
+
+
+def stored_order_status(spark: SparkSession, target: str) -> DataFrame:
+    """One row per order: its status, since when, and its number of changes, as of the latest batch that changed it."""
+    rows = spark.read.parquet(target)
+    columns = [c for c in rows.columns if c not in ("order_id", "arrival_batch")]
+    return rows.groupBy("order_id").agg(F.max_by(F.struct(*columns), "arrival_batch").alias("r")).select("order_id", "r.*")

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "brands", "categories", "sellers", "shoppers", "products", "promotions",
-    "promotion_products", "order_headers", "order_items",
+    "promotion_products", "order_headers", "order_items", "order_status_history",
 )
 
 
