@@ -10,7 +10,7 @@ a failed step stops the run and later steps are reported as skipped.
 
 Catalogue and facts of one state of the source lie in one version folder. A
 changed source starts a new version, so new catalogue tables never stand under
-old facts, and the old version stays readable. Snapshots are shared by all versions.
+old facts, and the old version stays readable. Snapshots and the step ledger are shared by all versions.
 """
 
 from __future__ import annotations
@@ -87,9 +87,9 @@ class Refresh:
         self.quarantine = os.path.join(self.version, "quarantine")
         self.work = os.path.join(self.version, "staging")
         self.snapshots = table_path(os.path.join(run, "snapshots"), "monthly_revenue_snapshot")
-        self.ledger = os.path.join(self.version, "_steps.parquet")
+        self.ledger = os.path.join(run, "_steps.parquet")
         self.failures = os.path.join(run, "_failures.parquet")
-        self.report = os.path.join(self.version, "final_validation.parquet")
+        self.report = os.path.join(run, "final_validation.parquet")
 
     # Step inputs and bodies -----------------------------------------------------
 
@@ -150,11 +150,11 @@ class Refresh:
 
     # Ledger ---------------------------------------------------------------------
 
-    def _done(self) -> dict[str, str]:
+    def _done(self) -> set[tuple[str, str]]:
+        """Steps finished so far, each with the fingerprint of what it read."""
         if not storage.path_exists(self.spark, self.ledger):
-            return {}
-        rows = self.spark.read.parquet(self.ledger).orderBy("finished_at").collect()
-        return {r["step"]: r["fingerprint"] for r in rows}
+            return set()
+        return {(r["step"], r["fingerprint"]) for r in self.spark.read.parquet(self.ledger).collect()}
 
     def _record(self, seq: int, step: str, fingerprint: str) -> None:
         row = self.spark.createDataFrame([(seq, step, fingerprint, dt.datetime.now())], LEDGER_SCHEMA)
@@ -181,7 +181,7 @@ class Refresh:
                 statuses.append((seq, step, "skipped"))
                 continue
             fingerprint = folder_fingerprint(self.spark, self._inputs(step))
-            if not redo_rest and done.get(step) == fingerprint:
+            if not redo_rest and (step, fingerprint) in done:
                 statuses.append((seq, step, "done"))
                 continue
             redo_rest = True
