@@ -11,7 +11,6 @@ expressions.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +37,8 @@ como cómo cual cuál cuando cuándo cuanto cuánto cuántos cuántas donde dón
 
 
 def _joined(text: Column) -> Column:
-    """A number with points or commas is one word."""
-    return F.regexp_replace(text, r"(?<=\d)[.,:](?=\d)", "")
+    """A number with points or commas is one word. İ loses its dot, which would part the word once in lower case."""
+    return F.regexp_replace(F.replace(text, F.lit("İ"), F.lit("I")), r"(?<=\d)[.,:](?=\d)", "")
 
 
 def _split(text: Column) -> Column:
@@ -119,14 +118,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, percent: int = 50)
     keys = saved(keys.withColumn("hash", F.explode("hash")), "benchmark-windows")
 
     texts = _words(docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())).select("doc_id", "words", "frame")
-    met = []
-    for n in lengths:
-        both = F.concat(_windows(F.col("words"), n), _windows(F.col("frame"), n))
-        seen = texts.select("doc_id", (F.size("words") - n + 1).alias("count"), F.posexplode(both).alias("at", "hash"))
-        # Spark sends the questions' windows to the documents if they are few, and deals out both by hash if not.
-        met.append(seen.join(keys.filter(F.col("n") == n), "hash").select(
-            "doc_id", "item_id", "windows", "item_at", (F.col("at") % F.col("count") - F.col("item_at")).alias("shift")))
-    found = reduce(DataFrame.union, met)
+    # Each text is split once, and its windows of every length are looked up in one pass.
+    runs = F.array(*[F.struct(
+        F.lit(n).alias("n"), (F.size("words") - n + 1).alias("count"), F.concat(_windows(F.col("words"), n), _windows(F.col("frame"), n)).alias("both"),
+    ) for n in lengths])
+    seen = texts.select("doc_id", F.explode(runs).alias("run")).select("doc_id", "run.n", "run.count", F.posexplode("run.both").alias("at", "hash"))
+    # Spark sends the questions' windows to the documents if they are few, and deals out both by hash if not.
+    found = seen.join(keys, ["n", "hash"]).select(
+        "doc_id", "item_id", "windows", "item_at", (F.col("at") % F.col("count") - F.col("item_at")).alias("shift"))
     lined = found.groupBy("doc_id", "item_id", "shift").agg(F.first("windows").alias("windows"), F.sort_array(F.collect_set("item_at")).alias("item_at"))
     enough = lambda places: F.size(places) * 100 >= F.col("windows") * percent
     lined = saved(lined.filter(enough("item_at")), "aligned")

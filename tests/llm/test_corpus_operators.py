@@ -193,6 +193,12 @@ def test_verbatim_questions_in_any_case_and_place(spark):
     assert leaks(spark, [capital, rivers], texts) == {(i, i // 5, False) for i in (0, 1, 2, 3, 5, 6, 7)}
 
 
+def test_questions_after_a_dotted_capital_i(spark):
+    asked = "If Anna buys 12 apples for 30 euros and Anna sells 5 apples again, what is left today?"
+    other = asked.replace("Anna", "Bert").replace("12", "7")
+    assert leaks(spark, [asked], ["In Istanbul: " + other, "In İstanbul: " + other, "in İSTANBUL " + asked]) == {(0, 0, True), (1, 0, True), (2, 0, False)}
+
+
 def test_questions_with_other_names_at_sentence_starts(spark):
     apples = "{0} has {1} apples. {0} buys {2} more apples. How many apples does {0} have now?"
     pears = "{0} has {1} pears. {0} buys {2} more. How many are there?"
