@@ -92,12 +92,17 @@ def _questions(benchmark: DataFrame) -> DataFrame:
         F.slice("forms", i + 1, F.col("n")), F.array(F.array()).cast("array<array<string>>"),
         lambda begun, form: F.flatten(F.transform(begun, lambda b: F.transform(form, lambda w: F.concat(b, F.array(w))))))
     hashes = F.transform(F.sequence(F.lit(0), F.size("frame") - F.col("n")), lambda i: F.array_distinct(F.transform(
-        F.concat(written(i), F.array(F.slice("lowered", i + 1, F.col("n")), F.slice("words", i + 1, F.col("n")))), lambda w: F.xxhash64(w))))
+        F.concat(written(i), F.array(F.slice("lowered", i + 1, F.col("n")), F.slice("words", i + 1, F.col("n")))), lambda w: F.xxhash64(_hashed(w)))))
     return items.select("item_id", "words", "n", "slots", hashes.alias("hashes"))
 
 
+def _hashed(words: Column) -> Column:
+    """A number for each word; runs of numbers are hashed faster than runs of strings."""
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
 def _windows(frame: Column, n: Column | int) -> Column:
-    """Hash of every run of ``n`` words."""
+    """Hash of every run of ``n`` words, which :func:`_hashed` made numbers."""
     last = F.size(frame) - n
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(F.slice(frame, i + 1, n))))
 
@@ -117,7 +122,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, percent: int = 50)
     keys = items.select("item_id", "n", F.size("hashes").alias("windows"), F.posexplode("hashes").alias("item_at", "hash"))
     keys = saved(keys.withColumn("hash", F.explode("hash")), "benchmark-windows")
 
-    texts = _words(docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())).select("doc_id", "words", "frame")
+    texts = _words(docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull()))
+    texts = texts.select("doc_id", _hashed(F.col("words")).alias("words"), _hashed(F.col("frame")).alias("frame"))
     # Each text is split once, and its windows of every length are looked up in one pass.
     runs = F.array(*[F.struct(
         F.lit(n).alias("n"), (F.size("words") - n + 1).alias("count"), F.concat(_windows(F.col("words"), n), _windows(F.col("frame"), n)).alias("both"),
