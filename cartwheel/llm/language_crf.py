@@ -137,7 +137,8 @@ def train_language_model(docs: DataFrame, max_lines: int = 12_000, max_chars: in
     """Fit on a sample of ``docs`` with ``text`` and ``lang``: at most about ``max_lines`` lines, of ``max_chars`` characters each.
 
     Rows without text or language are not used. The sample is drawn by a hash
-    of the text, so it is the same in every run.
+    of the text, so it is the same in every run. Without any such row the model
+    knows no language.
     """
     labelled = docs.select("text", "lang").filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     n = labelled.select("lang").count()
@@ -151,7 +152,7 @@ def train_language_model(docs: DataFrame, max_lines: int = 12_000, max_chars: in
         .filter(F.col("line").rlike(r"\p{L}")).limit(2 * max_lines).collect()
     )
     if not rows:
-        raise ValueError("no text with a known language to learn from")
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((0, 0)))
     rows.sort(key=lambda r: (hash((r["at"] * 2654435761) % 4294967291), r["line"], r["lang"]))
     return fit([r["line"] for r in rows], [r["lang"] for r in rows])
 
@@ -180,7 +181,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document: ``doc_id, lang_pred`` and ``score``, the share of its words in that language.
 
     ``lang_pred`` is one of the model's languages, or ``und`` with score 0 for
-    a text that is null or has no letter. Only the text is looked at. Repeated
+    a text that is null or has no letter, and for every text if the model knows no language. Only the text is looked at. Repeated
     rows each give a row; other columns are ignored.
     """
     schema = T.StructType([docs.schema["doc_id"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
@@ -190,6 +191,10 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         own = shared.value
         names = np.array([*own.languages, UNDETERMINED], object)
         for batch in batches:
+            if not len(own.languages):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.array([UNDETERMINED] * batch.num_rows, pa.string()), pa.array(np.zeros(batch.num_rows))], names=schema.names)
+                continue
             text = batch.column("text")
             data, offsets = words.text_bytes(text)
             for i, j in words.blocks(offsets, words.BLOCK_BYTES // 2):

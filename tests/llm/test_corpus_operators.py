@@ -294,3 +294,11 @@ def test_a_job_leaves_only_its_result(spark):
     for table in kept:
         with pytest.raises(Exception, match="(?i)not.exist"):
             table.collect()
+
+
+def test_without_known_languages_all_are_undetermined(docs, nothing):
+    for unlabelled in (docs.withColumn("lang", F.lit(None).cast("string")), nothing):
+        model = language_crf.train_language_model(unlabelled)
+        found = language_crf.predict_languages(docs, model).collect()
+        assert len(found) == docs.count() and {(r.lang_pred, r.score) for r in found} == {("und", 0.0)}
+    assert language_crf.predict_languages(nothing, model).count() == 0
