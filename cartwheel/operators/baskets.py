@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.sales import ORDER_KEYS, orders_view
+from cartwheel.session import ensure_checkpoint_dir
 
 
 def basket_lines(headers: DataFrame, items: DataFrame) -> DataFrame:
@@ -22,7 +23,8 @@ def products_bought_together(headers: DataFrame, items: DataFrame) -> DataFrame:
     added up before they are shuffled, so a product in many orders is no hot
     key; adaptive execution splits the join where one order holds very many products.
     """
-    lines = basket_lines(headers, items)
+    ensure_checkpoint_dir(headers.sparkSession)
+    lines = basket_lines(headers, items).checkpoint()  # read five times below
     one, other = (lines.withColumnRenamed("product_id", name) for name in ("product_a", "product_b"))
     pairs = one.join(other, ORDER_KEYS).filter("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("pair_orders"))
     single = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
