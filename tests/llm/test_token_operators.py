@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import collections
 import hashlib
-import os
 import random
 import re
 
