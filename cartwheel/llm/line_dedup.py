@@ -9,101 +9,84 @@ compared. Where many classes share a rare shingle, each is first held against
 the earliest of them, which settles near copies of one line at once; what is
 left looks through the others in blocks and stops at its first match, so no
 pairs are listed.
+
+Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+import math
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm import words
 from cartwheel.llm.storage import discard, keeps_result, only, saved, short_list
 
 SHINGLE = 5
 RARITY_BITS = 16
+HASH_BITS = 57  # of a shingle's hash, below its rarity
 BLOCK = 200
-_MOST_LINES = (1 << 15) - 1
-
-
-def _shingles(column: pa.Array):
-    """For each block of texts: text index and number of every line with a word, then the shingles in a row with their line."""
-    data, offsets = words.text_bytes(column)
-    for i, j in words.blocks(offsets):
-        starts = offsets[i : j + 1] - offsets[i]
-        block = data[offsets[i] : offsets[j]]
-        begin, end, doc = words.spans(words.SPACE[block], starts)
-        if not len(begin):
-            continue
-        breaks = np.concatenate([[0], np.cumsum(block == 10)])
-        number = breaks[begin] - breaks[starts[doc]]
-        first = np.flatnonzero(np.append(True, (number[1:] != number[:-1]) | (doc[1:] != doc[:-1])))
-        size = np.diff(np.append(first, len(begin)))
-        h = words.span_hashes(block, begin, end)
-        line = np.repeat(np.arange(len(first)), size)
-        grams = words.ngram_hashes(h, SHINGLE)
-        whole = np.flatnonzero(line[: len(grams)] == line[SHINGLE - 1 :]) if len(grams) else np.zeros(0, np.int64)
-        short = np.flatnonzero(size < SHINGLE)  # a line of fewer words is one shingle
-        ends = np.zeros(len(short), np.uint64)
-        for k in range(SHINGLE - 1):
-            more = size[short] > k
-            ends[more] = words.mix(ends[more] * np.uint64(31) + h[first[short[more]] + k])
-        yield i + doc[first], number[first], np.concatenate([grams[whole], ends]), np.concatenate([line[whole], short])
-
-
-def _rarity(docs: DataFrame) -> np.ndarray:
+WORD_BREAK = r"[ \t\r\x0B\f]+"
+HAS_WORD = r"[^ \t\r\n\x0B\f]"
+
+
+def _shingled(lines: DataFrame) -> DataFrame:
+    """``lines`` that hold a word, with the hash of each of their shingles in ``grams`` in place of ``line``."""
+    def hashes(words: Column) -> Column:
+        # Beyond the last word there is null, which adds nothing to a hash: a shorter line is one shingle.
+        grams = F.transform(words, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, SHINGLE)]))
+        return F.slice(grams, F.lit(1), F.greatest(F.size(words) - (SHINGLE - 1), F.lit(1)))
+
+    # Bound as the item of an array, a line is split once and not again for each word.
+    split = F.array(F.array_remove(F.split("line", WORD_BREAK), ""))
+    return lines.filter(F.col("line").rlike(HAS_WORD)).withColumn("grams", F.transform(split, hashes)[0]).drop("line")
+
+
+def _bucket(gram: Column) -> Column:
+    return F.shiftrightunsigned(gram, 64 - RARITY_BITS).cast("int")
+
+
+def _rarity(docs: DataFrame) -> bytes:
     """For each hash bucket of shingles, the logarithm of how often they occur in the whole corpus.
 
     Shingles may share a bucket, which can only make a rare one look more
     common; every shingle keeps one place in the order.
     """
-    def count(batches):
-        total = np.zeros(1 << RARITY_BITS, np.int64)
-        for batch in batches:
-            for _, _, grams, _ in _shingles(batch.column("text")):
-                total += np.bincount((grams >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["id", "n"])
-
-    weights = np.zeros(1 << RARITY_BITS, np.uint64)
-    for row in docs.select("text").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect():
-        weights[row["id"]] = row["n"].bit_length()  # one small row per bucket, however large the corpus
-    return weights
-
-
-def _line_sets(column: pa.Array, rarity: np.ndarray):
-    """For each run of lines: text index, line number, where its set begins, and all sets in a row, rare shingles first."""
-    for doc, number, grams, line in _shingles(column):
-        order = np.argsort(line, kind="stable")
-        grams, line = grams[order], line[order]
-        for low in range(0, len(doc), _MOST_LINES):
-            a, b = np.searchsorted(line, [low, low + _MOST_LINES])
-            g = grams[a:b]
-            # One number holds the line, the shingle's weight and its hash, so one sort orders all sets.
-            key = (line[a:b] - low).astype(np.uint64) << np.uint64(48) | rarity[(g >> np.uint64(64 - RARITY_BITS)).astype(np.int64)] << np.uint64(42)
-            key = np.unique(key | g & np.uint64((1 << 42) - 1))
-            own = (key >> np.uint64(48)).astype(np.int64)
-            count = min(_MOST_LINES, len(doc) - low)
-            yield doc[low : low + count], number[low : low + count], np.searchsorted(own, np.arange(count + 1)), (key & np.uint64((1 << 48) - 1)).astype(np.int64)
-
-
-def _classes(starts: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """One number for each set, equal for equal sets."""
-    return np.add.reduceat(words.mix(items.astype(np.uint64)), starts[:-1]).view(np.int64) ^ np.diff(starts)
+    # No list here is empty; a plain explode would first work each of them out to see that.
+    grams = _shingled(docs.select(F.explode_outer(F.split("text", "\n")).alias("line"))).select(F.explode_outer("grams").alias("gram"))
+    weights = bytearray(1 << RARITY_BITS)
+    for row in grams.groupBy(_bucket(F.col("gram")).alias("id")).count().collect():
+        weights[row["id"]] = row["count"].bit_length()  # one small row per bucket, however large the corpus
+    return bytes(weights)
+
+
+def _line_sets(lines: DataFrame, rarity: bytes) -> DataFrame:
+    """``lines`` with their set of shingles in ``words``, rare ones first, and ``same``, equal for equal sets."""
+    table = F.lit(rarity)
+
+    def ranked(gram: Column) -> Column:
+        weight = F.ascii(F.substring(table, _bucket(gram) + 1, F.lit(1)).cast("string")).cast("bigint")
+        return F.shiftleft(weight, HASH_BITS).bitwiseOR(gram.bitwiseAND(F.lit((1 << HASH_BITS) - 1)))
+
+    sets = _shingled(lines).withColumn("words", F.array_distinct(F.sort_array(F.transform("grams", ranked))))
+    # One or two shingles are told apart by all bits of their hashes.
+    whole = F.xxhash64(F.sort_array(F.array_distinct("grams")))
+    return sets.withColumn("same", F.when(F.size("words") < 3, whole).otherwise(F.xxhash64("words"))).drop("grams")
 
 
 def _similar(size_a: Column, size_b: Column, common: Column, percent: int) -> Column:
     return common * 100 >= (size_a + size_b - common) * percent
 
 
-def _sketches(starts: np.ndarray, items: np.ndarray) -> pa.StructArray:
-    """The size of each set, and 128 bits of which each item turns one over."""
-    bit = words.mix(items.astype(np.uint64))
-    flip = np.uint64(1) << (bit & np.uint64(63))
-    high = (bit >> np.uint64(6) & np.uint64(1)).astype(bool)
-    halves = [np.bitwise_xor.reduceat(np.where(side, flip, np.uint64(0)), starts[:-1]).view(np.int64) for side in (~high, high)]
-    return pa.StructArray.from_arrays([pa.array(np.diff(starts)), *map(pa.array, halves)], names=["n", "low", "high"])
+def _sketch(items: str) -> Column:
+    """The size of a set, and 128 bits of which each item turns one over."""
+    def half(upper: int) -> Column:
+        own = F.filter(items, lambda x: x.bitwiseAND(F.lit(64)) == 64 * upper)
+        turned = lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), x.bitwiseAND(F.lit(63)).cast("int")))
+        return F.aggregate(own, F.lit(0).cast("bigint"), turned)
+
+    return F.struct(F.size(items).alias("n"), half(0).alias("low"), half(1).alias("high"))
 
 
 def _may_match(a: Column, b: Column, percent: int) -> Column:
@@ -127,50 +110,32 @@ def matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
-    weights = docs.sparkSession.sparkContext.broadcast(_rarity(docs))
-
-    def prefixes(batches):
-        """Lines with their class and the first part of their set."""
-        for batch in batches:
-            for doc, number, starts, items in _line_sets(batch.column("text"), weights.value):
-                size = np.diff(starts)
-                taken = size - np.ceil(size * percent / 100 - 1e-9).astype(np.int64) + 1
-                ends = np.cumsum(taken)
-                kept = items[np.repeat(starts[:-1] - ends + taken, taken) + np.arange(ends[-1])]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").take(pa.array(doc)), pa.array(number.astype(np.int32)), pa.array(_classes(starts, items)),
-                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(kept))],
-                    names=["doc_id", "line_no", "same", "words"])
-
-    def whole_sets(batches):
-        """The class, the sketch and the whole set of texts of one line each."""
-        for batch in batches:
-            for line, _, starts, items in _line_sets(batch.column("text"), weights.value):
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("first").take(pa.array(line)), pa.array(_classes(starts, items)),
-                    _sketches(starts, items), pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(items))],
-                    names=["first", "same", "sketch", "words"])
-
-    lines = docs.mapInArrow(prefixes, "doc_id bigint, line_no int, same bigint, words array<bigint>")
-    lines = saved(lines, "lines")
+    rarity = _rarity(docs)
+    numbered = lambda texts: texts.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
+
+    # Sets smaller than this match equal sets only, which the classes settle.
+    least = math.ceil(1 / (1 - Fraction(percent, 100))) - 1 if percent < 100 else 1 << 30
+    size = F.size("words")
+    prefix = F.slice("words", F.lit(1), F.when(size < least, 0).otherwise(size - F.ceil(size * percent / F.lit(100)).cast("int") + 1))
+    lines = saved(_line_sets(numbered(docs), rarity).select("doc_id", "line_no", "same", prefix.alias("words")), "lines")
 
     place = F.struct("doc_id", "line_no")
-    classes = saved(lines.groupBy("same").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")), "line-classes")
-    copies = lines.join(classes.filter("copies > 1"), "same").filter(place > F.col("first"))
+    classes = saved(lines.groupBy("same").agg(
+        F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value("words").alias("words")), "line-classes")
+    copies = lines.join(classes.filter("copies > 1").select("same", "first"), "same").filter(place > F.col("first"))
     copies = saved(copies.select("doc_id", "line_no", "first"), "line-copies")
+    discard(lines)
 
     # Rare shingles that more than one class has; both uses read one and the same shuffle.
-    posted = lines.select(F.explode("words").alias("word"), "same").repartition("word")
+    posted = classes.select(F.explode("words").alias("word"), "same").repartition("word")
     common = posted.groupBy("word").agg(F.min("same").alias("low"), F.max("same").alias("high")).filter("low < high").select("word")
-    shared = saved(posted.join(common.hint("shuffle_hash"), "word", "left_semi").distinct(), "shared-words")
-    discard(lines)
+    shared = saved(posted.join(common.hint("shuffle_hash"), "word", "left_semi"), "shared-words")
 
-    asked = classes.join(shared.select("same").distinct(), "same").select("same", "first", "first.*")
+    asked = classes.select("same", "first").join(shared.select("same").distinct(), "same").select("same", "first", "first.*")
     asked = saved(asked, "asked-lines")
-    texts = only(docs, asked.select("doc_id").distinct(), "doc_id").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    texts = texts.join(short_list(asked.select("doc_id", "line_no", "first")), ["doc_id", "line_no"]).select("first", "text")
-    own = texts.mapInArrow(whole_sets, "first struct<doc_id: bigint, line_no: int>, same bigint, "
-                           "sketch struct<n: bigint, low: bigint, high: bigint>, words array<bigint>")
+    texts = numbered(only(docs, asked.select("doc_id").distinct(), "doc_id"))
+    texts = texts.join(short_list(asked.select("doc_id", "line_no", "first")), ["doc_id", "line_no"]).select("first", "line")
+    own = _line_sets(texts, rarity).select("first", "same", _sketch("words").alias("sketch"), "words")
     own = own.join(short_list(asked.select("first", "same")), ["first", "same"])  # a repeated doc_id may have another text
     own = saved(own.select("same", "first", "sketch", "words"), "line-sets")
 
@@ -181,11 +146,10 @@ def matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         _may_match(F.col("sketch"), F.col("earliest.sketch"), percent).alias("alike"))
     members = saved(members.filter("same != before"), "members")
     discard(shared, asked)
-    own = own.select("same", "first", "words")
     before = own.select(F.col("same").alias("before"), F.col("first").alias("match"), F.col("words").alias("others"))
     like = _similar(F.size("words"), F.size("others"), F.size(F.array_intersect("words", "others")), percent)
     pairs = members.filter("alike").select("same", "before").distinct()
-    near = saved(pairs.join(own, "same").join(before, "before").filter(like).groupBy("same").agg(F.min("match").alias("match")), "near-lines")
+    near = saved(pairs.join(own.select("same", "words"), "same").join(before, "before").filter(like).groupBy("same").agg(F.min("match").alias("match")), "near-lines")
 
     # Sketches tell which blocks can hold a match; only there whole sets are compared.
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
@@ -198,17 +162,25 @@ def matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     fits = lambda e: (e["first"] < F.col("first")) & _may_match(F.col("sketch"), e["sketch"], percent)
     left = saved(left.join(sketches, ["word", "block"]).filter(F.exists("shelf", fits)).select("word", "same", "block"), "open-lines")
 
+    # A common shingle that far down both sets leaves room for so many more (positional filter).
+    rest = F.size("words") - F.array_position("words", F.col("word"))
+    entry = F.struct("first", "sketch", rest.alias("rest"), "words")
     shelves = (
         listed.select("word", "same", "block").join(left.select("word", "block").distinct(), ["word", "block"], "left_semi").join(own, "same")
-        .groupBy("word", "block").agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias("shelf"))
+        .groupBy("word", "block").agg(F.sort_array(F.collect_list(entry)).alias("shelf"))
     )
-    matches = lambda e: (e["first"] < F.col("first")) & _similar(
-        F.size("words"), F.size(e["words"]), F.size(F.array_intersect("words", e["words"])), percent)
+
+    def matches(e: Column) -> Column:
+        room = 1 + F.least(F.col("rest"), e["rest"])
+        close = (e["first"] < F.col("first")) & _may_match(F.col("sketch"), e["sketch"], percent)
+        close = close & _similar(F.col("sketch.n"), e["sketch"]["n"], room, percent)
+        return close & _similar(F.col("sketch.n"), e["sketch"]["n"], F.size(F.array_intersect("words", e["words"])), percent)
+
     found = (
-        left.join(own, "same").join(shelves, ["word", "block"]).filter(F.exists("shelf", matches))
+        left.join(own, "same").withColumn("rest", rest).join(shelves, ["word", "block"]).filter(F.exists("shelf", matches))
         .select("same", F.get(F.filter("shelf", matches), F.lit(0))["first"].alias("match"))
     )
-    settled = near.union(found).groupBy("same").agg(F.min("match").alias("match")).join(classes, "same")
+    settled = near.union(found).groupBy("same").agg(F.min("match").alias("match")).join(classes.select("same", "first"), "same")
     firsts = settled.select("first.doc_id", "first.line_no", "match")
     return copies.union(firsts).distinct().select(
         "doc_id", "line_no", F.col("first.doc_id").alias("match_doc_id"), F.col("first.line_no").alias("match_line_no"))
@@ -217,12 +189,15 @@ def matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 def drop_matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents without the lines of :func:`matching_lines`, all other columns as they are.
 
-    A document of which no line with a word is left goes as a whole.
+    A document of which no line with a word is left goes as a whole. Lines are
+    found by ``doc_id`` and place, so rows that repeat a ``doc_id`` lose the
+    same lines.
     """
-    gone = saved(matching_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone_lines")), "gone-lines")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone_lines", i))
-    text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    gone = "gone_" + max(docs.columns, key=len)  # no column of the documents
+    lines = saved(matching_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line_no").alias(gone)), "gone-lines")
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(gone, i))
+    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return (
-        docs.join(gone, "doc_id", "left").withColumn("text", text)
-        .filter(F.col("gone_lines").isNull() | F.col("text").rlike(r"[^ \t\r\n\x0B\f]")).select(*docs.columns)
+        docs.join(lines, "doc_id", "left").withColumn("text", text)
+        .filter(F.col(gone).isNull() | F.col("text").rlike(HAS_WORD)).select(*docs.columns)
     )

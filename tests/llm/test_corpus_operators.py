@@ -143,6 +143,22 @@ def test_lines_that_an_earlier_line_matches(docs, nothing):
     assert line_dedup.drop_matching_lines(nothing).count() == 0
 
 
+def test_different_short_lines_are_never_copies(spark):
+    """Enough one-word lines that hashes of 42 bits would coincide for some."""
+    texts = spark.range(0, 6_000_000, 1, 8).groupBy(F.expr("id div 1000").alias("doc_id")).agg(
+        F.array_join(F.collect_list(F.concat(F.lit("w"), F.col("id").cast("string"))), "\n").alias("text"))
+    assert line_dedup.matching_lines(texts).count() == 0
+
+
+def test_lines_go_whatever_other_columns_are_called(spark):
+    line = "one two three four five six seven eight nine"
+    rows = [(1, line, 5, 6, 7), (2, f"{line}\nand more", 8, 9, None), (None, line, 1, 1, 1), (3, None, 1, 1, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone_lines int, words int, same int")
+    left = line_dedup.drop_matching_lines(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[0], (2, "and more", 8, 9, None), *rows[2:]], key=str)
+
+
 def test_pasted_passages_are_found(spark, nothing):
     rng = random.Random(8)
     passage = " ".join(rng.choice(VOCABULARY) + rng.choice(VOCABULARY) for _ in range(51))
