@@ -29,6 +29,7 @@ NOTICES = [
     ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit"),
     ("licensed under the apache license version 2 0 you may not use this file except in compliance with the license", "apache-2"),
     ("licensed under the gnu general public license version 3", "gpl-3"),
+    ("under the terms of the gnu general public license as published by the free software foundation either version 3", "gpl-3"),
     ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
     ("this source code form is subject to the terms of the mozilla public license", "mpl-2"),
     ("this work is licensed under a creative commons attribution license", "cc-by"),
@@ -46,8 +47,9 @@ def _spaces(text: Column) -> Column:
 
 
 def notice_matches(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, percent: int = 80) -> DataFrame:
-    """``doc_id, label, share`` of every sentence that holds at least ``percent`` of a notice's distinct words.
+    """``doc_id, label, share`` of every sentence that holds at least ``percent`` of a notice's distinct words close together.
 
+    Close together is within one and a half times the notice's length.
     ``notices`` is a short list of (words, label). One row per document and
     label, with the largest share. Null texts match nothing.
     """
@@ -62,18 +64,25 @@ def notice_matches(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, pe
         own = sorted(set(text.split()), key=order.index)
         least = math.ceil(len(own) * percent / 100)
         for word in own[: len(own) - least + 1]:
-            prefixes.append((word, label, own, least))
+            prefixes.append((word, label, own, least, math.ceil(1.5 * len(text.split()))))
             rare.add(word)
-    table = spark.createDataFrame(prefixes, "word string, label string, own array<string>, least int")
+    table = spark.createDataFrame(prefixes, "word string, label string, own array<string>, least int, span int")
     sentence = docs.select("doc_id", F.explode(F.split("text", SENTENCE_END)).alias("sentence"))
     # The sentence's notice words, rarest first.
-    shared = sentence.select("doc_id", F.array_intersect(F.lit(order), F.split(_normal(F.col("sentence")), " ")).alias("held"))
+    shared = sentence.select("doc_id", "sentence", F.array_intersect(F.lit(order), F.split(_normal(F.col("sentence")), " ")).alias("held"))
     probes = shared.withColumn("word", F.explode(F.array_intersect("held", F.lit(sorted(rare)))))
+
+    def close(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - F.col("span") + 1, F.lit(1)))
+        return F.exists(starts, lambda i: F.size(F.array_intersect("own", F.slice(words, i, F.col("span")))) >= F.col("least"))
+
     return (
         probes.join(F.broadcast(table), "word")  # a row per rare word of the listed notices
         .filter(F.size("held") - F.array_position("held", F.col("word")) + 1 >= F.col("least"))
         .withColumn("common", F.size(F.array_intersect("own", "held")))
         .filter(F.col("common") >= F.col("least"))
+        # Bound as the item of an array, a sentence is split once and not again for each window.
+        .filter(F.exists(F.array(F.split(_normal(F.col("sentence")), " ")), close))
         .groupBy("doc_id", "label").agg(F.max(F.col("common") / F.size("own")).alias("share"))
     )
 

@@ -241,6 +241,13 @@ def test_license_notices_wrapped_over_lines(spark):
     assert {(r.doc_id, r.label) for r in found} == {(label, label) for label in texts if label}
 
 
+def test_scattered_notice_words_are_no_notice(spark):
+    far = "all " + "word " * 200 + "rights " + "word " * 200 + "reserved"
+    rows = [(1, far), (2, "All seats are taken\nRights of way\nReserved"), (3, far + " by us, all rights\nreserved")]
+    found = license_scan.notice_matches(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.label) for r in found] == [(3, "all-rights-reserved")]
+
+
 def test_shards_are_even_and_keep_copies_together(docs, nothing):
     found = sharding.shard_documents(docs, 4).collect()
     size, slots = collections.Counter(), collections.defaultdict(list)
