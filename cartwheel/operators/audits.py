@@ -9,6 +9,8 @@ aggregation per key; reference rules are anti-joins.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +35,10 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _rule_counts(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Violations of each row rule. Copies are removed from the breaking rows only, so valid rows are not shuffled."""
     rules = spec.row_rules()
     names = list(rules)
+    df = distinct_rows(df.filter(reduce(or_, (~rule for rule in rules.values()))), spec)
     wide = df.agg(*[F.count_if(~rules[n]).alias(f"c{i}") for i, n in enumerate(names)])
     pairs = [F.struct(F.lit(n).alias("rule"), F.col(f"c{i}").alias("violation_count")) for i, n in enumerate(names)]
     return wide.select(F.explode(F.array(*pairs)).alias("p")).select(
@@ -45,7 +49,7 @@ def _rule_counts(df: DataFrame, spec: TableSpec) -> DataFrame:
 def check_row_constraints(tables, specs: tuple[TableSpec, ...] = ALL_TABLES) -> DataFrame:
     """Rows breaking each NOT NULL, length and CHECK rule, counting identical repeated rows once."""
     t = _tables(tables)
-    return _union([_rule_counts(distinct_rows(t[s.name], s), s) for s in specs if s.name in t])
+    return _union([_rule_counts(t[s.name], s) for s in specs if s.name in t])
 
 
 def row_rule_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
