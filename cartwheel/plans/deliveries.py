@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.money import money
 from cartwheel.operators.sales import ORDER_KEYS
-from cartwheel.plans.loading import ITEMS_BY_PRODUCT, NO_HEADER, flag_rows, quarantine_rows
+from cartwheel.plans.loading import ITEMS_BY_PRODUCT, NO_HEADER, flag_repeated_keys, flag_rows, quarantine_rows
 from cartwheel.schema import ORDER_HEADERS, ORDER_ITEMS, TableSpec
 from cartwheel.sources import storage
 from cartwheel.sources.tables import distinct_rows, table_path
@@ -112,9 +112,10 @@ class FactStore:
             raise ValueError(f"delivery {number} comes after delivery {max(applied)}")
         old_headers, old_items, waiting = self._stored()
 
-        new = headers.select(*ORDER_HEADERS.columns).distinct()
+        new = headers.select(*ORDER_HEADERS.columns)
         new = new.join(old_headers.filter(_in_months(_months(headers))).select("order_id"), "order_id", "left_anti")
-        judged, _ = self._write(flag_rows(new, ORDER_HEADERS, {"shoppers": shoppers}), "judged", "order_headers", number)
+        judged, _ = self._write(flag_rows(new, ORDER_HEADERS, {"shoppers": shoppers}).distinct(), "judged", "order_headers", number)
+        judged = flag_repeated_keys(judged, ORDER_HEADERS)
         valid = judged.filter(F.size("broken_rules") == 0).drop("broken_rules")
 
         new = distinct_rows(items.select(*ORDER_ITEMS.columns).unionByName(waiting.drop("order_month")), ORDER_ITEMS)
@@ -131,8 +132,8 @@ class FactStore:
         refused = quarantine_rows(judged, "order_headers").unionByName(quarantine_rows(judged_items.filter(~only_header), "order_items"))
         _, n_refused = self._write(refused, "quarantine", "rows", number)
 
-        touched = valid.select(*ORDER_KEYS).unionByName(added.select(*ORDER_KEYS)).distinct()
-        months = _months(touched)
+        touched = valid.select(*ORDER_KEYS).unionByName(added.select(*ORDER_KEYS))
+        months, touched = _months(touched), touched.distinct()
         totals = (
             old_items.filter(_in_months(months)).select(*ORDER_KEYS, "subtotal").unionByName(added.select(*ORDER_KEYS, "subtotal"))
             .join(touched, ORDER_KEYS, "left_semi").groupBy(*ORDER_KEYS).agg(money(F.sum("subtotal"), 12).alias("_total"))

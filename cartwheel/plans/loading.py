@@ -5,7 +5,7 @@ against the row rules, the unique keys (a key held by several distinct rows
 quarantines all of them) and the references; valid rows are written as the
 typed table and invalid rows go to a quarantine table with the names of the
 rules they break. Flagged rows are staged once so both outputs come from one
-evaluation. Targets are replaced, so a rerun after a stop never doubles rows.
+evaluation; repeated keys are looked up in the staged rows. Targets are replaced, so a rerun after a stop never doubles rows.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.schema import CATALOGUE_ORDER, ORDER_HEADERS, ORDER_ITEMS, SPECS, TableSpec
+from cartwheel.session import ensure_checkpoint_dir
 from cartwheel.sources import storage
 from cartwheel.sources.tables import read_typed_table, table_path
 
@@ -35,6 +36,8 @@ ITEMS_BY_PRODUCT = TableSpec(
     name=ORDER_ITEMS.name, schema=ORDER_ITEMS.schema, checks=ORDER_ITEMS.checks,
     references=tuple(fk for fk in ORDER_ITEMS.references if fk.parent == "products"), row_key=ORDER_ITEMS.row_key,
 )
+# Up to so many repeated keys are sent to the rows they are looked up for.
+FEW_KEYS = 1_000_000
 
 
 def _all_present(cols: tuple[str, ...]) -> Column:
@@ -46,24 +49,16 @@ def _all_present(cols: tuple[str, ...]) -> Column:
 
 def flag_rows(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame],
               extra: dict[str, tuple[DataFrame, tuple[str, ...]]] | None = None) -> DataFrame:
-    """Distinct ``rows`` with ``broken_rules``: row rules, duplicated keys and dangling references.
+    """``rows`` with ``broken_rules``: row rules and dangling references; for keys see :func:`flag_repeated_keys`.
 
     ``extra`` adds existence rules: name -> (parent keys, columns that must match one).
+    Copies stay. Removed from the result, they need no shuffle of their own
+    where a reference has been looked up by one.
     """
     flagged = rows.withColumn(
         "broken_rules",
         F.filter(F.array(*[F.when(~r, F.lit(n)) for n, r in spec.row_rules().items()]), lambda x: x.isNotNull()),
     )
-    for key in spec.keys:
-        name = "unique:" + ",".join(key)
-        dup = (
-            rows.filter(_all_present(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") > 1).select(*key, F.lit(name).alias("_rule"))
-        )
-        flagged = flagged.join(dup, list(key), "left").withColumn(
-            "broken_rules", F.when(F.col("_rule").isNotNull(), F.array_append("broken_rules", F.col("_rule")))
-            .otherwise(F.col("broken_rules"))
-        ).drop("_rule")
     checks = [(fk.name, parents.get(fk.parent), fk.columns, fk.parent_columns) for fk in spec.references]
     for name, (parent, cols) in (extra or {}).items():
         checks.append((name, parent, cols, cols))
@@ -83,6 +78,30 @@ def flag_rows(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame],
     return flagged.select(*spec.columns, "broken_rules")
 
 
+def flag_repeated_keys(stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """Distinct rows of :func:`flag_rows`, read from storage, with the keys that several of them hold added to ``broken_rules``.
+
+    The repeated keys are found first, from the key columns alone. They are
+    few as a rule; whole rows are then not shuffled to look them up.
+    """
+    ensure_checkpoint_dir(stored.sparkSession)
+    flagged = stored
+    for key in spec.keys:
+        repeated = (
+            stored.filter(_all_present(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+            .filter(F.col("_n") > 1).select(*key, F.lit(True).alias("_repeated")).checkpoint()
+        )
+        if repeated.count() <= FEW_KEYS:
+            repeated = F.broadcast(repeated)
+        # References are named last.
+        reference = lambda rule: rule.startswith("fk:")
+        named = F.concat(F.filter("broken_rules", lambda rule: ~reference(rule)), F.array(F.lit("unique:" + ",".join(key))),
+                         F.filter("broken_rules", reference))
+        flagged = flagged.join(repeated, list(key), "left").withColumn(
+            "broken_rules", F.when(F.col("_repeated"), named).otherwise(F.col("broken_rules"))).drop("_repeated")
+    return flagged.select(*spec.columns, "broken_rules")
+
+
 def quarantine_rows(flagged: DataFrame, table: str) -> DataFrame:
     return flagged.filter(F.size("broken_rules") > 0).select(
         F.lit(table).alias("table_name"),
@@ -94,14 +113,14 @@ def quarantine_rows(flagged: DataFrame, table: str) -> DataFrame:
 def _stage(flagged: DataFrame, work: str, table: str) -> DataFrame:
     path = os.path.join(work, f"_staged_{table}.parquet")
     storage.write_table(flagged, path)
-    return flagged.sparkSession.read.parquet(path)
+    return flagged.sparkSession.read.schema(flagged.schema).parquet(path)
 
 
 def load_table(spark: SparkSession, spec: TableSpec, raw: DataFrame, parents: dict[str, DataFrame], target: str,
                quarantine: str, work: str, partition_months: bool = False,
                extra: dict[str, tuple[DataFrame, tuple[str, ...]]] | None = None) -> tuple[int, int, int]:
     rows_read = raw.count()
-    staged = _stage(flag_rows(raw.distinct(), spec, parents, extra), work, spec.name)
+    staged = flag_repeated_keys(_stage(flag_rows(raw, spec, parents, extra).distinct(), work, spec.name), spec)
     valid = staged.filter(F.size("broken_rules") == 0).drop("broken_rules")
     if partition_months:
         written = storage.partition_by_month(valid, table_path(target, spec.name))
