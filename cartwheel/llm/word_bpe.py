@@ -392,5 +392,5 @@ def encoded_blocks(column: pa.Array, path: str, prefixes: bool = False):
     """For each block of an Arrow text column: its first and last text, then what :meth:`BlockEncoder.encode` gives."""
     coder = encoder(path, prefixes)
     data, offsets = words.text_bytes(column)
-    for i, j in words.blocks(offsets):
+    for i, j in words.blocks(offsets, words.BLOCK_BYTES // 4):  # encoding holds many 64-bit numbers for each byte
         yield i, j, *coder.encode(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])

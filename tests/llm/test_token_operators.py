@@ -7,6 +7,7 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cartwheel.llm import alignment, byte_bpe, chunks, fill_in_middle
-from cartwheel.llm.word_bpe import byte_symbols, tokenizer_path
+from cartwheel.llm.word_bpe import byte_symbols, encoded_blocks, tokenizer_path
 
 SCHEMA = "doc_id long, text string, output string, ids string, row int"
 ODD = [
@@ -162,3 +163,15 @@ def test_fragments_join_in_any_order():
         x, y, z = fragment(0, i), fragment(i, j), fragment(j, 120)
         left, right = join(join(x, y), z), join(x, join(y, z))
         assert left.to_pylist() == right.to_pylist() == join(fragment(0, 120)).to_pylist()
+
+
+def test_encoding_a_batch_takes_little_memory_besides_its_texts():
+    texts = pa.array(["one more word of this text " * 80] * 1000)  # 2 MB
+    path = tokenizer_path("word_bpe_49k.json")
+    next(encoded_blocks(texts.slice(0, 1), path))
+    tracemalloc.start()
+    try:
+        assert sum(len(ids) for _, _, ids, _, _ in encoded_blocks(texts, path)) >= 480_000
+        assert tracemalloc.get_traced_memory()[1] < 30e6
+    finally:
+        tracemalloc.stop()
