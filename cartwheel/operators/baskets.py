@@ -9,10 +9,25 @@ from cartwheel.operators.sales import ORDER_KEYS, orders_view
 from cartwheel.session import ensure_checkpoint_dir
 
 
-def basket_lines(headers: DataFrame, items: DataFrame) -> DataFrame:
-    """The distinct products of every order with a revenue status, one row each."""
-    orders = orders_view(headers, revenue_only=True, columns=["order_date"])
-    return items.select(*ORDER_KEYS, "product_id").join(orders, ORDER_KEYS, "left_semi").distinct()
+def order_baskets(headers: DataFrame, items: DataFrame, revenue_only: bool = False, columns: tuple[str, ...] = ()) -> DataFrame:
+    """One row per order with items: ``columns`` of its header and its distinct ``products``, smallest id first."""
+    orders = orders_view(headers, revenue_only=revenue_only, columns=["order_date", *columns])
+    lines = items.select(*ORDER_KEYS, "product_id").join(orders, ORDER_KEYS)
+    baskets = lines.groupBy(*ORDER_KEYS, *columns).agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    return baskets.select(*columns, "products")
+
+
+def basket_pairs(baskets: DataFrame) -> DataFrame:
+    """The result of :func:`products_bought_together` for stored ``baskets``, which are read three times."""
+    later = F.slice("products", F.col("at") + 2, F.size("products"))
+    pairs = baskets.select("products", F.posexplode("products").alias("at", "product_a")).select("product_a", F.explode(later).alias("product_b"))
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("pair_orders"))
+    single = baskets.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    for side in "ab":
+        pairs = pairs.join(single.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+    expected = F.col("orders_a").cast("double") * F.col("orders_b")
+    lift = F.col("pair_orders") * F.lit(float(baskets.count())) / expected
+    return pairs.select("product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift"))
 
 
 def products_bought_together(headers: DataFrame, items: DataFrame) -> DataFrame:
@@ -21,15 +36,7 @@ def products_bought_together(headers: DataFrame, items: DataFrame) -> DataFrame:
     A lift of 2 says that the pair is bought twice as often as if shoppers
     chose both products independently. Pairs are formed within each order and
     added up before they are shuffled, so a product in many orders is no hot
-    key; adaptive execution splits the join where one order holds very many products.
+    key.
     """
     ensure_checkpoint_dir(headers.sparkSession)
-    lines = basket_lines(headers, items).checkpoint()  # read five times below
-    one, other = (lines.withColumnRenamed("product_id", name) for name in ("product_a", "product_b"))
-    pairs = one.join(other, ORDER_KEYS).filter("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("pair_orders"))
-    single = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    baskets = lines.select(*ORDER_KEYS).distinct().agg(F.count(F.lit(1)).cast("double")).scalar()
-    for side in "ab":
-        pairs = pairs.join(single.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
-    expected = F.col("orders_a").cast("double") * F.col("orders_b")
-    return pairs.select("product_a", "product_b", "pair_orders", "orders_a", "orders_b", (F.col("pair_orders") * baskets / expected).alias("lift"))
+    return basket_pairs(order_baskets(headers, items, revenue_only=True).checkpoint())

@@ -5,22 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.operators.baskets import products_bought_together
-from cartwheel.operators.sales import ORDER_KEYS, orders_view
+from cartwheel.functions.status import is_revenue_status
+from cartwheel.operators.baskets import basket_pairs, order_baskets
+from cartwheel.session import ensure_checkpoint_dir
 
 NEIGHBOURS = 50
+# So many shoppers are scored at once; their candidates then fit in the memory of a task.
+SHOPPERS_A_TASK = 1000
+# Up to so many pairs of similar products are sent to every task.
+FEW_PAIRS = 1_000_000
 
 
-def similar_products(headers: DataFrame, items: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
+def similar_products(baskets: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Per product, the ``neighbours`` products most like it: ``product_id, other, similarity``.
 
     The similarity is the cosine of their orders: shared ones over the root of the product of both counts.
     """
-    pairs = products_bought_together(headers, items)
+    pairs = basket_pairs(baskets)
     similarity = (F.col("pair_orders") / F.sqrt(F.col("orders_a").cast("double") * F.col("orders_b"))).alias("similarity")
-    both = pairs.select(F.col("product_a").alias("product_id"), F.col("product_b").alias("other"), similarity).unionByName(
-        pairs.select(F.col("product_b").alias("product_id"), F.col("product_a").alias("other"), similarity))
+    sides = F.explode(F.array(*[F.struct(F.col(a).alias("product_id"), F.col(b).alias("other"))
+                                for a, b in (("product_a", "product_b"), ("product_b", "product_a"))])).alias("pair")
     place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("similarity"), "other"))
+    both = pairs.select(similarity, sides).select("pair.*", "similarity")
     return both.withColumn("place", place).filter(F.col("place") <= neighbours).drop("place")
 
 
@@ -30,20 +36,38 @@ def recommend_products(shoppers: DataFrame, products: DataFrame, headers: DataFr
     A product scores by its similarity with everything the shopper bought.
     Shoppers with fewer than ``n`` such products, and those who bought nothing
     yet, are offered the most bought products next, with score 0.
+
+    Each shopper's purchases are brought together once, as one row; candidates
+    are scored and ranked where that row is and never shuffled.
     """
-    orders = orders_view(headers, columns=["order_date", "shopper_id"])
-    ordered = items.select(*ORDER_KEYS, "product_id").join(orders, ORDER_KEYS).select("shopper_id", "product_id").distinct()
-    known, offered = shoppers.select("shopper_id").distinct(), products.filter("is_active").select("product_id").distinct()
-    scored = (
-        ordered.join(known, "shopper_id", "left_semi").join(similar_products(headers, items), "product_id")
-        .groupBy("shopper_id", F.col("other").alias("product_id")).agg(F.sum("similarity").alias("score"))
-        .join(offered, "product_id", "left_semi").join(ordered, ["shopper_id", "product_id"], "left_anti")
+    ensure_checkpoint_dir(headers.sparkSession)
+    headers = headers.withColumn("paid", is_revenue_status("status"))
+    baskets = order_baskets(headers, items, columns=("shopper_id", "paid")).checkpoint()
+    offered = products.filter("is_active").select("product_id").distinct()
+
+    ordered = baskets.select("shopper_id", F.explode("products").alias("product_id"), F.lit(False).alias("known"))
+    known = shoppers.select("shopper_id", F.lit(None).cast("bigint").alias("product_id"), F.lit(True).alias("known"))
+    people = ordered.unionByName(known).groupBy("shopper_id").agg(F.collect_set("product_id").alias("bought"), F.max("known").alias("known")).checkpoint()
+    buyers = people.select(F.explode("bought").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    popular = buyers.join(offered, "product_id", "left_semi").orderBy(F.desc("buyers"), "product_id").limit(n + NEIGHBOURS).collect()
+    popular = F.array(*[F.lit(r.product_id) for r in popular]).cast("array<bigint>")
+
+    # What a shopper has bought comes up as a candidate too, marked as their own.
+    similar = similar_products(baskets.filter("paid"))
+    similar = similar.join(offered.withColumnRenamed("product_id", "other"), "other", "left_semi").select("product_id", "other", "similarity", F.lit(False).alias("own"))
+    similar = similar.unionByName(offered.select("product_id", F.col("product_id").alias("other"), F.lit(0.0).alias("similarity"), F.lit(True).alias("own"))).checkpoint()
+    if similar.count() <= FEW_PAIRS:
+        similar = F.broadcast(similar)
+    people = people.filter("known").repartition(people.count() // SHOPPERS_A_TASK + 1, "shopper_id")
+    candidates = (
+        people.select("shopper_id", F.explode_outer("bought").alias("product_id")).join(similar, "product_id", "left")
+        .groupBy("shopper_id", "other").agg(F.sum("similarity").alias("score"), F.coalesce(F.max("own"), F.lit(True)).alias("own"))
     )
-    popular = ordered.join(offered, "product_id", "left_semi").groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
-    popular = [r.product_id for r in popular.orderBy(F.desc("buyers"), "product_id").limit(n + NEIGHBOURS).collect()]
-    enough = scored.groupBy("shopper_id").agg(F.count(F.lit(1)).alias("found")).filter(F.col("found") >= n)
-    more = known.join(enough, "shopper_id", "left_anti").select("shopper_id", F.posexplode(F.array(*map(F.lit, popular)).cast("array<bigint>")).alias("at", "product_id"))
-    more = more.join(ordered, ["shopper_id", "product_id"], "left_anti").join(scored, ["shopper_id", "product_id"], "left_anti")
-    all_found = scored.withColumn("at", F.lit(-1)).unionByName(more.withColumn("score", F.lit(0.0)))
-    place = F.row_number().over(Window.partitionBy("shopper_id").orderBy(F.desc("score"), "at", "product_id"))
-    return all_found.withColumn("place", place).filter(F.col("place") <= n).select("shopper_id", "place", "product_id", "score")
+    place = F.row_number().over(Window.partitionBy("shopper_id").orderBy("own", F.desc("score"), "other"))
+    new = F.when(~F.col("own"), F.struct("place", F.col("other").alias("product_id"), "score"))
+    chosen = candidates.withColumn("place", place).filter((F.col("place") <= n) | F.col("own")).groupBy("shopper_id").agg(
+        F.sort_array(F.collect_list(new)).alias("best"), F.collect_set("other").alias("seen"))
+    best = F.transform("best", lambda b: F.struct(b["product_id"].alias("product_id"), b["score"].alias("score")))
+    more = F.transform(F.array_except(popular, "seen"), lambda p: F.struct(p.alias("product_id"), F.lit(0.0).alias("score")))
+    rows = chosen.select("shopper_id", F.posexplode(F.slice(F.concat(best, more), 1, n)).alias("at", "found"))
+    return rows.select("shopper_id", (F.col("at") + 1).alias("place"), "found.product_id", "found.score")
