@@ -25,7 +25,7 @@ from cartwheel.operators.sales import ORDER_KEYS
 from cartwheel.plans.loading import ITEMS_BY_PRODUCT, NO_HEADER, flag_repeated_keys, flag_rows, quarantine_rows
 from cartwheel.schema import ORDER_HEADERS, ORDER_ITEMS, TableSpec
 from cartwheel.sources import storage
-from cartwheel.sources.tables import distinct_rows, table_path
+from cartwheel.sources.tables import table_path
 
 LEDGER = "delivery int, months array<string>, headers_added bigint, items_added bigint, items_waiting bigint, rows_quarantined bigint"
 
@@ -38,7 +38,8 @@ def _in_months(months: list[str | None]) -> Column:
 
 def _months(rows: DataFrame) -> list[str | None]:
     """The month partitions that hold the orders of ``rows``: a handful, however many rows there are."""
-    return [r[0] for r in rows.select(storage.order_month()).distinct().collect()]
+    starts = rows.select(F.trunc("order_date", "MM").cast("timestamp_ntz").alias("order_date")).distinct()
+    return [r[0] for r in starts.select(storage.order_month()).distinct().collect()]
 
 
 @dataclass
@@ -63,7 +64,8 @@ class FactStore:
         path = table_path(os.path.join(self.folder, kind), spec.name)
         columns = [*spec.columns, "order_month"]
         if published is None or not storage.path_exists(self.spark, path):
-            return self.spark.createDataFrame([], spec.schema).withColumn("order_month", F.lit(None).cast("string"))
+            # Known to be empty before it runs, so that nothing is shuffled to look it up.
+            return self.spark.createDataFrame([], spec.schema).withColumn("order_month", F.lit(None).cast("string")).limit(0)
         fields = [f"{f.name} {f.dataType.simpleString()}" for f in spec.schema.fields]
         rows = self.spark.read.schema(", ".join([*fields, "order_month string", "delivery int"])).parquet(path)
         return rows.filter(published).select(*columns)
@@ -91,9 +93,16 @@ class FactStore:
         return os.path.join(table_path(os.path.join(self.folder, kind), name), f"delivery={number}")
 
     def _write(self, rows: DataFrame, kind: str, name: str, number: int, by_month: bool = False) -> tuple[DataFrame, int]:
-        """A table of this delivery, written and read back, with its number of rows."""
+        """A table of this delivery, written and read back, with its number of rows.
+
+        By month, every task writes its rows into the folders of their months:
+        they are worked out once and not shuffled again.
+        """
         path = self._path(kind, name, number)
-        written = storage.partition_by_month(rows, path) if by_month else storage.write_table(rows, path)
+        if by_month:
+            written = storage.write_table(rows.withColumn("order_month", storage.order_month()), path, partition_by=["order_month"])
+        else:
+            written = storage.write_table(rows, path)
         if not written:
             return rows.limit(0), 0
         stored = self.spark.read.schema(rows.schema).parquet(path)
@@ -118,12 +127,13 @@ class FactStore:
         judged = flag_repeated_keys(judged, ORDER_HEADERS)
         valid = judged.filter(F.size("broken_rules") == 0).drop("broken_rules")
 
-        new = distinct_rows(items.select(*ORDER_ITEMS.columns).unionByName(waiting.drop("order_month")), ORDER_ITEMS)
+        new = items.select(*ORDER_ITEMS.columns).unionByName(waiting.drop("order_month"))
         months = list(set(_months(items)) | set(_months(waiting)))
         new = new.join(old_items.filter(_in_months(months)).select("order_item_id"), "order_item_id", "left_anti")
         keys = old_headers.filter(_in_months(months)).select(*ORDER_KEYS).unionByName(valid.select(*ORDER_KEYS))
-        judged_items, _ = self._write(
-            flag_rows(new, ITEMS_BY_PRODUCT, {"products": products}, {NO_HEADER: (keys, tuple(ORDER_KEYS))}), "judged", "order_items", number)
+        # Copies are removed where the header was looked up, which takes no shuffle of its own.
+        flagged = flag_rows(new, ITEMS_BY_PRODUCT, {"products": products}, {NO_HEADER: (keys, tuple(ORDER_KEYS))})
+        judged_items, _ = self._write(flagged.dropDuplicates([*ORDER_KEYS, "order_item_id", "broken_rules"]), "judged", "order_items", number)
         only_header = F.col("broken_rules") == F.array(F.lit(NO_HEADER))
         added, n_added = self._write(
             judged_items.filter(F.size("broken_rules") == 0).drop("broken_rules"), "facts", "order_items", number, by_month=True)

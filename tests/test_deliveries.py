@@ -85,3 +85,16 @@ def test_deliveries_equal_one_full_load(spark, tmp_path, folder):
     loading.load_order_facts(spark, source, source, f"{base}/facts", f"{base}/quarantine", f"{base}/work")
     loaded = [spark.read.parquet(table_path(f"{base}/facts", s.name)).select(*s.columns) for s in (ORDER_HEADERS, ORDER_ITEMS)]
     assert contents(store) == (spark_rows(layout.backfill_order_totals(*loaded)), spark_rows(loaded[1]))
+
+
+def test_stored_rows_are_worked_out_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    headers = shop(spark).order_headers
+    stored, written = FactStore(spark, str(tmp_path))._write(headers.mapInArrow(watched, headers.schema), "facts", "order_headers", 1, by_month=True)
+    assert seen.value == written == headers.count() and spark_rows(stored.drop("order_month")) == spark_rows(headers)
