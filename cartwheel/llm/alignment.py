@@ -28,6 +28,8 @@ from cartwheel.llm import chunks, words
 from cartwheel.llm.storage import saved
 
 RANGE_BYTES = 1 << 18
+# Texts aligned at once; two token rows, their cuts and links take many times the memory of the text.
+BLOCK_BYTES = 2 << 20
 # Neighbours joined at once. Three levels join 32,768 ranges, more than the largest string Spark holds (2 GB) has.
 FAN_IN, LEVELS = 32, 3
 # Id pairs that hold one in so many of all (document, pair) rows, or more, are common; there are no more of them than this.
@@ -73,7 +75,7 @@ def _align(texts: pa.Array, vocabularies: tuple[chunks.Vocabulary, ...]) -> Iter
     Both tokenizers start anew at every chunk, so each distinct chunk is aligned once.
     """
     data, offsets = words.text_bytes(texts)
-    for i, j in words.blocks(offsets, chunks.BLOCK_BYTES):
+    for i, j in words.blocks(offsets, BLOCK_BYTES):
         of_text, which, distinct = chunks.distinct_chunks(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
         exact, *rows = _cut_rows(*words.text_bytes(distinct), vocabularies)
         inexact = np.concatenate([[0], np.cumsum(~exact.to_numpy(zero_copy_only=False)[which])])[of_text]
@@ -229,7 +231,7 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str,
     def align(batches):
         for batch in batches:
             size = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64)])
-            for low, high in words.blocks(size, chunks.BLOCK_BYTES):
+            for low, high in words.blocks(size, BLOCK_BYTES):
                 text = pc.fill_null(batch.column("text")[low:high], "")
                 text = pc.if_else(pc.equal(text, ""), text, pc.binary_join_element_wise("", text, " "))
                 for i, j, (_, *rows, groups) in _align(text, load()):

@@ -175,3 +175,11 @@ def test_encoding_a_batch_takes_little_memory_besides_its_texts():
         assert tracemalloc.get_traced_memory()[1] < 30e6
     finally:
         tracemalloc.stop()
+
+
+def test_only_few_texts_are_aligned_at_once():
+    texts = pa.array(["some words, and more " * 5_000] * 50)  # made up for the test: 105 kB each
+    vocabularies = tuple(chunks.load(tokenizer_path(name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    runs = [(i, j) for i, j, _ in alignment._align(texts, vocabularies)]
+    assert [i for i, _ in runs] == [0, *[j for _, j in runs[:-1]]] and runs[-1][1] == 50
+    assert max(j - i for i, j in runs) * 105_000 <= 2 << 20
