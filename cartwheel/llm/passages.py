@@ -10,6 +10,8 @@ only if it is long, so one of its paragraphs differs in one word at most.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,13 +20,15 @@ from pyspark.sql import functions as F
 from cartwheel.llm import words
 from cartwheel.llm.components import component_ids
 from cartwheel.llm.set_links import bands_for, similar_links, star_candidates
-from cartwheel.llm.storage import keeps_result, saved
+from cartwheel.llm.storage import keeps_result, saved, short_list
 
 STRETCH, REACH = 30, 20
 SHINGLE = 5
 # Paragraphs that meet are compared by word pairs: a changed word counts there like two words cut off at an end.
 PAIR = 2
 BAND_ROWS = 2
+BANDS_AT_ONCE = 3  # bounds the disk that their shuffle takes
+CROWD = 64  # wordings in one bucket, up to which each is held against the others at once
 _SEEDS = words.mix(np.arange(1, 65, dtype=np.uint64))
 
 
@@ -34,8 +38,8 @@ def percent_left(size: int, changes: int) -> int:
     return 100 * (whole - size * changes) // (whole + size * changes)
 
 
-def anchored_stretches(column: pa.Array, size: int = SHINGLE):
-    """For each block of texts: text index and first word of every stretch, and hashes of its ``size``-word shingles (one row each)."""
+def anchored_stretches(column: pa.Array, *sizes: int):
+    """For each block of texts: text index and first word of every stretch, and for each size hashes of its shingles (one row each)."""
     data, offsets = words.text_bytes(column)
     for i, j in words.blocks(offsets, words.BLOCK_BYTES // 2):
         starts = offsets[i : j + 1] - offsets[i]
@@ -50,9 +54,76 @@ def anchored_stretches(column: pa.Array, size: int = SHINGLE):
         anchor = np.unique(anchor[doc[: len(runs)] == doc[REACH - 1 :]])  # a text's anchors do not depend on its neighbours
         anchor = anchor[anchor + STRETCH <= len(h)]
         anchor = anchor[doc[anchor] == doc[anchor + STRETCH - 1]]
-        grams = words.ngram_hashes(h, size)
         first = np.searchsorted(doc, doc[anchor])
-        yield i + doc[anchor], anchor - first, grams[anchor[:, None] + np.arange(STRETCH - size + 1)]
+        yield i + doc[anchor], anchor - first, *(words.ngram_hashes(h, n)[anchor[:, None] + np.arange(STRETCH - n + 1)] for n in sizes)
+
+
+def _wordings(grams: np.ndarray) -> np.ndarray:
+    """A hash of each stretch, from its shingles in order."""
+    return words.mix((grams * _SEEDS[: grams.shape[1]]).sum(axis=1, dtype=np.uint64)).view(np.int64)
+
+
+def _marks(grams: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """For each stretch: 48 bits of which every word pair sets one, and 16 bits of its wording's hash."""
+    bits = np.bitwise_or.reduce(np.uint64(1) << (np.uint64(16) + pairs % np.uint64(48)), axis=1)
+    return (bits | _wordings(grams).view(np.uint64) >> np.uint64(48)).view(np.int64)
+
+
+def _whole_buckets(batches):
+    """Rows sorted by bucket and mark, as arrays that end where a bucket ends; of equal marks there, only the first and last row."""
+    names = ["bucket", "mark", "doc_id", "first_word"]
+    rows = np.zeros((4, 0), np.int64)
+    for batch in batches:
+        rows = np.hstack([rows, np.stack([batch.column(c).to_numpy().astype(np.int64) for c in names])])
+        new = np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))
+        rows = rows[:, new | np.append(new[1:], True)]
+        end = np.searchsorted(rows[0], rows[0, -1])
+        if end:
+            yield rows[:, :end]
+            rows = rows[:, end:]
+    if rows.size:
+        yield rows
+
+
+def _met(texts: DataFrame, bands: range, apart: int) -> DataFrame:
+    """``bucket, doc_id, first_word``: one paragraph of each wording that may be like another in a bucket of these bands.
+
+    Marks tell so: sets that differ in up to ``apart`` word pairs differ in as
+    many bits at most. Buckets of a single document are left out.
+    """
+
+    def band(batches):
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy()
+            for doc, at, grams, pairs in anchored_stretches(batch.column("text"), SHINGLE, PAIR):
+                mark = pa.array(_marks(grams, pairs))
+                for b in bands:
+                    key = np.full(len(doc), b, np.uint64)
+                    for r in range(BAND_ROWS):
+                        key = words.mix(key + (grams * _SEEDS[b * BAND_ROWS + r]).min(axis=1))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(key.view(np.int64)), mark, pa.array(ids[doc]), pa.array(at.astype(np.int32))],
+                        names=["bucket", "mark", "doc_id", "first_word"])
+
+    def meet(batches):
+        for bucket, mark, doc, at in _whole_buckets(batches):
+            start = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+            spread = np.minimum.reduceat(doc, start) < np.maximum.reduceat(doc, start)
+            keep = np.repeat(spread, np.diff(np.append(start, len(bucket))))
+            keep[1:] &= (bucket[1:] != bucket[:-1]) | (mark[1:] != mark[:-1])
+            bucket, mark, doc, at = (x[keep] for x in (bucket, mark, doc, at))
+            _, place, size = np.unique(bucket, return_inverse=True, return_counts=True)
+            like = size[place] > CROWD  # too many to compare here: all of them stay
+            for k in range(1, min(CROWD, size.max(initial=1))):
+                near = (bucket[k:] == bucket[:-k]) & (np.bitwise_count((mark[k:] ^ mark[:-k]).view(np.uint64) >> np.uint64(16)) <= apart)
+                like[k:] |= near
+                like[:-k] |= near
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(bucket[like]), pa.array(doc[like]), pa.array(at[like].astype(np.int32))], names=["bucket", "doc_id", "first_word"])
+
+    keyed = texts.mapInArrow(band, "bucket bigint, mark bigint, doc_id bigint, first_word int").repartition("bucket")
+    ordered = keyed.sortWithinPartitions("bucket", "mark", "doc_id", "first_word")
+    return saved(ordered.mapInArrow(meet, "bucket bigint, doc_id bigint, first_word int"), "met-paragraphs")
 
 
 @keeps_result
@@ -73,28 +144,27 @@ def repeated_passages(docs: DataFrame, changes: int = 1, miss: float = 0.02) ->
     bands = bands_for(percent_left(SHINGLE, changes), BAND_ROWS, miss) if changes else 1
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").filter("doc_id is not null")
 
-    def band(batches):
+    def place(batches):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for doc, at, grams in anchored_stretches(batch.column("text")):
-                keys = []
-                for b in range(bands):
-                    key = np.full(len(doc), b, np.uint64)
-                    for r in range(BAND_ROWS):
-                        key = words.mix(key + (grams * _SEEDS[b * BAND_ROWS + r]).min(axis=1))
-                    keys.append(key.view(np.int64))
+            for doc, at, grams in anchored_stretches(batch.column("text"), SHINGLE):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys)), pa.array(np.tile(ids[doc], bands)), pa.array(np.tile(at, bands).astype(np.int32))],
-                    names=["bucket", "doc_id", "first_word"])
+                    [pa.array(_wordings(grams)), pa.array(ids[doc]), pa.array(at.astype(np.int32))], names=["same", "doc_id", "first_word"])
 
-    # Both uses of the buckets read one and the same shuffle, as both need all of its columns.
-    keyed = texts.mapInArrow(band, "bucket bigint, doc_id bigint, first_word int").repartition("bucket")
-    common = keyed.groupBy("bucket").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max("first_word").alias("last")).filter("low < high and last >= 0")
-    met = keyed.join(common.select("bucket").hint("shuffle_hash"), "bucket", "left_semi")
-    met = saved(met.withColumn("id", F.xxhash64("doc_id", "first_word")), "met-paragraphs")
+    # Equal paragraphs are one class; only classes are compared.
+    placed = saved(texts.mapInArrow(place, "same bigint, doc_id bigint, first_word int"), "paragraphs")
+    own_id = F.xxhash64("doc_id", "first_word")
+    classes = saved(placed.groupBy("same").agg(
+        F.min(own_id).alias("first"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")), "classes")
+
+    apart = 2 * (STRETCH - PAIR + 1) * (100 - percent) // (100 + percent)
+    met = reduce(DataFrame.union, [_met(texts, range(b, min(b + BANDS_AT_ONCE, bands)), apart) for b in range(0, bands, BANDS_AT_ONCE)])
+    firsts = classes.select("same", F.col("first").alias("id"))
+    buckets = saved(met.join(placed, ["doc_id", "first_word"]).join(firsts, "same").select("bucket", "id").distinct(), "buckets")
+    candidates = star_candidates(buckets)
 
-    places = met.groupBy("doc_id").agg(F.collect_set("first_word").alias("places"))
+    needed = buckets.select("id").distinct()
+    places = placed.withColumn("id", own_id).join(needed, "id").groupBy("doc_id").agg(F.collect_set("first_word").alias("places"))
 
     def fetch(batches):
         for batch in batches:
@@ -113,20 +183,16 @@ def repeated_passages(docs: DataFrame, changes: int = 1, miss: float = 0.02) ->
                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(items[new].view(np.int64)))],
                     names=["doc_id", "first_word", "items"])
 
-    found = texts.join(places, "doc_id").mapInArrow(fetch, "doc_id bigint, first_word int, items array<bigint>")
-    found = saved(found.withColumn("id", F.xxhash64("doc_id", "first_word")).withColumn("same", F.xxhash64("items")), "paragraph-sets")
+    found = texts.join(short_list(places), "doc_id").mapInArrow(fetch, "doc_id bigint, first_word int, items array<bigint>")
+    sets = saved(found.select(own_id.alias("id"), "items"), "paragraph-sets").dropDuplicates(["id"])
+    joined = component_ids(similar_links(candidates, sets, percent))
 
-    # Equal paragraphs are one class; only classes are compared.
-    classes = saved(found.groupBy("same").agg(
-        F.min("id").alias("first"), F.min_by("items", "id").alias("items"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")), "classes")
-    buckets = met.select("bucket", "id").join(classes.select(F.col("first").alias("id")), "id").distinct()
-    sets = classes.select(F.col("first").alias("id"), "items")
-    joined = component_ids(similar_links(star_candidates(buckets), sets, percent))
-    groups = classes.join(joined, classes["first"] == joined["id"], "left").select(
+    groups = classes.join(joined, classes["first"] == joined["id"], "left").filter("low < high or component is not null").select(
         "same", F.coalesce("component", "first").alias("passage_id"), "low", "high")
+    groups = saved(groups, "groups")
     spread = groups.groupBy("passage_id").agg(F.min("low").alias("keeper"), F.max("high").alias("high")).filter("keeper < high")
     return (
-        found.join(groups.select("same", "passage_id"), "same").join(spread, "passage_id")
+        placed.join(groups.join(spread.drop("high"), "passage_id").select("same", "passage_id", "keeper"), "same")
         .select("doc_id", "first_word", F.lit(STRETCH).alias("n_words"), "passage_id", (F.col("doc_id") != F.col("keeper")).alias("removed"))
         .distinct()
     )

@@ -180,6 +180,23 @@ def test_passages_with_a_changed_word_are_found(spark):
     assert {r.doc_id for r in found if not r.removed} == set(range(0, 40, 2)) and {r.doc_id for r in found if r.removed} == set(range(1, 40, 2))
 
 
+def test_copied_texts_are_kept_once_on_the_way(spark, monkeypatch):
+    """Paragraphs that only copies share are not stored again for each of their buckets."""
+    rng = random.Random(10)
+    texts = [" ".join(rng.choice(VOCABULARY) + rng.choice(VOCABULARY) for _ in range(400)) for _ in range(20)]
+    rows, save = [], passages.saved
+
+    def counted(df, label):
+        table = save(df, label)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(passages, "saved", counted)
+    found = passages.repeated_passages(spark.createDataFrame([(i, texts[i % 20]) for i in range(60)], "doc_id long, text string"))
+    assert {r.doc_id for r in found.filter("not removed").collect()} == set(range(20))
+    assert max(rows) <= found.count()
+
+
 def test_passages_do_not_depend_on_how_texts_are_dealt_out(docs):
     found = [sorted(map(tuple, passages.repeated_passages(docs.repartition(n, "doc_id")).collect())) for n in (1, 7)]
     assert found[0] and found[0] == found[1]
