@@ -194,7 +194,7 @@ def drop_matching_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     same lines.
     """
     gone = "gone_" + max(docs.columns, key=len)  # no column of the documents
-    lines = saved(matching_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line_no").alias(gone)), "gone-lines")
+    lines = short_list(matching_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line_no").alias(gone)))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(gone, i))
     text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return (

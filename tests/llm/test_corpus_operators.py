@@ -159,6 +159,20 @@ def test_lines_go_whatever_other_columns_are_called(spark):
     assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[0], (2, "and more", 8, 9, None), *rows[2:]], key=str)
 
 
+def test_texts_stay_in_place_when_lines_go(spark):
+    """Only the short list of lines moves, however small the tables that Spark would send around by itself."""
+    line = "one two three four five six seven eight nine"
+    docs = spark.createDataFrame([(i, f"{line}\nonly here {i}") for i in range(9)], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = line_dedup.drop_matching_lines(docs)
+        assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+        assert {r.text for r in left.collect()} == {f"{line}\nonly here 0", *(f"only here {i}" for i in range(1, 9))}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_pasted_passages_are_found(spark, nothing):
     rng = random.Random(8)
     passage = " ".join(rng.choice(VOCABULARY) + rng.choice(VOCABULARY) for _ in range(51))
