@@ -28,19 +28,24 @@ RARITY_BITS = 16
 HASH_BITS = 57  # of a shingle's hash, below its rarity
 BLOCK = 200
 WORD_BREAK = r"[ \t\r\x0B\f]+"
+OTHER_BREAK = r"[\t\r\x0B\f]"
 HAS_WORD = r"[^ \t\r\n\x0B\f]"
 
 
+def _runs(lines: DataFrame) -> DataFrame:
+    """``lines`` that hold a word, with each of their runs of SHINGLE words in ``runs`` in place of ``line``."""
+    line = F.col("line")
+    # A single blank needs no regular expression, which takes longer.
+    parts = F.when(line.rlike(OTHER_BREAK), F.split(line, WORD_BREAK)).otherwise(F.split(line, " "))
+    split = lines.filter(line.rlike(HAS_WORD)).withColumn("parts", F.array_remove(parts, "")).drop("line")
+    # Beyond the last word there is null, which adds nothing to a hash: a shorter line is one shingle.
+    count = F.greatest(F.size("parts") - (SHINGLE - 1), F.lit(1))
+    return split.withColumn("runs", F.arrays_zip(*[F.slice("parts", F.lit(k + 1), count).alias(f"w{k}") for k in range(SHINGLE)])).drop("parts")
+
+
 def _shingled(lines: DataFrame) -> DataFrame:
     """``lines`` that hold a word, with the hash of each of their shingles in ``grams`` in place of ``line``."""
-    def hashes(words: Column) -> Column:
-        # Beyond the last word there is null, which adds nothing to a hash: a shorter line is one shingle.
-        grams = F.transform(words, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, SHINGLE)]))
-        return F.slice(grams, F.lit(1), F.greatest(F.size(words) - (SHINGLE - 1), F.lit(1)))
-
-    # Bound as the item of an array, a line is split once and not again for each word.
-    split = F.array(F.array_remove(F.split("line", WORD_BREAK), ""))
-    return lines.filter(F.col("line").rlike(HAS_WORD)).withColumn("grams", F.transform(split, hashes)[0]).drop("line")
+    return _runs(lines).withColumn("grams", F.transform("runs", lambda run: F.xxhash64(run))).drop("runs")
 
 
 def _bucket(gram: Column) -> Column:
@@ -54,9 +59,9 @@ def _rarity(docs: DataFrame) -> bytes:
     common; every shingle keeps one place in the order.
     """
     # No list here is empty; a plain explode would first work each of them out to see that.
-    grams = _shingled(docs.select(F.explode_outer(F.split("text", "\n")).alias("line"))).select(F.explode_outer("grams").alias("gram"))
+    runs = _runs(docs.select(F.explode_outer(F.split("text", "\n")).alias("line"))).select(F.explode_outer("runs").alias("run"))
     weights = bytearray(1 << RARITY_BITS)
-    for row in grams.groupBy(_bucket(F.col("gram")).alias("id")).count().collect():
+    for row in runs.groupBy(_bucket(F.xxhash64("run")).alias("id")).count().collect():
         weights[row["id"]] = row["count"].bit_length()  # one small row per bucket, however large the corpus
     return bytes(weights)
 
