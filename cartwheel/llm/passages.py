@@ -28,6 +28,7 @@ SHINGLE = 5
 PAIR = 2
 BAND_ROWS = 2
 BANDS_AT_ONCE = 3  # bounds the disk that their shuffle takes
+PACK = 250_000  # paragraphs that are dealt to their buckets together
 CROWD = 64  # wordings in one bucket, up to which each is held against the others at once
 _SEEDS = words.mix(np.arange(1, 65, dtype=np.uint64))
 
@@ -63,67 +64,80 @@ def _wordings(grams: np.ndarray) -> np.ndarray:
     return words.mix((grams * _SEEDS[: grams.shape[1]]).sum(axis=1, dtype=np.uint64)).view(np.int64)
 
 
-def _marks(grams: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """For each stretch: 48 bits of which every word pair sets one, and 16 bits of its wording's hash."""
-    bits = np.bitwise_or.reduce(np.uint64(1) << (np.uint64(16) + pairs % np.uint64(48)), axis=1)
-    return (bits | _wordings(grams).view(np.uint64) >> np.uint64(48)).view(np.int64)
+def _marks(pairs: np.ndarray) -> np.ndarray:
+    """For each stretch: 48 bits, of which every word pair sets one."""
+    return np.bitwise_or.reduce(np.uint64(1) << pairs % np.uint64(48), axis=1)
 
 
-def _whole_buckets(batches):
-    """Rows sorted by bucket and mark, as arrays that end where a bucket ends; of equal marks there, only the first and last row."""
-    names = ["bucket", "mark", "doc_id", "first_word"]
-    rows = np.zeros((4, 0), np.int64)
-    for batch in batches:
-        rows = np.hstack([rows, np.stack([batch.column(c).to_numpy().astype(np.int64) for c in names])])
-        new = np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))
-        rows = rows[:, new | np.append(new[1:], True)]
-        end = np.searchsorted(rows[0], rows[0, -1])
-        if end:
-            yield rows[:, :end]
-            rows = rows[:, end:]
-    if rows.size:
-        yield rows
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, cut at ``ends``."""
+    offsets = np.append(0, ends * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _met(texts: DataFrame, bands: range, apart: int) -> DataFrame:
-    """``bucket, doc_id, first_word``: one paragraph of each wording that may be like another in a bucket of these bands.
+def _alike(bucket: np.ndarray, mark: np.ndarray, apart: int) -> np.ndarray:
+    """Which rows, sorted by bucket, have a mark that differs in up to ``apart`` bits from another one of their bucket."""
+    _, start, size = np.unique(bucket, return_index=True, return_counts=True)
+    like = np.repeat(size > CROWD, size)  # too many to compare here: all of them stay
+    after = np.repeat(start + size, size) - np.arange(len(bucket))
+    left = np.flatnonzero(~like)
+    for k in range(1, CROWD):
+        left = left[after[left] > k]
+        if not len(left):
+            break
+        near = left[np.bitwise_count(mark[left] ^ mark[left + k]) <= apart]
+        like[near] = like[near + k] = True
+    return like
+
+
+def _met(texts: DataFrame, bands: range, packs: int, apart: int) -> DataFrame:
+    """``bucket, id, doc_id``: the wordings that may be like another in a bucket of these bands, each with a document that has it.
 
     Marks tell so: sets that differ in up to ``apart`` word pairs differ in as
-    many bits at most. Buckets of a single document are left out.
+    many bits at most. Buckets of a single document are left out. Paragraphs
+    travel in ``packs`` packs of whole buckets, as arrays: a row for each would take longer.
     """
 
     def band(batches):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for doc, at, grams, pairs in anchored_stretches(batch.column("text"), SHINGLE, PAIR):
-                mark = pa.array(_marks(grams, pairs))
+            for doc, _, grams, pairs in anchored_stretches(batch.column("text"), SHINGLE, PAIR):
+                keys = []
                 for b in bands:
                     key = np.full(len(doc), b, np.uint64)
                     for r in range(BAND_ROWS):
                         key = words.mix(key + (grams * _SEEDS[b * BAND_ROWS + r]).min(axis=1))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(key.view(np.int64)), mark, pa.array(ids[doc]), pa.array(at.astype(np.int32))],
-                        names=["bucket", "mark", "doc_id", "first_word"])
-
-    def meet(batches):
-        for bucket, mark, doc, at in _whole_buckets(batches):
+                    keys.append(key)
+                key = np.concatenate(keys)
+                pack = (key >> np.uint64(32)).astype(np.int64) % packs
+                order = np.argsort(pack)
+                row = order % max(1, len(doc))
+                size = np.bincount(pack)
+                held = np.flatnonzero(size)
+                columns = key.astype(np.uint32)[order], _wordings(grams)[row], _marks(pairs)[row], ids[doc][row]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(held), *(_packed(c, np.cumsum(size[held])) for c in columns)], names=["pack", "bucket", "id", "mark", "doc_id"])
+
+    def meet(pack: pa.Table) -> pa.Table:
+        kinds = {"bucket": np.uint32, "id": np.int64, "mark": np.uint64, "doc_id": np.int64}
+        bucket, same, mark, doc = (np.frombuffer(b"".join(pack.column(c).to_pylist()), kind) for c, kind in kinds.items())
+        order = np.argsort(bucket)
+        twin = bucket[order[1:]] == bucket[order[:-1]]
+        order = order[np.append(twin, False) | np.append(False, twin)]
+        order = order[np.lexsort((doc[order], same[order], bucket[order]))]
+        bucket, same, mark, doc = (x[order] for x in (bucket, same, mark, doc))
+        if len(bucket):
             start = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
             spread = np.minimum.reduceat(doc, start) < np.maximum.reduceat(doc, start)
             keep = np.repeat(spread, np.diff(np.append(start, len(bucket))))
-            keep[1:] &= (bucket[1:] != bucket[:-1]) | (mark[1:] != mark[:-1])
-            bucket, mark, doc, at = (x[keep] for x in (bucket, mark, doc, at))
-            _, place, size = np.unique(bucket, return_inverse=True, return_counts=True)
-            like = size[place] > CROWD  # too many to compare here: all of them stay
-            for k in range(1, min(CROWD, size.max(initial=1))):
-                near = (bucket[k:] == bucket[:-k]) & (np.bitwise_count((mark[k:] ^ mark[:-k]).view(np.uint64) >> np.uint64(16)) <= apart)
-                like[k:] |= near
-                like[:-k] |= near
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket[like]), pa.array(doc[like]), pa.array(at[like].astype(np.int32))], names=["bucket", "doc_id", "first_word"])
-
-    keyed = texts.mapInArrow(band, "bucket bigint, mark bigint, doc_id bigint, first_word int").repartition("bucket")
-    ordered = keyed.sortWithinPartitions("bucket", "mark", "doc_id", "first_word")
-    return saved(ordered.mapInArrow(meet, "bucket bigint, doc_id bigint, first_word int"), "met-paragraphs")
+            keep[1:] &= (bucket[1:] != bucket[:-1]) | (same[1:] != same[:-1])
+            bucket, same, mark, doc = (x[keep] for x in (bucket, same, mark, doc))
+        like = _alike(bucket, mark, apart)
+        first = (bands.start * packs + pack.column("pack")[0].as_py()) << 32
+        return pa.table({"bucket": first + bucket[like].astype(np.int64), "id": same[like], "doc_id": doc[like]})
+
+    keyed = texts.mapInArrow(band, "pack bigint, bucket binary, id binary, mark binary, doc_id binary")
+    return saved(keyed.groupBy("pack").applyInArrow(meet, "bucket bigint, id bigint, doc_id bigint"), "met-paragraphs")
 
 
 @keeps_result
@@ -151,48 +165,43 @@ def repeated_passages(docs: DataFrame, changes: int = 1, miss: float = 0.02) ->
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(_wordings(grams)), pa.array(ids[doc]), pa.array(at.astype(np.int32))], names=["same", "doc_id", "first_word"])
 
-    # Equal paragraphs are one class; only classes are compared.
+    # Equal paragraphs are one class, named by its wording; only classes are compared.
     placed = saved(texts.mapInArrow(place, "same bigint, doc_id bigint, first_word int"), "paragraphs")
-    own_id = F.xxhash64("doc_id", "first_word")
-    classes = saved(placed.groupBy("same").agg(
-        F.min(own_id).alias("first"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")), "classes")
-
     apart = 2 * (STRETCH - PAIR + 1) * (100 - percent) // (100 + percent)
-    met = reduce(DataFrame.union, [_met(texts, range(b, min(b + BANDS_AT_ONCE, bands)), apart) for b in range(0, bands, BANDS_AT_ONCE)])
-    firsts = classes.select("same", F.col("first").alias("id"))
-    buckets = saved(met.join(placed, ["doc_id", "first_word"]).join(firsts, "same").select("bucket", "id").distinct(), "buckets")
-    candidates = star_candidates(buckets)
-
-    needed = buckets.select("id").distinct()
-    places = placed.withColumn("id", own_id).join(needed, "id").groupBy("doc_id").agg(F.collect_set("first_word").alias("places"))
+    packs = 1 + placed.count() * BANDS_AT_ONCE // PACK
+    met = reduce(DataFrame.union, [_met(texts, range(b, min(b + BANDS_AT_ONCE, bands)), packs, apart) for b in range(0, bands, BANDS_AT_ONCE)])
+    candidates = star_candidates(met.select("bucket", "id"))
+    wanted = met.groupBy("id").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(F.collect_list("id").alias("wanted"))
 
     def fetch(batches):
         for batch in batches:
-            ids, wanted = batch.column("doc_id"), batch.column("places")
-            owner = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
-            asked = np.sort(owner << 32 | wanted.flatten().to_numpy().astype(np.int64))
-            for doc, at, grams in anchored_stretches(batch.column("text"), PAIR):
-                place = doc << 32 | at
-                own = np.flatnonzero(asked[np.minimum(np.searchsorted(asked, place), len(asked) - 1)] == place)
-                items = np.sort(grams[own], axis=1)
+            lists = batch.column("wanted")
+            asked = lists.flatten().to_numpy()
+            owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            for doc, _, grams, pairs in anchored_stretches(batch.column("text"), SHINGLE, PAIR):
+                here = asked[slice(*np.searchsorted(owner, [doc[0], doc[-1] + 1]))] if len(doc) else asked[:0]
+                same, own = np.unique(_wordings(grams), return_index=True)
+                own = own[np.isin(same, here)]
+                items = np.sort(pairs[own], axis=1)
                 new = np.ones(items.shape, bool)
                 new[:, 1:] = items[:, 1:] != items[:, :-1]
                 ends = np.append(0, np.cumsum(new.sum(axis=1)))
                 yield pa.RecordBatch.from_arrays([
-                    ids.take(pa.array(doc[own])), pa.array(at[own].astype(np.int32)),
-                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(items[new].view(np.int64)))],
-                    names=["doc_id", "first_word", "items"])
-
-    found = texts.join(short_list(places), "doc_id").mapInArrow(fetch, "doc_id bigint, first_word int, items array<bigint>")
-    sets = saved(found.select(own_id.alias("id"), "items"), "paragraph-sets").dropDuplicates(["id"])
-    joined = component_ids(similar_links(candidates, sets, percent))
-
-    groups = classes.join(joined, classes["first"] == joined["id"], "left").filter("low < high or component is not null").select(
-        "same", F.coalesce("component", "first").alias("passage_id"), "low", "high")
-    groups = saved(groups, "groups")
-    spread = groups.groupBy("passage_id").agg(F.min("low").alias("keeper"), F.max("high").alias("high")).filter("keeper < high")
+                    pa.array(_wordings(grams[own])), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(items[new].view(np.int64)))],
+                    names=["id", "items"])
+
+    found = texts.join(short_list(wanted), "doc_id").mapInArrow(fetch, "id bigint, items array<bigint>")
+    sets = saved(found, "paragraph-sets").dropDuplicates(["id"])
+    joined = component_ids(similar_links(candidates, sets, percent)).withColumnRenamed("id", "same")
+
+    classes = placed.groupBy("same").agg(
+        F.min(F.xxhash64("doc_id", "first_word")).alias("first"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    groups = classes.join(joined, "same", "left").filter("low < high or component is not null")
+    groups = saved(groups.select("same", F.coalesce("component", "same").alias("group"), "first", "low", "high"), "groups")
+    spread = groups.groupBy("group").agg(
+        F.min("first").alias("passage_id"), F.min("low").alias("keeper"), F.max("high").alias("high")).filter("keeper < high")
     return (
-        placed.join(groups.join(spread.drop("high"), "passage_id").select("same", "passage_id", "keeper"), "same")
+        placed.join(groups.select("same", "group").join(spread.drop("high"), "group").drop("group"), "same")
         .select("doc_id", "first_word", F.lit(STRETCH).alias("n_words"), "passage_id", (F.col("doc_id") != F.col("keeper")).alias("removed"))
         .distinct()
     )

@@ -65,6 +65,27 @@ def _links_in_block(ids: np.ndarray, size: np.ndarray, asking: np.ndarray, linke
     return found
 
 
+def _may_link(ids: np.ndarray, size: np.ndarray, lists: list, edge: list[int], percent: int) -> np.ndarray:
+    """Which members may be similar to another one of their block; blocks begin and end at ``edge``.
+
+    Each element turns over one of 64 bits, so two members differ in at least as many elements as bits.
+    """
+    ends = np.cumsum([0, *map(len, lists)])
+    turned = np.uint64(1) << (np.concatenate(lists).astype(np.int64).view(np.uint64) % np.uint64(64))
+    bits = np.bitwise_xor.accumulate(np.append(np.uint64(0), turned))[ends]
+    bits = bits[1:] ^ bits[:-1]
+    after = np.repeat(edge[1:], np.diff(edge)) - np.arange(len(ids))
+    may, left, k = np.zeros(len(ids), bool), np.arange(len(ids)), 0
+    while len(left):
+        k += 1
+        left = left[after[left] > k]
+        other = left + k
+        near = _similar(size[left], size[other], np.bitwise_count(bits[left] ^ bits[other]).astype(np.int64), percent)
+        near &= ids[left] != ids[other]
+        may[left[near]] = may[other[near]] = True
+    return may
+
+
 def _pack_links(percent: int):
     """The links of all blocks of a pack."""
 
@@ -72,10 +93,12 @@ def _pack_links(percent: int):
         rows = rows.sort_values(["centre", "i", "j"])
         place = rows[["centre", "i", "j"]].to_numpy()
         edge = [0, *(np.flatnonzero((place[1:] != place[:-1]).any(axis=1)) + 1), len(rows)]
-        columns = [rows[c].to_numpy() for c in ("id", "size", "asking", "linked")]
+        ids, size, asking, linked = (rows[c].to_numpy() for c in ("id", "size", "asking", "linked"))
         lists, found = rows["apart"].to_list(), []
+        asking = asking & _may_link(ids, size.astype(np.int64), lists, edge, percent)
+        columns = ids, size, asking, linked
         for a, b in zip(edge, edge[1:]):
-            if b - a > 1:
+            if asking[a:b].any():
                 found += _links_in_block(*(c[a:b] for c in columns), lists[a:b], percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 

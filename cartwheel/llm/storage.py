@@ -21,9 +21,10 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     knows the exact size of what it joins.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
-    # Spark deletes the shuffle files of a finished step once its plan is collected as garbage.
+    # Spark deletes the shuffle files of a finished step once its plan is collected as garbage. The caller still held
+    # the plan of the step before this one when that was saved.
     df.sparkSession.sparkContext._jvm.java.lang.System.gc()
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     if _made.get() is not None:
         _made.get()[table] = path
